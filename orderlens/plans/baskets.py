@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import after_day, on_calendar_day
 from orderlens.functions.money import truncated_percent, whole
-from orderlens.operators.coverage import period_counts
 from orderlens.operators.ranking import rank_within, top_k_per_group
 from orderlens.plans.model import Sales, sales_sql
 
@@ -254,22 +253,17 @@ def _months(sales: Sales) -> DataFrame:
 def colors_sold_every_month(spark: SparkSession, tables_dir: str, min_customers: int = 4000) -> DataFrame:
     """Colours sold in every month that has any order, to more than ``min_customers`` customers.
 
-    The universe of months comes from all order headers, with or without lines."""
+    The universe of months comes from all order headers, with or without lines.
+    Both distinct counts come from one aggregate, so the lines are read and
+    shuffled once; each count is pre-reduced to distinct pairs in every task."""
     sales = Sales(spark, tables_dir)
-    lines = _coloured_lines(sales, "customer_id", "order_date").where(F.col("colour").isNotNull()).select(
-        F.col("colour").alias("color"), "customer_id",
-        F.year("order_date").alias("year"), F.month("order_date").alias("month"),
-    )
+    lines = _coloured_lines(sales, "customer_id", "order_date").where(F.col("colour").isNotNull())
     n_months = _months(sales).agg(F.count(F.lit(1))).scalar()
-    months = period_counts(lines, ["color"], ["year", "month"], name="month_count")
-    customers = lines.select("color", "customer_id").distinct().groupBy("color").agg(
-        F.count(F.lit(1)).alias("customer_count")
-    )
-    return (
-        customers.where(F.col("customer_count") > min_customers)
-        .join(months.where(F.col("month_count") == n_months), "color", "inner")
-        .select("color", "customer_count", "month_count")
+    per_colour = lines.groupBy(F.col("colour").alias("color")).agg(
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.count_distinct(F.year("order_date"), F.month("order_date")).alias("month_count"),
     )
+    return per_colour.where((F.col("customer_count") > min_customers) & (F.col("month_count") == n_months))
 
 
 def colors_sold_every_month_sql(min_customers: int = 4000) -> str:
@@ -292,19 +286,21 @@ COLORS_SOLD_EVERY_MONTH_SQL = colors_sold_every_month_sql()
 
 def every_month_buyers(spark: SparkSession, tables_dir: str, min_customers: int = 4000) -> DataFrame:
     """One row per customer who bought a colour in every month that has any order, for colours
-    with more than ``min_customers`` customers; the customer column is not output."""
+    with more than ``min_customers`` customers; the customer column is not output.
+
+    One aggregate gives each (colour, customer) pair its month count; the
+    per-colour customer counts are a second, small aggregate of those pairs."""
     sales = Sales(spark, tables_dir)
-    lines = _coloured_lines(sales, "customer_id", "order_date").where(F.col("colour").isNotNull()).select(
-        F.col("colour").alias("color"), "customer_id",
-        F.year("order_date").alias("year"), F.month("order_date").alias("month"),
-    )
+    lines = _coloured_lines(sales, "customer_id", "order_date").where(F.col("colour").isNotNull())
     n_months = _months(sales).agg(F.count(F.lit(1))).scalar()
-    loyal = period_counts(lines, ["color", "customer_id"], ["year", "month"]).where(F.col("period_count") == n_months)
-    customers = lines.select("color", "customer_id").distinct().groupBy("color").agg(
-        F.count(F.lit(1)).alias("customer_count")
+    pairs = lines.groupBy(F.col("colour").alias("color"), "customer_id").agg(
+        F.count_distinct(F.year("order_date"), F.month("order_date")).alias("months")
     )
-    return loyal.join(customers.where(F.col("customer_count") > min_customers), "color", "inner").select(
-        "color", "customer_count"
+    customers = pairs.groupBy("color").agg(F.count(F.lit(1)).alias("customer_count"))
+    return (
+        pairs.where(F.col("months") == n_months)
+        .join(customers.where(F.col("customer_count") > min_customers), "color", "inner")
+        .select("color", "customer_count")
     )
 
 
@@ -329,25 +325,22 @@ EVERY_MONTH_BUYERS_SQL = every_month_buyers_sql()
 
 def products_sold_every_quarter(spark: SparkSession, tables_dir: str, min_customers: int = 2000) -> DataFrame:
     """Products sold in every calendar quarter that has any order, to more than
-    ``min_customers`` distinct customers, with whole sales."""
+    ``min_customers`` distinct customers, with whole sales.
+
+    Quarter coverage, distinct customers and sales come from one aggregate, so
+    the lines are read and shuffled once."""
     sales = Sales(spark, tables_dir)
-    lines = sales.order_lines("customer_id", "order_date").where(F.col("product_id").isNotNull()).select(
-        "product_id", "customer_id", "amount",
-        F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"),
-    )
+    lines = sales.order_lines("customer_id", "order_date").where(F.col("product_id").isNotNull())
     n_quarters = (
         sales.orders().select(F.year("order_date"), F.quarter("order_date")).distinct().agg(F.count(F.lit(1))).scalar()
     )
-    quarters = period_counts(lines, ["product_id"], ["year", "quarter"], name="quarter_count")
-    customers = lines.select("product_id", "customer_id").distinct().groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("customer_count")
+    stats = lines.groupBy("product_id").agg(
+        F.count_distinct(F.year("order_date"), F.quarter("order_date")).alias("quarter_count"),
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.sum("amount").alias("sales"),
     )
-    value = lines.groupBy("product_id").agg(F.sum("amount").alias("sales"))
-    return (
-        quarters.where(F.col("quarter_count") == n_quarters)
-        .join(customers.where(F.col("customer_count") > min_customers), "product_id", "inner")
-        .join(value, "product_id", "inner")
-        .select("product_id", "quarter_count", whole("sales").alias("sales"))
+    return stats.where((F.col("quarter_count") == n_quarters) & (F.col("customer_count") > min_customers)).select(
+        "product_id", "quarter_count", whole("sales").alias("sales")
     )
 
 

@@ -22,7 +22,7 @@ NAME_LIMIT = 26
 def check_person_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons breaking the declared column rules: required names, a 26-character limit
     (Unicode characters as stored, blanks included) and a known person type."""
-    people = Sales(spark, tables_dir).persons()
+    people = Sales(spark, tables_dir).persons("first_name", "last_name", "person_type")
     rules = {
         "first_name_null": F.col("first_name").isNull(),
         "last_name_null": F.col("last_name").isNull(),

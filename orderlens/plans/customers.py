@@ -40,7 +40,7 @@ def frequency_segments(spark: SparkSession, tables_dir: str, min_id: int = 25000
     customers = sales.table("customer_account").where(F.col("customer_id") > min_id).select(
         "customer_id", "person_id", "territory_id"
     )
-    people = sales.persons().select("person_id", "first_name", "last_name")
+    people = sales.persons("first_name", "last_name")
     how = "left" if include_inactive else "inner"
     out = customers.join(_order_counts(sales), "customer_id", how).join(people, "person_id", how)
     count = F.coalesce(F.col("order_count"), F.lit(0)).cast("bigint")
@@ -85,7 +85,7 @@ def customer_contacts(spark: SparkSession, tables_dir: str, lo: int = 25000, hi:
     customers = sales.table("customer_account").where(F.col("customer_id").between(lo, hi)).select(
         "customer_id", "person_id"
     )
-    people = sales.persons().select("person_id", "first_name", "last_name", "email_addresses")
+    people = sales.persons("first_name", "last_name", "email_addresses")
     return (
         customers.join(people, "person_id", "left")
         .select("customer_id", "first_name", "last_name", F.explode_outer("email_addresses").alias("email_address"))
@@ -115,7 +115,7 @@ def customer_full_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every customer's full name as "last first", exactly as stored; NULL when the customer
     has no person, names an unknown person, or a name part is NULL."""
     sales = Sales(spark, tables_dir)
-    people = sales.persons().select("person_id", "first_name", "last_name")
+    people = sales.persons("first_name", "last_name")
     return (
         sales.table("customer_account").select("customer_id", "person_id")
         .join(people, "person_id", "left")
@@ -137,7 +137,7 @@ def customer_name_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = Sales(spark, tables_dir)
     keys = sales.table("order_header").select("customer_id").distinct()
     customers = sales.table("customer_account").select("customer_id", "person_id")
-    people = sales.persons().select("person_id", "first_name", "last_name", F.lit(True).alias("found"))
+    people = sales.persons("first_name", "last_name").withColumn("found", F.lit(True))
     joined = keys.join(customers, "customer_id", "left").join(people, "person_id", "left")
     name = F.when(F.col("found"), concat_text(F.col("first_name"), F.lit(" "), F.col("last_name"))).otherwise(F.lit(""))
     return joined.select("customer_id", name.alias("full_name"))

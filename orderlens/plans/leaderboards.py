@@ -390,9 +390,7 @@ def sales_by_year_wide(spark: SparkSession, tables_dir: str, sellers: tuple[int,
     wide = pivot(spend, ["sales_person_id"], "year", list(years), F.first(whole("spend")))
     for y in years:
         wide = wide.withColumnRenamed(str(y), f"sales_{y}")
-    people = sales.persons().select(
-        F.col("person_id").alias("sales_person_id"), "first_name", "last_name"
-    )
+    people = sales.persons("first_name", "last_name").withColumnRenamed("person_id", "sales_person_id")
     return wide.join(people, "sales_person_id", "inner").select(
         "sales_person_id", "first_name", "last_name", *[f"sales_{y}" for y in years]
     )

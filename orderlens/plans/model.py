@@ -85,9 +85,13 @@ class Sales:
     def products(self) -> DataFrame:
         return product_colours(self.table("product"))
 
-    def persons(self) -> DataFrame:
-        """Person rows with exact repeats removed (rows equal in ``person_id`` are copies)."""
-        return self.table("person").dropDuplicates(["person_id"])
+    def persons(self, *cols: str) -> DataFrame:
+        """Person rows with exact repeats removed (rows equal in ``person_id`` are copies).
+
+        Repeats are dropped after projecting ``cols``, so only the needed columns
+        are read and shuffled."""
+        wanted = ["person_id", *[c for c in cols if c != "person_id"]] if cols else self.table("person").columns
+        return self.table("person").select(*wanted).dropDuplicates(["person_id"])
 
 
 # Shared DuckDB definitions of the same views, used by the SQL statements that
