@@ -238,10 +238,17 @@ def reach_revenue_products(spark: SparkSession, tables_dir: str, min_due: int =
     both by distinct ship-to states and by sales."""
     sales = Sales(spark, tables_dir)
     lines = sales.order_lines("ship_to_state_id", "total_due").where(F.col("product_id").isNotNull())
-    small = lines.where(F.col("total_due") < min_due).select("product_id")
-    kept = lines.join(small, "product_id", "left_anti")
-    stats = kept.groupBy("product_id").agg(
-        F.count_distinct("ship_to_state_id").alias("state_count"), F.sum("amount").alias("sales")
+    # A product is dropped when any of its lines is in a small order; the flag comes from the
+    # same aggregate as the metrics, so the lines are read and shuffled once.
+    stats = (
+        lines.groupBy("product_id")
+        .agg(
+            F.bool_or(F.col("total_due") < min_due).alias("in_small_order"),
+            F.count_distinct("ship_to_state_id").alias("state_count"),
+            F.sum("amount").alias("sales"),
+        )
+        .where(~F.coalesce(F.col("in_small_order"), F.lit(False)))
+        .drop("in_small_order")
     )
     both = top_k_on_all(
         stats, ["product_id"], [],
