@@ -202,6 +202,7 @@ class Judgement:
 
     verdicts: DataFrame  # batch_id, request_count, admitted, reason
     requests: DataFrame  # non-ignored requests: request_id, batch_id, student_id, class_id, semester, requested_at
+    passes: int = 0  # judging passes it took to reach the in-order verdicts
 
 
 def _batch_class_pairs(reqs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -308,7 +309,7 @@ def judge_batches(requests: DataFrame, classes: DataFrame, fines: DataFrame, lim
         if changed == 0 or (max_passes is not None and passes >= max_passes):
             break
     verdicts = judged.select("batch_id", "request_count", "admitted", "reason")
-    return Judgement(verdicts=verdicts, requests=reqs)
+    return Judgement(verdicts=verdicts, requests=reqs, passes=passes)
 
 
 def _judge_tables(spark: SparkSession, tables_dir: str, limit: int) -> Judgement:

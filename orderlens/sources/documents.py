@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.sources.sinks import shared_root
+from orderlens.sources.sinks import run_id, shared_root
 
 # Header of the colour-totals CSV file, in column order.
 CSV_HEADER = ["Color", "Quarter", "Sold Quantity"]
@@ -66,17 +66,18 @@ def export_colour_totals(spark: SparkSession, totals: DataFrame, out_dir: str |
     """Write (color, quarter, sold_quantity) rows as one CSV file and as JSON documents.
 
     The rows number at most colours x 4 quarters, so each export is written as
-    a single file. Returns the rows read back from the CSV file.
+    a single file, in a new folder for each run. Returns the rows read back
+    from the CSV file.
     """
-    base = (out_dir or f"{shared_root(spark)}/exports/colour_totals").rstrip("/")
+    base = (out_dir or f"{shared_root(spark)}/exports/colour_totals/run={run_id()}").rstrip("/")
     csv_rows = totals.select(
         F.col("color").alias("Color"), F.col("quarter").alias("Quarter"), F.col("sold_quantity").alias("Sold Quantity")
     )
-    csv_rows.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{base}/csv")
+    csv_rows.coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{base}/csv")
     doc_rows = totals.select(
         F.col("color"), F.col("quarter").cast("bigint").alias("Quater"), F.col("sold_quantity").alias("Sold Quantity")
     )
-    doc_rows.coalesce(1).write.mode("overwrite").json(f"{base}/json")
+    doc_rows.coalesce(1).write.mode("errorifexists").json(f"{base}/json")
     return colour_totals_from_csv(read_csv(spark, f"{base}/csv"))
 
 

@@ -8,6 +8,7 @@ such folder gets a fresh private one.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -30,19 +31,36 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def run_id() -> str:
+    """An identifier that sorts by creation time and is unique per call."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 def table_location(spark: SparkSession, name: str) -> str:
-    """Fixed location of a stored table that each run replaces."""
-    return f"{shared_root(spark)}/tables/{name}"
+    """A new folder for this run's version of a stored table.
+
+    Versions sit side by side as ``run=<id>`` folders; the latest is the
+    current table (:func:`current_table`). Nothing is overwritten or removed.
+    """
+    return f"{shared_root(spark)}/tables/{name}/run={run_id()}"
+
+
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """The latest stored version of a table written under :func:`table_location`."""
+    versions = spark.read.parquet(f"{shared_root(spark)}/tables/{name}")
+    latest = versions.agg(F.max("run")).first()[0]
+    return versions.where(F.col("run") == latest).drop("run")
 
 
 def new_snapshot_location(spark: SparkSession, name: str) -> str:
     """A location no earlier run has used, for a snapshot that must not overwrite its input."""
-    return f"{shared_root(spark)}/snapshots/{name}/{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/snapshots/{name}/run={run_id()}"
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Store a result, replacing the previous one, and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Store a result in a new folder and return it read back; an existing path is an error,
+    never overwritten."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from orderlens.plans.enrollment import CLASS_LIMIT, admitted_requests, audit_rows, judge_batches
 from orderlens.sources.tables import SCHEMAS, scan_table
-from orderlens.streaming.state import read_epochs, run_available, stream_root, table_stream, write_epoch
+from orderlens.streaming.state import Epoch, read_epochs, run_available, stream_root, table_stream
 
 VERDICT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -38,33 +38,37 @@ def stream_enrollment_admission(spark: SparkSession, tables_dir: str, source_dir
     audit_path, seen_path = f"{root}/audit", f"{root}/seen"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
+        e = Epoch(batch.sparkSession, root, epoch)
+        if e.done():
+            return
+        s = e.spark
         classes = scan_table(s, tables_dir, "course_class")
         judged = judge_batches(
             batch, classes, scan_table(s, tables_dir, "student_fine"), limit,
-            history=read_epochs(s, admitted_path, ADMITTED_SCHEMA, before=epoch).drop("epoch"),
-            seen=read_epochs(s, seen_path, SEEN_SCHEMA, before=epoch),
+            history=read_epochs(s, root, admitted_path, ADMITTED_SCHEMA, before=epoch).drop("epoch"),
+            seen=read_epochs(s, root, seen_path, SEEN_SCHEMA, before=epoch),
         )
-        logged = read_epochs(s, audit_path, AUDIT_SCHEMA, before=epoch).select("class_id")
-        judged_before = read_epochs(s, verdicts_path, VERDICT_SCHEMA, before=epoch).select("batch_id")
+        logged = read_epochs(s, root, audit_path, AUDIT_SCHEMA, before=epoch).select("class_id")
+        judged_before = read_epochs(s, root, verdicts_path, VERDICT_SCHEMA, before=epoch).select("batch_id")
         # A batch delivered again keeps its first verdict.
-        write_epoch(judged.verdicts.join(judged_before, "batch_id", "left_anti"), verdicts_path, epoch)
-        write_epoch(admitted_requests(judged), admitted_path, epoch)
-        write_epoch(audit_rows(judged, classes).join(logged, "class_id", "left_anti"), audit_path, epoch)
-        write_epoch(judged.requests.select("request_id"), seen_path, epoch)
+        e.write(judged.verdicts.join(judged_before, "batch_id", "left_anti"), verdicts_path)
+        e.write(admitted_requests(judged), admitted_path)
+        e.write(audit_rows(judged, classes).join(logged, "class_id", "left_anti"), audit_path)
+        e.write(judged.requests.select("request_id"), seen_path)
+        e.commit()
 
     run_available(table_stream(spark, tables_dir, "enrollment_request", source_dir, max_files_per_trigger), handle,
                   f"{root}/checkpoint")
-    return read_epochs(spark, verdicts_path, VERDICT_SCHEMA).drop("epoch")
+    return read_epochs(spark, root, verdicts_path, VERDICT_SCHEMA).drop("epoch")
 
 
 def stored_enrollments(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The enrollment table the stream has written."""
     root = stream_root(spark, "enrollment_admission", tables_dir, state_dir)
-    return read_epochs(spark, f"{root}/enrollments", ADMITTED_SCHEMA).drop("epoch")
+    return read_epochs(spark, root, f"{root}/enrollments", ADMITTED_SCHEMA).drop("epoch")
 
 
 def stored_audit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The audit log the stream has written."""
     root = stream_root(spark, "enrollment_admission", tables_dir, state_dir)
-    return read_epochs(spark, f"{root}/audit", AUDIT_SCHEMA).drop("epoch")
+    return read_epochs(spark, root, f"{root}/audit", AUDIT_SCHEMA).drop("epoch")

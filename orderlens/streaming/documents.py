@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orderlens.plans.color_docs import flatten_documents
-from orderlens.streaming.state import read_epochs, run_available, stream_root, table_stream, write_epoch
+from orderlens.streaming.state import Epoch, read_epochs, run_available, stream_root, table_stream
 
 CURATED_SCHEMA = T.StructType([
     T.StructField("doc_id", T.StringType()),
@@ -26,11 +26,14 @@ def stream_color_document_ingest(spark: SparkSession, tables_dir: str, source_di
     docs_path = f"{root}/documents"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
+        e = Epoch(batch.sparkSession, root, epoch)
+        if e.done():
+            return
         fresh = flatten_documents(batch).dropDuplicates(["doc_id"])
-        stored = read_epochs(s, docs_path, CURATED_SCHEMA, before=epoch).select("doc_id")
-        write_epoch(fresh.join(stored, "doc_id", "left_anti"), docs_path, epoch)
+        stored = read_epochs(e.spark, root, docs_path, CURATED_SCHEMA, before=epoch).select("doc_id")
+        e.write(fresh.join(stored, "doc_id", "left_anti"), docs_path)
+        e.commit()
 
     run_available(table_stream(spark, tables_dir, "color_doc", source_dir, max_files_per_trigger), handle,
                   f"{root}/checkpoint")
-    return read_epochs(spark, docs_path, CURATED_SCHEMA).drop("epoch")
+    return read_epochs(spark, root, docs_path, CURATED_SCHEMA).drop("epoch")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from orderlens.plans.curation import validate_lines
 from orderlens.sources.tables import SCHEMAS, scan_table
-from orderlens.streaming.state import read_epochs, run_available, stream_root, table_stream, write_epoch
+from orderlens.streaming.state import Epoch, read_epochs, run_available, stream_root, table_stream
 
 CHECKED_SCHEMA = T.StructType(
     list(SCHEMAS["order_detail"].fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))]
@@ -24,20 +24,26 @@ def stream_curate_order_lines(spark: SparkSession, tables_dir: str, source_dir:
     valid_path, quarantine_path = f"{root}/lines", f"{root}/quarantine"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
+        e = Epoch(batch.sparkSession, root, epoch)
+        if e.done():
+            return
+        s = e.spark
         stored = (
-            read_epochs(s, valid_path, CHECKED_SCHEMA, before=epoch).select("sales_order_detail_id")
-            .unionByName(read_epochs(s, quarantine_path, CHECKED_SCHEMA, before=epoch).select("sales_order_detail_id"))
+            read_epochs(s, root, valid_path, CHECKED_SCHEMA, before=epoch).select("sales_order_detail_id")
+            .unionByName(
+                read_epochs(s, root, quarantine_path, CHECKED_SCHEMA, before=epoch).select("sales_order_detail_id")
+            )
         )
         fresh = batch.dropDuplicates(["sales_order_detail_id"]).join(stored, "sales_order_detail_id", "left_anti")
         checked = validate_lines(fresh, scan_table(s, tables_dir, "product"), scan_table(s, tables_dir, "order_header"))
         checked.persist()
-        write_epoch(checked.where(F.size("reasons") == 0), valid_path, epoch)
-        write_epoch(checked.where(F.size("reasons") > 0), quarantine_path, epoch)
+        e.write(checked.where(F.size("reasons") == 0), valid_path)
+        e.write(checked.where(F.size("reasons") > 0), quarantine_path)
         checked.unpersist()
+        e.commit()
 
     run_available(table_stream(spark, tables_dir, "order_detail", source_dir, max_files_per_trigger), handle,
                   f"{root}/checkpoint")
-    valid = read_epochs(spark, valid_path, CHECKED_SCHEMA)
-    invalid = read_epochs(spark, quarantine_path, CHECKED_SCHEMA)
+    valid = read_epochs(spark, root, valid_path, CHECKED_SCHEMA)
+    invalid = read_epochs(spark, root, quarantine_path, CHECKED_SCHEMA)
     return valid.unionByName(invalid).drop("epoch")

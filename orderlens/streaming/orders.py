@@ -2,30 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.plans.model import current_orders
 from orderlens.sources.tables import SCHEMAS
-from orderlens.streaming.state import read_epochs, run_available, stream_root, table_stream, write_epoch
+from orderlens.streaming.state import Epoch, read_epochs, run_available, stream_root, table_stream
 
-COMMIT_SCHEMA = T.StructType([T.StructField("committed", T.BooleanType())])
 
-
-def _last_commit(spark: SparkSession, commits: str, before: int | None = None) -> int | None:
-    return read_epochs(spark, commits, COMMIT_SCHEMA, before).agg(F.max("epoch")).first()[0]
-
-
-def _snapshot(spark: SparkSession, path: str, epoch: int | None) -> DataFrame:
-    schema = SCHEMAS["order_header"]
-    if epoch is None:
-        return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(f"{path}/epoch={epoch}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _snapshot(spark: SparkSession, root: str, path: str, before: int | None = None) -> DataFrame:
+    """The committed snapshot of the latest micro-batch (before ``before`` if given)."""
+    snaps = read_epochs(spark, root, path, SCHEMAS["order_header"], before)
+    last = snaps.agg(F.max("epoch")).first()[0]
+    return snaps.where(F.col("epoch") == F.lit(last)).drop("epoch")
 
 
 def stream_order_header_upsert(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
@@ -34,14 +23,16 @@ def stream_order_header_upsert(spark: SparkSession, tables_dir: str, source_dir:
     winning, writing the current order table after each micro-batch as a new snapshot.
     Returns the current order table after everything available."""
     root = stream_root(spark, "order_header_upsert", tables_dir, state_dir)
-    snapshots, commits = f"{root}/current", f"{root}/commits"
+    snapshots = f"{root}/current"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
-        previous = _snapshot(s, snapshots, _last_commit(s, commits, before=epoch))
-        write_epoch(current_orders(previous.unionByName(batch)), snapshots, epoch)
-        write_epoch(s.createDataFrame([(True,)], COMMIT_SCHEMA), commits, epoch)
+        e = Epoch(batch.sparkSession, root, epoch)
+        if e.done():
+            return
+        previous = _snapshot(e.spark, root, snapshots, before=epoch)
+        e.write(current_orders(previous.unionByName(batch)), snapshots)
+        e.commit()
 
     run_available(table_stream(spark, tables_dir, "order_header", source_dir, max_files_per_trigger), handle,
                   f"{root}/checkpoint")
-    return _snapshot(spark, snapshots, _last_commit(spark, commits))
+    return _snapshot(spark, root, snapshots)

@@ -12,16 +12,15 @@ refreshed it; then it is the latest refresh.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.plans.fees import latest_changes, order_fees
 from orderlens.plans.model import current_orders, distinct_lines, sales_sql
-from orderlens.sources.sinks import cut_lineage, materialize, update_by_key
+from orderlens.sources.sinks import cut_lineage, update_by_key
 from orderlens.sources.tables import SCHEMAS, scan_table
-from orderlens.streaming.state import read_epochs, run_available, stream_root, table_stream, write_epoch
+from orderlens.streaming.state import Epoch, read_epochs, run_available, stream_root, table_stream
 
 LOG_SCHEMA = T.StructType([
     T.StructField("sales_order_detail_id", T.LongType()),
@@ -40,16 +39,27 @@ FEE_SCHEMA = T.StructType([
 ])
 
 
-def _ensure_base(spark: SparkSession, tables_dir: str, root: str, threshold: int) -> None:
-    """Write the starting lines and their fees once; a restart finds them in place."""
-    try:
-        spark.read.schema(FEE_SCHEMA).parquet(f"{root}/base_fees").limit(1).collect()
-        return
-    except AnalysisException:
-        pass
-    lines = materialize(distinct_lines(scan_table(spark, tables_dir, "order_detail")), f"{root}/base_lines")
-    orders = current_orders(scan_table(spark, tables_dir, "order_header"))
-    materialize(order_fees(orders, lines, threshold), f"{root}/base_fees")
+def _base(spark: SparkSession, tables_dir: str, root: str, threshold: int) -> tuple[DataFrame, DataFrame]:
+    """The starting lines and their fees, written once as the stream's epoch -1; a restart
+    finds them committed and reads them back."""
+    start = Epoch(spark, root, -1)
+    if not start.done():
+        lines = distinct_lines(scan_table(spark, tables_dir, "order_detail"))
+        start.write(lines, f"{root}/base_lines")
+        stored = _written_by(spark, f"{root}/base_lines", start)
+        orders = current_orders(scan_table(spark, tables_dir, "order_header"))
+        start.write(order_fees(orders, stored, threshold), f"{root}/base_fees")
+        start.commit()
+    lines = read_epochs(spark, root, f"{root}/base_lines", SCHEMAS["order_detail"]).drop("epoch")
+    fees = read_epochs(spark, root, f"{root}/base_fees", FEE_SCHEMA).drop("epoch")
+    return lines, fees
+
+
+def _written_by(spark: SparkSession, path: str, attempt: Epoch) -> DataFrame:
+    """Rows this attempt wrote, before it commits."""
+    return spark.read.schema(SCHEMAS["order_detail"]).parquet(
+        f"{path}/epoch={attempt.epoch}/attempt={attempt.attempt}"
+    )
 
 
 def _latest_per_line(log: DataFrame) -> DataFrame:
@@ -63,12 +73,15 @@ def stream_shipping_fees(spark: SparkSession, tables_dir: str, source_dir: str |
     returns every order's current quantity and fee after everything available."""
     root = stream_root(spark, "shipping_fees", tables_dir, state_dir)
     log_path, fees_path = f"{root}/changes", f"{root}/fees"
-    _ensure_base(spark, tables_dir, root, threshold)
+    _base(spark, tables_dir, root, threshold)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
-        base = s.read.schema(SCHEMAS["order_detail"]).parquet(f"{root}/base_lines")
-        applied = _latest_per_line(read_epochs(s, log_path, LOG_SCHEMA, before=epoch).drop("epoch"))
+        e = Epoch(batch.sparkSession, root, epoch)
+        if e.done():
+            return
+        s = e.spark
+        base, _ = _base(s, tables_dir, root, threshold)
+        applied = _latest_per_line(read_epochs(s, root, log_path, LOG_SCHEMA, before=epoch).drop("epoch"))
         incoming = latest_changes(batch)
         effective = cut_lineage(
             incoming.join(applied.select("sales_order_detail_id", F.col("change_seq").alias("__prev")),
@@ -96,16 +109,17 @@ def stream_shipping_fees(spark: SparkSession, tables_dir: str, source_dir: str |
             .join(affected, "sales_order_id", "left_semi")
         )
         orders = current_orders(scan_table(s, tables_dir, "order_header")).join(affected, "sales_order_id", "left_semi")
-        write_epoch(effective, log_path, epoch)
-        write_epoch(order_fees(orders, lines_now, threshold), fees_path, epoch)
+        e.write(effective, log_path)
+        e.write(order_fees(orders, lines_now, threshold), fees_path)
+        e.commit()
 
     run_available(table_stream(spark, tables_dir, "detail_change", source_dir, max_files_per_trigger), handle,
                   f"{root}/checkpoint")
-    refreshed = read_epochs(spark, fees_path, FEE_SCHEMA)
+    refreshed = read_epochs(spark, root, fees_path, FEE_SCHEMA)
     newest = refreshed.groupBy("sales_order_id").agg(F.max(F.struct("epoch", "total_quantity", "fee")).alias("f")).select(
         "sales_order_id", "f.total_quantity", "f.fee"
     )
-    base_fees = spark.read.schema(FEE_SCHEMA).parquet(f"{root}/base_fees")
+    _, base_fees = _base(spark, tables_dir, root, threshold)
     return update_by_key(base_fees, newest, ["sales_order_id"], ["total_quantity", "fee"])
 
 

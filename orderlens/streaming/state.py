@@ -1,17 +1,21 @@
-"""Stored state of the streaming jobs: one folder per micro-batch, written idempotently.
-
-Every micro-batch writes what it produces under ``<table>/epoch=<batch id>``
-with overwrite, so replaying a micro-batch after a failure rewrites the same
-folder instead of adding rows twice. State that a micro-batch needs from
-earlier ones is read from the epochs before its own, never from the folder it
-is about to write. Progress through the source lives in the stream's checkpoint
-in the shared folder, so a restarted job resumes after the last committed
-micro-batch.
+"""Stored state of the streaming jobs: one folder per micro-batch attempt, and a commit table.
+
+A micro-batch writes what it produces under ``<table>/epoch=<batch id>/attempt=<id>``,
+always into new folders, and records ``(epoch, attempt)`` in the job's commit
+table once every output is written. Readers see only committed attempts, so a
+micro-batch that failed halfway leaves nothing visible, a replay of it writes a
+fresh attempt, and a micro-batch already committed is skipped. Nothing is ever
+overwritten or removed. State that a micro-batch needs from earlier ones is
+read from the committed epochs before its own. Progress through the source
+lives in the stream's checkpoint in the shared folder, so a restarted job
+resumes after the last micro-batch the stream committed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -46,20 +50,55 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, source_dir: st
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
 
 
-def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Store a micro-batch's rows in its own folder, replacing what a replay left there."""
-    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("epoch", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+])
 
 
-def read_epochs(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows of the stored micro-batches (those before ``before`` if given), with their ``epoch``.
+class Epoch:
+    """One attempt at one micro-batch of a streaming job whose state lives under ``root``."""
 
-    An empty DataFrame of the schema when nothing is stored yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    def __init__(self, spark: SparkSession, root: str, epoch: int):
+        self.spark, self.root, self.epoch = spark, root, epoch
+        self.attempt = uuid.uuid4().hex
+
+    def done(self) -> bool:
+        """True when an earlier attempt already committed this micro-batch."""
+        return committed(self.spark, self.root).where(F.col("epoch") == self.epoch).limit(1).count() > 0
+
+    def write(self, df: DataFrame, path: str) -> None:
+        """Store this attempt's rows for one output table, in a folder no one wrote before."""
+        df.write.mode("errorifexists").parquet(f"{path}/epoch={self.epoch}/attempt={self.attempt}")
+
+    def commit(self) -> None:
+        """Make every output of this attempt visible at once."""
+        row = self.spark.createDataFrame([(dt.datetime.now(),)], "committed_at timestamp_ntz")
+        row.coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/commits/epoch={self.epoch}/attempt={self.attempt}"
+        )
+
+
+def committed(spark: SparkSession, root: str) -> DataFrame:
+    """The (epoch, attempt) pairs a job has committed; empty before its first commit."""
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits").select("epoch", "attempt")
+    except AnalysisException:
+        return spark.createDataFrame([], "epoch bigint, attempt string")
+
+
+def read_epochs(spark: SparkSession, root: str, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Committed rows of one output table (of the micro-batches before ``before`` if given),
+    with their ``epoch``. An empty DataFrame of the schema when nothing is committed yet."""
+    full = T.StructType(list(schema.fields) + [
+        T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType()),
+    ])
     try:
         df = spark.read.schema(full).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        df = spark.createDataFrame([], full)
+    df = df.join(committed(spark, root), ["epoch", "attempt"], "left_semi").drop("attempt")
     return df if before is None else df.where(F.col("epoch") < before)
 
 

@@ -31,3 +31,36 @@ EMPTY_OK = {"bom_cycle_check"}
 def test_matches_sql(spark, data_root, name, fn, sql, scale):
     d = f"{data_root}/{scale}"
     assert_same(fn(spark, d), sql, d, nonempty=name not in EMPTY_OK)
+
+
+def test_colour_export_round_trip(spark, data_root, scratch):
+    from orderlens.plans.baskets import EXPORT_COLOR_QUARTER_TOTALS_SQL, export_color_quarter_totals
+    from orderlens.sources.documents import read_exported_documents
+
+    d = f"{data_root}/sf0.01"
+    out = f"{scratch}/export"
+    from_csv = export_color_quarter_totals(spark, d, out_dir=out)
+    assert_same(from_csv, EXPORT_COLOR_QUARTER_TOTALS_SQL, d)
+    header = open(next(__import__("glob").iglob(f"{out}/csv/*.csv"))).readline().strip()
+    assert header == "Color,Quarter,Sold Quantity"
+    from_docs = read_exported_documents(spark, out)
+    assert sorted(map(tuple, from_docs.collect())) == sorted(map(tuple, from_csv.collect()))
+
+
+def test_stored_tables_keep_earlier_versions(spark, data_root):
+    from orderlens.sources.sinks import current_table
+
+    d = f"{data_root}/odd"
+    first = curation.curate_order_headers(spark, d).count()
+    second = curation.curate_order_headers(spark, d).count()
+    assert first == second == current_table(spark, "current_orders").count()
+
+
+def test_merging_the_feed_again_changes_nothing(spark, data_root, scratch):
+    from orderlens.plans.fees import apply_changes, latest_changes
+    from orderlens.sources.tables import scan_table
+
+    d = f"{data_root}/odd"
+    once = fees.merge_line_changes(spark, d)
+    twice = apply_changes(once, latest_changes(scan_table(spark, d, "detail_change")))
+    assert sorted(map(tuple, twice.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
