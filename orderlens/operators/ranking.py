@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.sources.sinks import cut_lineage
+
 _RANKERS = {"rank": F.rank, "dense": F.dense_rank, "row": F.row_number}
 
 
@@ -77,3 +79,30 @@ def top_k_on_all(df: DataFrame, key: Sequence[str], partition: Sequence[str],
             out = out.join(branch.select(*key, rank_name), list(key), "inner")
     assert out is not None
     return out
+
+
+def rank_by_range(df: DataFrame, partition: Sequence[str], metric: str, name: str = "rank") -> DataFrame:
+    """Rank with gaps by ``metric`` descending (NULL last) within each ``partition`` group, for
+    groups too large for one task, such as every customer of a year.
+
+    Rows are range-partitioned on the groups and the metric, so equal keys share a
+    partition and partitions follow the ranking order. Each row's rank is its rank
+    inside its (partition, group) plus the number of rows of its group in earlier
+    partitions; only those per-partition counts are gathered. The tagged rows are
+    checkpointed, so a recomputed task cannot move a row to another partition.
+    """
+    order = [F.col(p) for p in partition] + [F.col(metric).desc_nulls_last()]
+    tagged = cut_lineage(df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
+    local = F.rank().over(Window.partitionBy("__part", *partition).orderBy(F.col(metric).desc_nulls_last()))
+    earlier = Window.partitionBy(*partition).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        tagged.groupBy("__part", *partition).agg(F.count(F.lit(1)).alias("__n"))
+        .withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+        .drop("__n")
+    )
+    return (
+        tagged.withColumn("__local", local)
+        .join(offsets, ["__part", *partition], "inner")
+        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
+        .drop("__part", "__local", "__offset")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import in_years
 from orderlens.functions.money import money_text, whole
-from orderlens.operators.ranking import rank_within, top_k_on_all, top_k_per_group
+from orderlens.operators.ranking import rank_by_range, rank_within, top_k_on_all, top_k_per_group
 from orderlens.operators.reshape import ordered_list, pivot
 from orderlens.plans.model import Sales, sales_sql
 from orderlens.sources.sinks import materialize, table_location
@@ -40,7 +40,9 @@ def customer_year_spend(spark: SparkSession, tables_dir: str, out_path: str | No
     previous one, and returned as read back.
     """
     base = _customer_year(Sales(spark, tables_dir))
-    ranked = rank_within(base, ["year"], _by_spend(), name="spend_rank")
+    # Every customer of a year is ranked, so the ranking is range-partitioned rather than
+    # one window partition per year.
+    ranked = rank_by_range(base, ["year"], "spend", name="spend_rank")
     out = ranked.select(
         "year", "customer_id", "spend", whole("spend").alias("whole_spend"), "order_count", "spend_rank"
     )

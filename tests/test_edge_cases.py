@@ -242,3 +242,13 @@ def test_enrollment_ids_continue(spark, scratch):
     ids = {r[0]: r[1] for r in enrollment.assign_enrollment_ids(spark, d, start=41).collect()}
     assert sorted(ids.values()) == list(range(42, 52))
     assert ids[10] == 42 and ids[1] == 51
+
+
+def test_range_rank_equals_window_rank(spark):
+    from orderlens.operators.ranking import rank_by_range, rank_within
+
+    rows = [(g, v) for g in range(3) for v in [5, 5, None, 9, 1, 1, 1, 7, None] * 40]
+    df = spark.createDataFrame(rows, "g int, v int").repartition(7)
+    fast = rank_by_range(df, ["g"], "v", name="r")
+    plain = rank_within(df, ["g"], [F.col("v").desc_nulls_last()], name="r")
+    assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
