@@ -422,3 +422,58 @@ p AS (SELECT DISTINCT person_id, first_name, last_name FROM person)
 SELECT w.sales_person_id, p.first_name, p.last_name, w.sales_2023, w.sales_2024
 FROM w JOIN p ON p.person_id = w.sales_person_id
 """)
+
+
+def sales_by_seller_wide(spark: SparkSession, tables_dir: str, sellers: tuple[int, int] = (275, 278),
+                         years: tuple[int, ...] = (2023, 2024), floor: int = 1500000) -> DataFrame:
+    """Yearly sales of a range of salespeople, one row per year and one text column per
+    salesperson labelled "id first last"; a cell holds the whole sales when they exceed
+    ``floor`` and a single space otherwise, and a year without any such cell has no row.
+
+    The columns are the persons of the id range, so the pivot values are collected
+    from at most ``hi - lo + 1`` rows and no discovery job runs over the orders."""
+    sales = Sales(spark, tables_dir)
+    lo, hi = sellers
+    people = (
+        sales.persons("first_name", "last_name").where(F.col("person_id").between(lo, hi))
+        .select(
+            F.col("person_id").alias("sales_person_id"),
+            F.concat_ws(" ", F.col("person_id").cast("string"), "first_name", "last_name").alias("label"),
+        )
+    )
+    labels = sorted(r["label"] for r in people.collect())
+    cells = (
+        sales.orders()
+        .where(F.col("sales_person_id").between(lo, hi) & in_years("order_date", years))
+        .groupBy("sales_person_id", F.year("order_date").alias("year"))
+        .agg(F.sum("total_due").alias("spend"))
+        .where(F.col("spend") > floor)
+        .join(people, "sales_person_id", "inner")
+    )
+    wide = pivot(cells, ["year"], "label", labels, F.max(whole("spend").cast("string")))
+    return wide.fillna(" ", subset=labels).select("year", *labels)
+
+
+_SELLER_CELLS_SQL = """
+  SELECT CAST(year(o.order_date) AS INTEGER) AS year, p.label,
+         CASE WHEN sum(o.total_due) > 1500000 THEN CAST(CAST(round(sum(o.total_due), 0) AS BIGINT) AS VARCHAR) END AS cell
+  FROM (SELECT * FROM order_header
+        QUALIFY row_number() OVER (PARTITION BY sales_order_id ORDER BY modified_at DESC) = 1) o
+  JOIN (SELECT DISTINCT person_id, concat_ws(' ', CAST(person_id AS VARCHAR), first_name, last_name) AS label
+        FROM person WHERE person_id BETWEEN 275 AND 278) p ON p.person_id = o.sales_person_id
+  WHERE year(o.order_date) IN (2023, 2024)
+  GROUP BY 1, 2
+"""
+
+# The pivot's columns are every person of the range, also those without sales.
+SALES_BY_SELLER_WIDE_SQL = f"""
+SELECT year, COALESCE(COLUMNS(* EXCLUDE (year)), ' ') FROM (
+  PIVOT (
+    {_SELLER_CELLS_SQL}
+    UNION ALL
+    SELECT DISTINCT NULL, concat_ws(' ', CAST(person_id AS VARCHAR), first_name, last_name), NULL
+    FROM person WHERE person_id BETWEEN 275 AND 278
+  ) ON label USING max(cell) GROUP BY year
+)
+WHERE year IN (SELECT year FROM ({_SELLER_CELLS_SQL}) WHERE cell IS NOT NULL)
+"""

@@ -62,6 +62,14 @@ def colour_totals_from_documents(df: DataFrame) -> DataFrame:
     )
 
 
+def documents_with_ids(df: DataFrame) -> DataFrame:
+    """Export documents with their object id flattened to ``doc_id``."""
+    return df.select(
+        F.col("_id").getField("$oid").alias("doc_id"), F.col("color"),
+        F.col("Quater").cast("int").alias("quarter"), F.col("`Sold Quantity`").cast("bigint").alias("sold_quantity"),
+    )
+
+
 def export_colour_totals(spark: SparkSession, totals: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Write (color, quarter, sold_quantity) rows as one CSV file and as JSON documents.
 

@@ -23,3 +23,9 @@ CASES = [
 def test_matches_sql(spark, data_root, name, fn, sql, scale):
     d = f"{data_root}/{scale}"
     assert_same(fn(spark, d), sql, d)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_seller_pivot_matches_sql(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    assert_same(lb.sales_by_seller_wide(spark, d), lb.SALES_BY_SELLER_WIDE_SQL, d)
