@@ -40,10 +40,10 @@ RULES = ["unpaid_fine", "building_limit", "capacity"]
 
 
 def unpaid_balances(student_fine: DataFrame) -> DataFrame:
-    """Sum of unpaid fine amounts per student (NULL when every unpaid amount is NULL)."""
+    """Sum of unpaid fine amounts per student (NULL when every unpaid amount is NULL), as money."""
     return (
         student_fine.where(F.col("paid_date").isNull())
-        .groupBy("student_id").agg(F.sum("amount").alias("unpaid_balance"))
+        .groupBy("student_id").agg(F.sum("amount").cast("decimal(19,4)").alias("unpaid_balance"))
     )
 
 
@@ -59,7 +59,7 @@ def unpaid_fine_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 UNPAID_FINE_BALANCE_SQL = sales_sql("""
 WITH s AS (SELECT DISTINCT person_id AS student_id FROM person WHERE person_type = 'SC'),
-b AS (SELECT student_id, sum(amount) AS unpaid_balance FROM student_fine WHERE paid_date IS NULL GROUP BY 1)
+b AS (SELECT student_id, CAST(sum(amount) AS DECIMAL(19,4)) AS unpaid_balance FROM student_fine WHERE paid_date IS NULL GROUP BY 1)
 SELECT s.student_id, b.unpaid_balance FROM s LEFT JOIN b USING (student_id)
 """)
 
@@ -84,7 +84,7 @@ def gate_enrollment_on_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 GATE_ENROLLMENT_ON_FINES_SQL = sales_sql("""
 WITH r AS (SELECT DISTINCT request_id, student_id FROM enrollment_request),
-b AS (SELECT student_id, sum(amount) AS unpaid_balance FROM student_fine WHERE paid_date IS NULL GROUP BY 1)
+b AS (SELECT student_id, CAST(sum(amount) AS DECIMAL(19,4)) AS unpaid_balance FROM student_fine WHERE paid_date IS NULL GROUP BY 1)
 SELECT r.request_id, r.student_id, b.unpaid_balance,
        (b.unpaid_balance IS NULL OR b.unpaid_balance = 0) AS admitted
 FROM r LEFT JOIN b USING (student_id)
