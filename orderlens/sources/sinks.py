@@ -25,9 +25,8 @@ def shared_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before storing tables")
-        root = tempfile.mkdtemp(prefix="orderlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -88,5 +87,7 @@ def update_by_key(target: DataFrame, updates: DataFrame, key: list[str], cols: l
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint a DataFrame into the shared checkpoint folder to cut a long lineage."""
-    shared_root(df.sparkSession)
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
     return df.checkpoint(eager=True)
