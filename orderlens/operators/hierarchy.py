@@ -49,10 +49,7 @@ def expand_hierarchy(edges: DataFrame, roots: DataFrame, parent: str, child: str
             .withColumn("level", F.lit(depth))
         )
         levels.append(frontier)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+    return _union(levels)
 
 
 def upward_closure(edges: DataFrame, parent: str, child: str) -> DataFrame:
@@ -66,21 +63,30 @@ def upward_closure(edges: DataFrame, parent: str, child: str) -> DataFrame:
         F.col("__c").isNotNull() & F.col("__p").isNotNull()
     ).distinct()
     links = cut_lineage(links)
-    known = cut_lineage(
+    frontier = cut_lineage(
         links.select(F.col("__c").alias("node"), F.col("__p").alias("ancestor"), F.lit(1).alias("depth"))
     )
-    frontier = known
+    found = [frontier]
     depth = 1
     while not frontier.isEmpty():
         depth += 1
+        known = _union(found).select("node", "ancestor")
         step = (
             frontier.select("node", F.col("ancestor").alias("__c"))
             .join(links, "__c", "inner")
             .select("node", F.col("__p").alias("ancestor"))
             .distinct()
-            .join(known.select("node", "ancestor"), ["node", "ancestor"], "left_anti")
+            .join(known, ["node", "ancestor"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
         frontier = cut_lineage(step)
-        known = cut_lineage(known.unionByName(frontier))
-    return known
+        found.append(frontier)
+    return _union(found)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    """Union of checkpointed steps: each step is stored once, never rewritten."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
