@@ -153,9 +153,9 @@ def _seller_orders(sales: Sales) -> tuple[DataFrame, DataFrame]:
 def _lowest_values(orders: DataFrame, n: int, ties: str) -> DataFrame:
     """Per salesperson, the lowest order values as text, lowest first, then by order id."""
     valued = orders.where(F.col("total_due").isNotNull())
-    kept = top_k_per_group(
-        valued, ["sales_person_id"], [F.col("total_due").asc(), F.col("sales_order_id").asc()], n, ties=ties
-    ) if ties == "row" else top_k_per_group(valued, ["sales_person_id"], [F.col("total_due").asc()], n, ties=ties)
+    # With unique positions the order id breaks ties; with ranks, ties with the n-th stay.
+    order = [F.col("total_due").asc()] + ([F.col("sales_order_id").asc()] if ties == "row" else [])
+    kept = top_k_per_group(valued, ["sales_person_id"], order, n, ties=ties)
     return kept.groupBy("sales_person_id").agg(
         ordered_list(money_text("total_due"), [F.col("total_due"), F.col("sales_order_id")]).alias("lowest_values")
     )
