@@ -27,12 +27,17 @@ from orderlens.sources.sinks import shared_root
 from orderlens.sources.tables import SCHEMAS
 
 
+# Version of the state layout below; a new layout starts new default state folders.
+STATE_LAYOUT = "v1"
+
+
 def stream_root(spark: SparkSession, job: str, tables_dir: str, state_dir: str | None = None) -> str:
-    """State folder of a streaming job; by default one per job and source folder, under the shared root."""
+    """State folder of a streaming job; by default one per job, source folder and state
+    layout, under the shared root."""
     if state_dir:
         return state_dir.rstrip("/")
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/streams/{job}/{tag}"
+    return f"{shared_root(spark)}/streams/{STATE_LAYOUT}/{job}/{tag}"
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, source_dir: str | None = None,
