@@ -176,6 +176,7 @@ def test_peak_share_truncates(spark, scratch):
 
 
 def test_name_lookups_on_unknown_customer(spark, scratch):
+    # The person is made up for the test.
     d = write_tables(spark, scratch, {
         "order_header": [order(1, customer=5), order(2, customer=6)],
         "customer_account": [dict(customer_id=6, person_id=1, account_number="A6", modified_at=T0)],
