@@ -110,3 +110,21 @@ def test_admission_stream_equals_batch(spark, data_root, scratch, scale, limit):
     assert rows(got) == rows(j.verdicts)
     assert rows(admission.stored_enrollments(spark, d, state)) == rows(admitted_requests(j))
     assert rows(admission.stored_audit(spark, d, state)) == rows(audit_rows(j, classes))
+
+
+def test_uncommitted_attempts_stay_invisible(spark, scratch):
+    from pyspark.sql import types as T
+
+    from orderlens.streaming.state import Epoch, read_epochs
+
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    root, path = f"{scratch}/state", f"{scratch}/state/out"
+    failed = Epoch(spark, root, 0)
+    failed.write(spark.createDataFrame([(1,), (2,)], schema), path)
+    assert read_epochs(spark, root, path, schema).count() == 0 and not failed.done()
+    retry = Epoch(spark, root, 0)
+    retry.write(spark.createDataFrame([(1,), (2,)], schema), path)
+    retry.commit()
+    assert sorted(r[0] for r in read_epochs(spark, root, path, schema).collect()) == [1, 2]
+    assert Epoch(spark, root, 0).done() and not Epoch(spark, root, 1).done()
+    assert read_epochs(spark, root, path, schema, before=0).count() == 0
