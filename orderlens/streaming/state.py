@@ -103,7 +103,7 @@ def read_epochs(spark: SparkSession, root: str, path: str, schema: T.StructType,
         df = spark.read.schema(full).parquet(path)
     except AnalysisException:
         df = spark.createDataFrame([], full)
-    df = df.join(committed(spark, root), ["epoch", "attempt"], "left_semi").drop("attempt")
+    df = df.join(committed(spark, root), ["epoch", "attempt"], "left_semi").select(*schema.fieldNames(), "epoch")
     return df if before is None else df.where(F.col("epoch") < before)
 
 
