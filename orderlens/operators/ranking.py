@@ -38,6 +38,15 @@ def rank_within(df: DataFrame, partition: Sequence[Column | str], order: Sequenc
     return df.withColumn(name, ranking(partition, order, ties))
 
 
+def partition_aggregate(df: DataFrame, partition: Sequence[str], aggs: dict[str, Column]) -> DataFrame:
+    """Attach aggregates of each row's partition (``count``, ``max``, ...) to every row.
+
+    Use it where the partition is bounded (a product's quarters, an order's lines);
+    for a group of unbounded size, aggregate and join instead."""
+    w = Window.partitionBy(*partition)
+    return df.withColumns({name: agg.over(w) for name, agg in aggs.items()})
+
+
 def top_k_per_group(df: DataFrame, partition: Sequence[Column | str], order: Sequence[Column], k: int,
                     ties: str = "rank", name: str | None = None) -> DataFrame:
     """The best k rows of each group under a tie policy; keeps the ranking as ``name`` if given."""

@@ -83,12 +83,18 @@ def territory_color_breadth(spark: SparkSession, tables_dir: str, colour: str =
         .join(sales.products().where(F.col("colour") == _key(colour)).select("product_id"), "product_id", "left_semi")
         .join(day_orders, "sales_order_id", "inner")
     )
-    breadth = colour_lines.groupBy("territory_id").agg(F.count_distinct("product_id").alias("product_count"))
-    value = (
-        colour_lines.select("sales_order_id", "territory_id", "total_due").distinct()
-        .groupBy("territory_id").agg(whole(F.sum("total_due")).alias("total_sales"))
+    # One row per order holding the colour, with its colour products (bounded by its lines);
+    # exploding them again lets the first element carry the order's value, so one pass
+    # gives both the distinct products and the value of each order counted once.
+    per_order = colour_lines.groupBy("sales_order_id", "territory_id", "total_due").agg(
+        F.collect_set("product_id").alias("products")
     )
-    return breadth.where(F.col("product_count") > min_products).join(value, "territory_id", "inner").select(
+    exploded = per_order.select("territory_id", "total_due", F.posexplode("products").alias("pos", "product_id"))
+    per_territory = exploded.groupBy("territory_id").agg(
+        F.count_distinct("product_id").alias("product_count"),
+        whole(F.sum(F.when(F.col("pos") == 0, F.col("total_due")))).alias("total_sales"),
+    )
+    return per_territory.where(F.col("product_count") > min_products).select(
         "territory_id", "product_count", "total_sales"
     )
 

@@ -253,3 +253,11 @@ def test_range_rank_equals_window_rank(spark):
     fast = rank_by_range(df, ["g"], "v", name="r")
     plain = rank_within(df, ["g"], [F.col("v").desc_nulls_last()], name="r")
     assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_partition_aggregate_attaches_group_values(spark):
+    from orderlens.operators.ranking import partition_aggregate
+
+    df = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2)], "g string, v int")
+    out = partition_aggregate(df, ["g"], {"n": F.count(F.lit(1)), "top": F.max("v")})
+    assert sorted(map(tuple, out.collect())) == [("a", 1, 2, 3), ("a", 3, 2, 3), ("b", 2, 1, 2)]
