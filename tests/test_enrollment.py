@@ -91,3 +91,44 @@ def test_admission_equals_sequential_fold(spark, data_root, scale, limit):
     assert {r["request_id"] for r in en.admitted_requests(j).collect()} == admitted_ids
     reasons = {v[2] for v in want.values()}
     print(scale, limit, sorted(reasons, key=str))
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_admission_on_random_conflicting_batches(spark, seed):
+    import datetime as dt
+    import random
+    from decimal import Decimal
+
+    from orderlens.sources.tables import SCHEMAS
+
+    rnd = random.Random(seed)
+    t0 = dt.datetime(2024, 1, 1)
+    semesters = ["Fall 2023", "Spring 2024"]
+    classes = [
+        dict(class_id=c, course_code=f"C{c}", title="t", department_id=c % 3, classroom_id=c,
+             building=f"B{c % 2}", capacity=rnd.randint(1, 4), semester=rnd.choice(semesters),
+             status=rnd.choice(["Active", "active ", "Cancelled"]))
+        for c in range(1, 8)
+    ]
+    fines = [dict(fine_id=1, student_id=3, amount=Decimal("5"), reason="r", issued_date=t0.date(), paid_date=None),
+             dict(fine_id=2, student_id=4, amount=Decimal("0"), reason="r", issued_date=t0.date(), paid_date=None)]
+    requests, rid = [], 0
+    for b in range(1, 16):
+        for _ in range(rnd.randint(1, 4)):
+            rid += 1
+            requests.append(dict(request_id=rid, batch_id=b, student_id=rnd.randint(1, 30),
+                                 class_id=rnd.randint(1, 8), semester=rnd.choice(semesters + [None]),
+                                 requested_at=t0 + dt.timedelta(minutes=rid)))
+        if rnd.random() < 0.3:
+            requests.append(dict(requests[-1]))
+
+    def frame(name, rows):
+        schema = SCHEMAS[name]
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+    limit = rnd.randint(1, 2)
+    j = en.judge_batches(frame("enrollment_request", requests), frame("course_class", classes),
+                      frame("student_fine", fines), limit)
+    got = {r["batch_id"]: (r["request_count"], r["admitted"], r["reason"]) for r in j.verdicts.collect()}
+    want, _ = fold_in_order(requests, classes, fines, limit)
+    assert got == want
