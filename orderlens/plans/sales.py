@@ -118,19 +118,17 @@ GROUP BY 1
 QUANTITY_IN_CAPPED_YEARS_SQL = quantity_in_capped_years_sql()
 
 
-def territory_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders, quantity, line sales and order value per territory and month.
-
-    Lines are summed per order first, on the partitioning the order join already
-    has, so each order contributes one row to the territory-month aggregate."""
-    sales = Sales(spark, tables_dir)
+def _territory_month(sales: Sales, by_channel: bool) -> DataFrame:
     per_order = sales.lines().groupBy("sales_order_id").agg(
         F.sum("order_qty").alias("qty"), F.sum("amount").alias("amt")
     )
-    orders = sales.orders().select("sales_order_id", "territory_id", "order_date", "total_due")
+    orders = sales.orders().select("sales_order_id", "territory_id", "order_date", "total_due", "sales_person_id")
+    keys = [F.col("territory_id"), F.year("order_date").alias("year"), F.month("order_date").alias("month")]
+    if by_channel:
+        keys.append(F.when(F.col("sales_person_id").isNull(), "online").otherwise("reseller").alias("channel"))
     monthly = (
         orders.join(per_order, "sales_order_id", "left")
-        .groupBy("territory_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("order_count"),
             F.sum("qty").alias("quantity"),
@@ -138,9 +136,35 @@ def territory_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.sum("total_due").alias("order_value"),
         )
     )
-    return monthly.join(sales.table("territory").select("territory_id", "name"), "territory_id", "left").select(
-        "territory_id", "name", "year", "month", "order_count", "quantity", "line_sales", "order_value"
-    )
+    cols = ["territory_id", "name", "year", "month", *(["channel"] if by_channel else []),
+            "order_count", "quantity", "line_sales", "order_value"]
+    return monthly.join(sales.table("territory").select("territory_id", "name"), "territory_id", "left").select(*cols)
+
+
+def territory_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, quantity, line sales and order value per territory and month.
+
+    Lines are summed per order first, on the partitioning the order join already
+    has, so each order contributes one row to the territory-month aggregate."""
+    return _territory_month(Sales(spark, tables_dir), by_channel=False)
+
+
+def territory_month_sales_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The territory-month report split by sales channel: ``online`` orders have no
+    salesperson, ``reseller`` orders have one."""
+    return _territory_month(Sales(spark, tables_dir), by_channel=True)
+
+
+TERRITORY_MONTH_SALES_BY_CHANNEL_SQL = sales_sql("""
+WITH {views},
+po AS (SELECT sales_order_id, sum(order_qty) AS qty, sum(amount) AS amt FROM lines GROUP BY 1)
+SELECT o.territory_id, t.name, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       CASE WHEN o.sales_person_id IS NULL THEN 'online' ELSE 'reseller' END AS channel,
+       CAST(count(*) AS BIGINT) AS order_count, CAST(sum(qty) AS BIGINT) AS quantity,
+       CAST(sum(amt) AS DECIMAL(38,4)) AS line_sales, CAST(sum(total_due) AS DECIMAL(29,4)) AS order_value
+FROM orders o LEFT JOIN po USING (sales_order_id) LEFT JOIN territory t ON t.territory_id = o.territory_id
+GROUP BY 1, 2, 3, 4, 5
+""")
 
 
 TERRITORY_MONTH_SALES_SQL = sales_sql("""

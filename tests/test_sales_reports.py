@@ -12,6 +12,7 @@ CASES = [
     ("repeat_order_territories", sa.repeat_order_territories, sa.REPEAT_ORDER_TERRITORIES_SQL),
     ("quantity_in_capped_years", sa.quantity_in_capped_years, sa.QUANTITY_IN_CAPPED_YEARS_SQL),
     ("territory_month_sales", sa.territory_month_sales, sa.TERRITORY_MONTH_SALES_SQL),
+    ("territory_month_sales_by_channel", sa.territory_month_sales_by_channel, sa.TERRITORY_MONTH_SALES_BY_CHANNEL_SQL),
     ("wide_basket_sales", bk.wide_basket_sales, bk.WIDE_BASKET_SALES_SQL),
     ("territory_color_breadth", bk.territory_color_breadth, bk.TERRITORY_COLOR_BREADTH_SQL),
     ("bought_all_colors", bk.bought_all_colors, bk.BOUGHT_ALL_COLORS_SQL),
