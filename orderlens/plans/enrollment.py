@@ -245,10 +245,11 @@ def _pass(pairs: DataFrame, static: DataFrame, verdict: DataFrame, limit: int) -
         .where(F.col("n_before") + F.coalesce(F.col("n_fresh"), F.lit(0)) > limit)
         .select("batch_id").distinct()
     )
+    fine_rule, limit_rule, capacity_rule = RULES
     reason = (
-        F.when(~F.col("fine_ok"), F.lit("unpaid_fine"))
-        .when(F.col("limit_hit").isNotNull(), F.lit("building_limit"))
-        .when(F.col("cap_hit").isNotNull(), F.lit("capacity"))
+        F.when(~F.col("fine_ok"), F.lit(fine_rule))
+        .when(F.col("limit_hit").isNotNull(), F.lit(limit_rule))
+        .when(F.col("cap_hit").isNotNull(), F.lit(capacity_rule))
     )
     return (
         static.join(limit_bad.withColumn("limit_hit", F.lit(True)), "batch_id", "left")
