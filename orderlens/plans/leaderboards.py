@@ -163,21 +163,26 @@ def _lowest_values(orders: DataFrame, n: int, ties: str) -> DataFrame:
 
 def largest_order_sellers(spark: SparkSession, tables_dir: str, k: int = 3, n: int = 3) -> DataFrame:
     """Salespeople who own one of the k largest orders by quantity, with their order count,
-    smallest order quantity and n lowest order values (ties with the n-th included)."""
-    orders, with_lines = _seller_orders(Sales(spark, tables_dir))
-    top = top_k_per_group(with_lines, [], [F.col("quantity").desc_nulls_last()], k)
-    sellers = top.select("sales_person_id").distinct()
-    counts = orders.join(sellers, "sales_person_id", "left_semi").groupBy("sales_person_id").agg(
-        F.count(F.lit(1)).alias("order_count")
+    smallest order quantity and n lowest order values (ties with the n-th included).
+
+    Every branch derives from one frame of the salespeople's orders with their line
+    quantity (NULL for an order without lines), so the order and line inputs are
+    prepared once."""
+    sales = Sales(spark, tables_dir)
+    qty = sales.lines().groupBy("sales_order_id").agg(F.sum("order_qty").alias("quantity"))
+    orders = (
+        sales.orders().where(F.col("sales_person_id").isNotNull())
+        .select("sales_order_id", "sales_person_id", "total_due")
+        .join(qty, "sales_order_id", "left")
     )
-    lowest_qty = with_lines.join(sellers, "sales_person_id", "left_semi").groupBy("sales_person_id").agg(
-        F.min("quantity").alias("lowest_quantity")
+    top = top_k_per_group(orders.where(F.col("quantity").isNotNull()), [], [F.col("quantity").desc()], k)
+    owned = orders.join(top.select("sales_person_id").distinct(), "sales_person_id", "left_semi")
+    stats = owned.groupBy("sales_person_id").agg(
+        F.count(F.lit(1)).alias("order_count"), F.min("quantity").alias("lowest_quantity")
     )
-    values = _lowest_values(orders.join(sellers, "sales_person_id", "left_semi"), n, "rank")
-    return (
-        counts.join(lowest_qty, "sales_person_id", "left")
-        .join(values, "sales_person_id", "left")
-        .select("sales_person_id", "order_count", "lowest_quantity", "lowest_values")
+    values = _lowest_values(owned, n, "rank")
+    return stats.join(values, "sales_person_id", "left").select(
+        "sales_person_id", "order_count", "lowest_quantity", "lowest_values"
     )
 
 
