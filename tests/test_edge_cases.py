@@ -261,3 +261,30 @@ def test_partition_aggregate_attaches_group_values(spark):
     df = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2)], "g string, v int")
     out = partition_aggregate(df, ["g"], {"n": F.count(F.lit(1)), "top": F.max("v")})
     assert sorted(map(tuple, out.collect())) == [("a", 1, 2, 3), ("a", 3, 2, 3), ("b", 2, 1, 2)]
+
+
+def test_money_functions_match_exact_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from orderlens.functions.money import truncated_percent
+
+    rnd = random.Random(11)
+
+    def money():
+        return Decimal(rnd.randint(-10**9, 10**9)) / 10000
+
+    rows = [(money(), money()) for _ in range(400)] + [(D("2"), D("3")), (D("1"), D("0")), (D("0"), D("7"))]
+    df = spark.createDataFrame(rows, "a decimal(19,4), b decimal(19,4)")
+    got = df.select("a", "b", whole("a").alias("w"), money_text("a").alias("t"),
+                    truncated_percent("a", "b").alias("p")).collect()
+    for r in got:
+        a, b = r["a"], r["b"]
+        assert r["w"] == int(a.quantize(Decimal("1"), rounding=ROUND_HALF_UP))
+        assert r["t"] == str(a.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        if b == 0:
+            assert r["p"] is None
+        else:
+            units = abs(a * 10**8) // abs(b * 10**4)
+            sign = -1 if (a < 0) != (b < 0) and units != 0 else 1
+            assert r["p"] == Decimal(sign * int(units)) / 100
