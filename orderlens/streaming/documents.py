@@ -24,16 +24,18 @@ def stream_color_document_ingest(spark: SparkSession, tables_dir: str, source_di
     once to the curated table; returns the curated table after everything available."""
     root = stream_root(spark, "color_document_ingest", tables_dir, state_dir)
     docs_path = f"{root}/documents"
+    # Document ids already delivered are kept in the stream's state store (sharded by id and
+    # restored with the checkpoint), so a repeat is dropped without reading stored documents.
+    fresh = flatten_documents(
+        table_stream(spark, tables_dir, "color_doc", source_dir, max_files_per_trigger)
+    ).dropDuplicates(["doc_id"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         e = Epoch(batch.sparkSession, root, epoch)
         if e.done():
             return
-        fresh = flatten_documents(batch).dropDuplicates(["doc_id"])
-        stored = read_epochs(e.spark, root, docs_path, CURATED_SCHEMA, before=epoch).select("doc_id")
-        e.write(fresh.join(stored, "doc_id", "left_anti"), docs_path)
+        e.write(batch, docs_path)
         e.commit()
 
-    run_available(table_stream(spark, tables_dir, "color_doc", source_dir, max_files_per_trigger), handle,
-                  f"{root}/checkpoint")
+    run_available(fresh, handle, f"{root}/checkpoint")
     return read_epochs(spark, root, docs_path, CURATED_SCHEMA).drop("epoch")

@@ -22,28 +22,25 @@ def stream_curate_order_lines(spark: SparkSession, tables_dir: str, source_dir:
     already stored by an earlier micro-batch is not written again. Returns both tables."""
     root = stream_root(spark, "curate_order_lines", tables_dir, state_dir)
     valid_path, quarantine_path = f"{root}/lines", f"{root}/quarantine"
+    # Line ids already delivered are kept in the stream's state store (sharded by id and
+    # restored with the checkpoint), so a repeat is dropped without reading stored lines.
+    fresh = table_stream(spark, tables_dir, "order_detail", source_dir, max_files_per_trigger).dropDuplicates(
+        ["sales_order_detail_id"]
+    )
 
     def handle(batch: DataFrame, epoch: int) -> None:
         e = Epoch(batch.sparkSession, root, epoch)
         if e.done():
             return
         s = e.spark
-        stored = (
-            read_epochs(s, root, valid_path, CHECKED_SCHEMA, before=epoch).select("sales_order_detail_id")
-            .unionByName(
-                read_epochs(s, root, quarantine_path, CHECKED_SCHEMA, before=epoch).select("sales_order_detail_id")
-            )
-        )
-        fresh = batch.dropDuplicates(["sales_order_detail_id"]).join(stored, "sales_order_detail_id", "left_anti")
-        checked = validate_lines(fresh, scan_table(s, tables_dir, "product"), scan_table(s, tables_dir, "order_header"))
+        checked = validate_lines(batch, scan_table(s, tables_dir, "product"), scan_table(s, tables_dir, "order_header"))
         checked.persist()
         e.write(checked.where(F.size("reasons") == 0), valid_path)
         e.write(checked.where(F.size("reasons") > 0), quarantine_path)
         checked.unpersist()
         e.commit()
 
-    run_available(table_stream(spark, tables_dir, "order_detail", source_dir, max_files_per_trigger), handle,
-                  f"{root}/checkpoint")
+    run_available(fresh, handle, f"{root}/checkpoint")
     valid = read_epochs(spark, root, valid_path, CHECKED_SCHEMA)
     invalid = read_epochs(spark, root, quarantine_path, CHECKED_SCHEMA)
     return valid.unionByName(invalid).drop("epoch")

@@ -28,7 +28,7 @@ from orderlens.sources.tables import SCHEMAS
 
 
 # Version of the state layout below; a new layout starts new default state folders.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def stream_root(spark: SparkSession, job: str, tables_dir: str, state_dir: str | None = None) -> str:
