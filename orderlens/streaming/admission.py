@@ -20,7 +20,6 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("department_id", T.IntegerType()),
     T.StructField("batch_id", T.LongType()),
 ])
-SEEN_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())])
 ADMITTED_SCHEMA = SCHEMAS["enrollment_request"]
 
 
@@ -34,8 +33,12 @@ def stream_enrollment_admission(spark: SparkSession, tables_dir: str, source_dir
     A request batch must arrive within one micro-batch; a micro-batch may hold several
     batches. Returns every verdict so far."""
     root = stream_root(spark, "enrollment_admission", tables_dir, state_dir)
-    verdicts_path, admitted_path = f"{root}/verdicts", f"{root}/enrollments"
-    audit_path, seen_path = f"{root}/audit", f"{root}/seen"
+    verdicts_path, admitted_path, audit_path = f"{root}/verdicts", f"{root}/enrollments", f"{root}/audit"
+    # A request id seen before is ignored: delivered ids are kept in the stream's state store
+    # (repeats of a request are exact copies), so no micro-batch re-reads earlier requests.
+    fresh = table_stream(spark, tables_dir, "enrollment_request", source_dir, max_files_per_trigger).dropDuplicates(
+        ["request_id"]
+    )
 
     def handle(batch: DataFrame, epoch: int) -> None:
         e = Epoch(batch.sparkSession, root, epoch)
@@ -46,7 +49,6 @@ def stream_enrollment_admission(spark: SparkSession, tables_dir: str, source_dir
         judged = judge_batches(
             batch, classes, scan_table(s, tables_dir, "student_fine"), limit,
             history=read_epochs(s, root, admitted_path, ADMITTED_SCHEMA, before=epoch).drop("epoch"),
-            seen=read_epochs(s, root, seen_path, SEEN_SCHEMA, before=epoch),
         )
         logged = read_epochs(s, root, audit_path, AUDIT_SCHEMA, before=epoch).select("class_id")
         judged_before = read_epochs(s, root, verdicts_path, VERDICT_SCHEMA, before=epoch).select("batch_id")
@@ -54,11 +56,9 @@ def stream_enrollment_admission(spark: SparkSession, tables_dir: str, source_dir
         e.write(judged.verdicts.join(judged_before, "batch_id", "left_anti"), verdicts_path)
         e.write(admitted_requests(judged), admitted_path)
         e.write(audit_rows(judged, classes).join(logged, "class_id", "left_anti"), audit_path)
-        e.write(judged.requests.select("request_id"), seen_path)
         e.commit()
 
-    run_available(table_stream(spark, tables_dir, "enrollment_request", source_dir, max_files_per_trigger), handle,
-                  f"{root}/checkpoint")
+    run_available(fresh, handle, f"{root}/checkpoint")
     return read_epochs(spark, root, verdicts_path, VERDICT_SCHEMA).drop("epoch")
 
 
