@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.sources.sinks import run_id, shared_root
 
@@ -49,3 +50,8 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
             held.append(batch.slice(lo, hi - lo))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def side(df: DataFrame, most: int = 500_000) -> DataFrame:
+    """The smaller side of a join: broadcast when it has ``most`` rows or fewer, shuffled otherwise."""
+    return F.broadcast(df) if df.count() <= most else df

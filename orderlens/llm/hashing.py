@@ -27,6 +27,10 @@ def _byte_values() -> np.ndarray:
 BYTE_VALUES = _byte_values()
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
+MARK = np.zeros(256, dtype=bool)
+MARK[list(b",.;:!?")] = True
+ALPHANUMERIC = np.zeros(256, dtype=bool)
+ALPHANUMERIC[list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
 
 
 def powers(n: int) -> np.ndarray:
@@ -60,8 +64,11 @@ def slices(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         lo = hi
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of some rows, and where each row's words begin and end."""
+def find_words(data: np.ndarray, bounds: np.ndarray, marks_apart: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of some rows start and how many bytes they have, with their hashes.
+
+    With ``marks_apart`` a word also ends before ``,.;:!?`` that follow an ASCII letter or digit.
+    """
     first, last = int(bounds[0]), int(bounds[-1])
     text = data[first:last]
     inside = ~SPACE[text]
@@ -69,16 +76,24 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     before[1:] = inside[:-1]
     cuts = bounds[:-1] - first
     before[cuts[cuts < len(text)]] = False
-    starts = np.flatnonzero(inside & ~before)
-    row_words = np.searchsorted(starts, bounds - first)
+    fresh = inside & ~before
+    if marks_apart:
+        fresh[1:] |= MARK[text[1:]] & ALPHANUMERIC[text[:-1]]
+    starts = np.flatnonzero(fresh)
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64), row_words
+        return starts, starts, np.zeros(0, dtype=np.uint64)
     packed = np.cumsum(inside) - inside
     word_at = packed[starts]
     lengths = np.diff(np.append(word_at, np.count_nonzero(inside)))
     place = np.arange(int(lengths.sum())) - np.repeat(word_at, lengths)
     values = BYTE_VALUES[text[inside]] * powers(int(lengths.max()))[place]
-    return mix(np.add.reduceat(values, word_at)), row_words
+    return starts + first, lengths, mix(np.add.reduceat(values, word_at))
+
+
+def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of some rows, and where each row's words begin and end."""
+    starts, _, hashes = find_words(data, bounds)
+    return hashes, np.searchsorted(starts, bounds)
 
 
 def join_words(words: np.ndarray, width: int) -> np.ndarray:

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.llm.decontamination import contained_items
 from orderlens.llm.jaccard_join import similar_documents
+from orderlens.llm.language_id import held_out_languages
+from orderlens.llm.mixing import mix_documents
+from orderlens.llm.token_files import token_file_digest, write_token_files
+from orderlens.llm.toxicity import held_out_toxicity
 from orderlens.llm.vector_dedup import similar_vectors
 
 
@@ -20,3 +27,30 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents whose sets of three-word shingles overlap by nine tenths or more, grouped."""
     return similar_documents(read(spark, tables_dir, "documents"), width=3, percent=90, differing=1)
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as files of token ids, and what the files hold for each."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_file_digest(write_token_files(read(spark, tables_dir, "documents"), tokenizer, end_id=2))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a training mix takes from each document, at one and a half times the corpus."""
+    mixed = mix_documents(read(spark, tables_dir, "documents"), weights=(5, 2, 1), share=1.5, most=2.0)
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "source", "mix.copies")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items of which documents hold eight tenths or more."""
+    return contained_items(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, with a quarter of them held out from training."""
+    return held_out_languages(read(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, with a fifth of the labels held out from training."""
+    return held_out_toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
