@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.llm.decontamination import contained_items
 from orderlens.llm.jaccard_join import similar_documents
 from orderlens.llm.language_id import held_out_languages
+from orderlens.llm.line_templates import drop_recurring_lines
 from orderlens.llm.mixing import mix_documents
+from orderlens.llm.personal_data import personal_data_report
+from orderlens.llm.repeated_passages import repeated_passages
 from orderlens.llm.token_files import token_file_digest, write_token_files
 from orderlens.llm.toxicity import held_out_toxicity
 from orderlens.llm.vector_dedup import similar_vectors
@@ -54,3 +57,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, with a fifth of the labels held out from training."""
     return held_out_toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers in every document."""
+    return personal_data_report(read(spark, tables_dir, "documents"))
+
+
+def passages_across_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier document has too."""
+    return repeated_passages(read(spark, tables_dir, "documents"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines whose template recurs across them."""
+    return drop_recurring_lines(read(spark, tables_dir, "documents")).select("doc_id", "text", "lines.total", "lines.dropped")

@@ -119,14 +119,18 @@ def learn_insults(texts: DataFrame, most: int = 2000) -> tuple[list[str], list[s
     """Words and stems that mark toxic texts, from rows (text, label); the ``most`` frequent ones at most.
 
     A mark stands in toxic texts at least 49 times out of 50, and so often that chance would hardly produce
-    one like it among all candidates. A stem makes the longer stems and words it begins redundant.
+    one like it among all candidates. In toxic texts it counts once after each different word, so that copies of
+    one text add nothing. A stem makes the longer stems and words it begins redundant.
     """
     sizes = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return [], []
-    words = texts.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where("length(word) >= 3")
-    counted = stored(words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")), "toxic-words")
+    words = texts.select("label", F.split(F.lower("text"), r"[^\p{L}]+").alias("word"))
+    words = words.withColumn("before", F.concat(F.array(F.lit("")), "word"))
+    words = words.select("label", F.explode(F.arrays_zip("word", "before")).alias("pair")).where("length(pair.word) >= 3")
+    paired = words.groupBy("pair.word", "pair.before").agg(F.max("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    counted = stored(paired.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "toxic-words")
     begun = [F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in STEM_LENGTHS]
     marks = F.explode(F.array(F.struct(F.col("word").alias("mark"), F.lit(False).alias("stem")), *[F.struct(b.alias("mark"), F.lit(True).alias("stem")) for b in begun]))
     totals = counted.select(marks.alias("m"), "toxic", "clean").select("m.*", "toxic", "clean").where("mark is not null").groupBy("mark", "stem").agg(
