@@ -16,22 +16,38 @@ from orderlens.sources.sinks import cut_lineage
 
 
 class CycleError(RuntimeError):
-    """The edges hold a directed cycle reachable from a root, so paths never end."""
+    """The edges hold a directed cycle, so paths never end."""
 
 
-def expand_hierarchy(edges: DataFrame, roots: DataFrame, parent: str, child: str,
-                     max_depth: int | None = None) -> DataFrame:
+def between_cycles(edges: DataFrame, parent: str, child: str) -> DataFrame:
+    """The distinct (parent, child) links that lie on a cycle or on a way between cycles.
+
+    Links whose parent is nobody's child, or whose child is nobody's parent, are removed until
+    none is left to remove. Edges without a cycle leave nothing, after half as many steps as they
+    have levels."""
+    left = cut_lineage(edges.select(parent, child).where(F.col(parent).isNotNull() & F.col(child).isNotNull()).distinct())
+    count = left.count()
+    while count:
+        left = cut_lineage(
+            left.join(left.select(F.col(child).alias(parent)).distinct(), parent, "left_semi")
+            .join(left.select(F.col(parent).alias(child)).distinct(), child, "left_semi").select(parent, child)
+        )
+        before, count = count, left.count()
+        if count == before:
+            break
+    return left
+
+
+def expand_hierarchy(edges: DataFrame, roots: DataFrame, parent: str, child: str) -> DataFrame:
     """Every path down from each root, one row per path end: ``root_id``, the edge's columns
     and ``level`` (edges leaving the root are level 0).
 
     Paths are not merged: a node reached by two paths, or an edge listed twice,
-    gives two rows. A walk deeper than the number of distinct nodes (or than
-    ``max_depth``) can only come from a cycle and raises :class:`CycleError`.
+    gives two rows. Edges with a cycle, below a root or not, raise :class:`CycleError`
+    before the walk begins.
     """
-    limit = max_depth
-    if limit is None:
-        nodes = edges.select(F.col(parent).alias("n")).union(edges.select(F.col(child).alias("n")))
-        limit = int(nodes.where(F.col("n").isNotNull()).distinct().count())
+    if not between_cycles(edges, parent, child).isEmpty():
+        raise CycleError(f"the links from {parent} to {child} hold a cycle")
     frontier = cut_lineage(
         roots.select(F.col("root_id")).join(edges, F.col("root_id") == F.col(parent), "inner")
         .withColumn("level", F.lit(0))
@@ -40,8 +56,6 @@ def expand_hierarchy(edges: DataFrame, roots: DataFrame, parent: str, child: str
     depth = 0
     while not frontier.isEmpty():
         depth += 1
-        if depth > limit:
-            raise CycleError(f"hierarchy deeper than {limit} levels: the edges hold a cycle")
         frontier = cut_lineage(
             frontier.select("root_id", F.col(child).alias("__from"))
             .join(edges, F.col("__from") == F.col(parent), "inner")

@@ -39,12 +39,13 @@ def check_foreign_keys(child: DataFrame, child_key: str, ref: str, parent: DataF
 
 def not_in(left: DataFrame, col: str, values: DataFrame, value_col: str) -> DataFrame:
     """SQL ``NOT IN`` with its NULL rule: a NULL among the values removes every row, and a
-    NULL on the left never qualifies.
+    NULL on the left never qualifies. Without any values every row stays.
 
     When the values hold no NULL this is a plain anti-join, which can shuffle
     rather than broadcast the values."""
-    has_null = values.where(F.col(value_col).isNull()).limit(1).count() > 0
-    if has_null:
+    if values.isEmpty():
+        return left
+    if not values.where(F.col(value_col).isNull()).isEmpty():
         return left.limit(0)
     return left.where(F.col(col).isNotNull()).join(
         values.select(F.col(value_col).alias(col)).distinct(), col, "left_anti"

@@ -79,8 +79,7 @@ def territory_color_breadth(spark: SparkSession, tables_dir: str, colour: str =
         .select("sales_order_id", "territory_id", "total_due")
     )
     colour_lines = (
-        sales.lines().select("sales_order_id", "product_id")
-        .join(sales.products().where(F.col("colour") == _key(colour)).select("product_id"), "product_id", "left_semi")
+        sales.lines(sales.products().where(F.col("colour") == _key(colour))).select("sales_order_id", "product_id")
         .join(day_orders, "sales_order_id", "inner")
     )
     # One row per order holding the colour, with its colour products (bounded by its lines);
@@ -132,7 +131,7 @@ def bought_all_colors(spark: SparkSession, tables_dir: str, colours: Sequence[st
     sales = Sales(spark, tables_dir)
     orders = sales.orders().where(after_day("order_date", after)).select("sales_order_id", "customer_id")
     products = sales.products().where(F.col("colour").isin(wanted)).select("product_id", "colour")
-    lines = sales.lines().select("sales_order_id", "product_id").join(products, "product_id", "inner")
+    lines = sales.lines(products).select("sales_order_id", "product_id").join(products, "product_id", "inner")
     return (
         lines.join(orders, "sales_order_id", "inner")
         .select("customer_id", "colour").distinct()

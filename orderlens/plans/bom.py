@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.hierarchy import expand_hierarchy, upward_closure
+from orderlens.operators.hierarchy import between_cycles, expand_hierarchy, upward_closure
 from orderlens.operators.ranking import top_k_per_group
 from orderlens.sources.sinks import materialize, table_location
 from orderlens.sources.tables import scan_table
@@ -176,9 +176,12 @@ SELECT component_id, assembly_id, CAST(min(depth) AS INTEGER) AS depth FROM up G
 
 def bom_cycle_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current links that lie on a directed cycle of current links: a link from an assembly
-    to a component is on a cycle when the assembly lies below the component (or is it)."""
+    to a component is on a cycle when the assembly lies below the component (or is it).
+
+    Only links that no removal of loose ends takes away are followed, none in sound data."""
     links = current_links(scan_table(spark, tables_dir, "bom_edge"))
-    below = upward_closure(links, "product_assembly_id", "component_id").select(
+    knots = between_cycles(links, "product_assembly_id", "component_id")
+    below = upward_closure(knots, "product_assembly_id", "component_id").select(
         F.col("node").alias("product_assembly_id"), F.col("ancestor").alias("component_id")
     )
     self_loops = links.where(F.col("product_assembly_id") == F.col("component_id"))

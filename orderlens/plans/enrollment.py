@@ -260,8 +260,7 @@ def _pass(pairs: DataFrame, static: DataFrame, verdict: DataFrame, limit: int) -
 
 
 def judge_batches(requests: DataFrame, classes: DataFrame, fines: DataFrame, limit: int = CLASS_LIMIT,
-                  history: DataFrame | None = None, seen: DataFrame | None = None,
-                  max_passes: int | None = None) -> Judgement:
+                  history: DataFrame | None = None, seen: DataFrame | None = None) -> Judgement:
     """Judge batches of raw requests in ascending ``batch_id``.
 
     ``history`` holds requests already admitted before all of these batches and
@@ -307,7 +306,7 @@ def judge_batches(requests: DataFrame, classes: DataFrame, fines: DataFrame, lim
             .limit(1).count()
         )
         verdict = judged.select("batch_id", "admitted")
-        if changed == 0 or (max_passes is not None and passes >= max_passes):
+        if changed == 0:
             break
     verdicts = judged.select("batch_id", "request_count", "admitted", "reason")
     return Judgement(verdicts=verdicts, requests=reqs, passes=passes)

@@ -434,6 +434,7 @@ def sales_by_seller_wide(spark: SparkSession, tables_dir: str, sellers: tuple[in
     """Yearly sales of a range of salespeople, one row per year and one text column per
     salesperson labelled "id first last"; a cell holds the whole sales when they exceed
     ``floor`` and a single space otherwise, and a year without any such cell has no row.
+    A missing first name is left out of the label.
 
     The columns are the persons of the id range, so the pivot values are collected
     from at most ``hi - lo + 1`` rows and no discovery job runs over the orders."""
@@ -456,7 +457,9 @@ def sales_by_seller_wide(spark: SparkSession, tables_dir: str, sellers: tuple[in
         .join(people, "sales_person_id", "inner")
     )
     wide = pivot(cells, ["year"], "label", labels, F.max(whole("spend").cast("string")))
-    return wide.fillna(" ", subset=labels).select("year", *labels)
+    # Quoted, since a name may hold a dot or a backtick.
+    quoted = {label: "`" + label.replace("`", "``") + "`" for label in labels}
+    return wide.select("year", *[F.coalesce(F.col(q), F.lit(" ")).alias(label) for label, q in quoted.items()])
 
 
 _SELLER_CELLS_SQL = """

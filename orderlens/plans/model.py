@@ -76,8 +76,15 @@ class Sales:
     def orders(self) -> DataFrame:
         return current_orders(self.table("order_header"))
 
-    def lines(self) -> DataFrame:
-        return with_amount(distinct_lines(self.table("order_detail")))
+    def lines(self, products: DataFrame | None = None) -> DataFrame:
+        """Distinct lines with their amount, or only those of some products.
+
+        Copies of a line name the same product, so lines of other products go before
+        repeats are dropped and never reach that shuffle."""
+        detail = self.table("order_detail")
+        if products is not None:
+            detail = detail.join(products.select("product_id"), "product_id", "left_semi").select(detail.columns)
+        return with_amount(distinct_lines(detail))
 
     def order_lines(self, *order_cols: str) -> DataFrame:
         return order_lines(self.orders(), self.lines(), list(order_cols))

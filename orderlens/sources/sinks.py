@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Beside each stored table, a table of its finished versions has this ending.
+FINISHED = "-finished"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints of this session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -45,10 +49,12 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def current_table(spark: SparkSession, name: str) -> DataFrame:
-    """The latest stored version of a table written under :func:`table_location`."""
-    versions = spark.read.parquet(f"{shared_root(spark)}/tables/{name}")
-    latest = versions.agg(F.max("run")).first()[0]
-    return versions.where(F.col("run") == latest).drop("run")
+    """The latest finished version of a table written under :func:`table_location`.
+
+    Only the record of finished versions and the latest one itself are read."""
+    root = f"{shared_root(spark)}/tables/{name}"
+    latest = spark.read.schema("run string").parquet(f"{root}{FINISHED}").agg(F.max("run")).first()[0]
+    return spark.read.parquet(f"{root}/run={latest}")
 
 
 def new_snapshot_location(spark: SparkSession, name: str) -> str:
@@ -58,9 +64,13 @@ def new_snapshot_location(spark: SparkSession, name: str) -> str:
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Store a result in a new folder and return it read back; an existing path is an error,
-    never overwritten."""
+    never overwritten. A version of a stored table is recorded once it is complete."""
+    spark = df.sparkSession
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table, version, run = path.rpartition("/run=")
+    if version:
+        spark.range(1).select(F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(f"{table}{FINISHED}")
+    return spark.read.parquet(path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:

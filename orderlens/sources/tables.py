@@ -96,6 +96,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("unit_price", MONEY),
         ("changed_at", TS),
     ),
+    "order_fee": _schema(
+        ("sales_order_id", T.LongType()),
+        ("total_quantity", T.LongType()),
+        ("fee", MONEY),
+    ),
     "course_class": _schema(
         ("class_id", T.LongType()),
         ("course_code", T.StringType()),

@@ -30,9 +30,10 @@ def stream_enrollment_admission(spark: SparkSession, tables_dir: str, source_dir
     requests admitted by earlier micro-batches: append admitted requests to the enrollment
     table and audit rows for classes of batches rejected for building limit or capacity.
 
-    A request batch must arrive within one micro-batch; a micro-batch may hold several
-    batches. Returns every verdict so far."""
-    root = stream_root(spark, "enrollment_admission", tables_dir, state_dir)
+    A request batch is judged with the requests that arrive in its first micro-batch, and a
+    micro-batch may hold several batches. Requests of a batch judged before are ignored, so
+    nothing of a rejected batch is ever enrolled. Returns every verdict so far."""
+    root = stream_root(spark, "enrollment_admission", state_dir)
     verdicts_path, admitted_path, audit_path = f"{root}/verdicts", f"{root}/enrollments", f"{root}/audit"
     # A request id seen before is ignored: delivered ids are kept in the stream's state store
     # (repeats of a request are exact copies), so no micro-batch re-reads earlier requests.
@@ -46,14 +47,13 @@ def stream_enrollment_admission(spark: SparkSession, tables_dir: str, source_dir
             return
         s = e.spark
         classes = scan_table(s, tables_dir, "course_class")
+        judged_before = read_epochs(s, root, verdicts_path, VERDICT_SCHEMA, before=epoch).select("batch_id")
         judged = judge_batches(
-            batch, classes, scan_table(s, tables_dir, "student_fine"), limit,
+            batch.join(judged_before, "batch_id", "left_anti").select(batch.columns), classes, scan_table(s, tables_dir, "student_fine"), limit,
             history=read_epochs(s, root, admitted_path, ADMITTED_SCHEMA, before=epoch).drop("epoch"),
         )
         logged = read_epochs(s, root, audit_path, AUDIT_SCHEMA, before=epoch).select("class_id")
-        judged_before = read_epochs(s, root, verdicts_path, VERDICT_SCHEMA, before=epoch).select("batch_id")
-        # A batch delivered again keeps its first verdict.
-        e.write(judged.verdicts.join(judged_before, "batch_id", "left_anti"), verdicts_path)
+        e.write(judged.verdicts, verdicts_path)
         e.write(admitted_requests(judged), admitted_path)
         e.write(audit_rows(judged, classes).join(logged, "class_id", "left_anti"), audit_path)
         e.commit()
@@ -62,13 +62,13 @@ def stream_enrollment_admission(spark: SparkSession, tables_dir: str, source_dir
     return read_epochs(spark, root, verdicts_path, VERDICT_SCHEMA).drop("epoch")
 
 
-def stored_enrollments(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def stored_enrollments(spark: SparkSession, state_dir: str) -> DataFrame:
     """The enrollment table the stream has written."""
-    root = stream_root(spark, "enrollment_admission", tables_dir, state_dir)
+    root = stream_root(spark, "enrollment_admission", state_dir)
     return read_epochs(spark, root, f"{root}/enrollments", ADMITTED_SCHEMA).drop("epoch")
 
 
-def stored_audit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def stored_audit(spark: SparkSession, state_dir: str) -> DataFrame:
     """The audit log the stream has written."""
-    root = stream_root(spark, "enrollment_admission", tables_dir, state_dir)
+    root = stream_root(spark, "enrollment_admission", state_dir)
     return read_epochs(spark, root, f"{root}/audit", AUDIT_SCHEMA).drop("epoch")

@@ -22,7 +22,7 @@ def stream_color_document_ingest(spark: SparkSession, tables_dir: str, source_di
                                  state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flatten and reconcile colour-total documents as they arrive, appending each document id
     once to the curated table; returns the curated table after everything available."""
-    root = stream_root(spark, "color_document_ingest", tables_dir, state_dir)
+    root = stream_root(spark, "color_document_ingest", state_dir)
     docs_path = f"{root}/documents"
     # Document ids already delivered are kept in the stream's state store (sharded by id and
     # restored with the checkpoint), so a repeat is dropped without reading stored documents.

@@ -20,7 +20,7 @@ def stream_curate_order_lines(spark: SparkSession, tables_dir: str, source_dir:
     """Validate arriving order lines against the order and product tables, appending valid lines
     to the line table and invalid ones, with their reasons, to the quarantine table. A line id
     already stored by an earlier micro-batch is not written again. Returns both tables."""
-    root = stream_root(spark, "curate_order_lines", tables_dir, state_dir)
+    root = stream_root(spark, "curate_order_lines", state_dir)
     valid_path, quarantine_path = f"{root}/lines", f"{root}/quarantine"
     # Line ids already delivered are kept in the stream's state store (sharded by id and
     # restored with the checkpoint), so a repeat is dropped without reading stored lines.

@@ -22,7 +22,7 @@ def stream_order_header_upsert(spark: SparkSession, tables_dir: str, source_dir:
     """Upsert arriving order header rows by ``sales_order_id``, the latest ``modified_at``
     winning, writing the current order table after each micro-batch as a new snapshot.
     Returns the current order table after everything available."""
-    root = stream_root(spark, "order_header_upsert", tables_dir, state_dir)
+    root = stream_root(spark, "order_header_upsert", state_dir)
     snapshots = f"{root}/current"
 
     def handle(batch: DataFrame, epoch: int) -> None:

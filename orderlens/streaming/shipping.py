@@ -71,7 +71,7 @@ def stream_shipping_fees(spark: SparkSession, tables_dir: str, source_dir: str |
                          threshold: int = 600) -> DataFrame:
     """Apply arriving line changes and refresh the fees of the orders each micro-batch touches;
     returns every order's current quantity and fee after everything available."""
-    root = stream_root(spark, "shipping_fees", tables_dir, state_dir)
+    root = stream_root(spark, "shipping_fees", state_dir)
     log_path, fees_path = f"{root}/changes", f"{root}/fees"
     _base(spark, tables_dir, root, threshold)
 

@@ -14,7 +14,6 @@ resumes after the last micro-batch the stream committed.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -23,28 +22,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.sources.sinks import shared_root
+from orderlens.sources.sinks import run_id, shared_root
 from orderlens.sources.tables import SCHEMAS
 
 
-# Version of the state layout below; a new layout starts new default state folders.
-STATE_LAYOUT = "v2"
-
-
-def stream_root(spark: SparkSession, job: str, tables_dir: str, state_dir: str | None = None) -> str:
-    """State folder of a streaming job; by default one per job, source folder and state
-    layout, under the shared root."""
-    if state_dir:
-        return state_dir.rstrip("/")
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/streams/{STATE_LAYOUT}/{job}/{tag}"
+def stream_root(spark: SparkSession, job: str, state_dir: str | None = None) -> str:
+    """State folder of a streaming job. Give ``state_dir`` to resume where an earlier call stopped;
+    without it every call starts anew, in a new folder under the shared root."""
+    return state_dir.rstrip("/") if state_dir else f"{shared_root(spark)}/streams/{job}/{run_id()}"
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, source_dir: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table read as a stream with its declared schema.
 
-    By default the table's file(s) in ``tables_dir`` are the source; pass a
+    By default the table in ``tables_dir``, one file or a folder of them, is the source; pass a
     landing folder as ``source_dir`` to stream every Parquet file that arrives there.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -52,7 +44,13 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, source_dir: st
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source_dir:
         return reader.parquet(source_dir)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
+    # As a pattern, the path may name a single file, which a stream does not take otherwise.
+    return reader.parquet(f"{tables_dir}/{{{name}.parquet}}")
+
+
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been stored there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 COMMIT_SCHEMA = T.StructType([
@@ -89,7 +87,9 @@ def committed(spark: SparkSession, root: str) -> DataFrame:
     """The (epoch, attempt) pairs a job has committed; empty before its first commit."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits").select("epoch", "attempt")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
         return spark.createDataFrame([], "epoch bigint, attempt string")
 
 
@@ -101,7 +101,9 @@ def read_epochs(spark: SparkSession, root: str, path: str, schema: T.StructType,
     ])
     try:
         df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
         df = spark.createDataFrame([], full)
     df = df.join(committed(spark, root), ["epoch", "attempt"], "left_semi").select(*schema.fieldNames(), "epoch")
     return df if before is None else df.where(F.col("epoch") < before)

@@ -108,8 +108,8 @@ def test_admission_stream_equals_batch(spark, data_root, scratch, scale, limit):
     j = judge_batches(scan_table(spark, d, "enrollment_request"), classes, scan_table(spark, d, "student_fine"), limit)
     # The replayed first file holds only requests already judged: it adds no verdict.
     assert rows(got) == rows(j.verdicts)
-    assert rows(admission.stored_enrollments(spark, d, state)) == rows(admitted_requests(j))
-    assert rows(admission.stored_audit(spark, d, state)) == rows(audit_rows(j, classes))
+    assert rows(admission.stored_enrollments(spark, state)) == rows(admitted_requests(j))
+    assert rows(admission.stored_audit(spark, state)) == rows(audit_rows(j, classes))
 
 
 def test_uncommitted_attempts_stay_invisible(spark, scratch):
