@@ -163,7 +163,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     loose = {"email": r"[(\[]at[)\]]", "card": "[0-9]{4}", "phone": "[0-9]{3}[ .-][0-9]{4}"}
     more = F.flatten(F.array_compact(F.array(*[F.when(F.col("text").rlike(loose[k]), spans(F.col("text"), k, PROPOSALS[k])) for k in PROPOSALS])))
     read = texts.select("doc_id", base.alias("base"), more.alias("more"))
-    apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    apart = F.filter("more", lambda m: valid(m) & ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
     plain = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     voted = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), votes(s).alias("votes"))
     read = stored(read.select("doc_id", F.transform("base", voted).alias("base"), F.transform(apart, voted).alias("more")), "spans")
