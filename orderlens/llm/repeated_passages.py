@@ -157,10 +157,9 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, least_equal:
     doc_id count as one document. Other columns are ignored. An empty table gives an empty result.
     """
     seeds = stored(documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(_seeds, "seed long, doc_id long, at int"), "seeds")
-    first = seeds.groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id")).where("other_id < last_id")
-    ties = seeds.join(first.select("seed", "other_id"), "seed")
-    held = ties.where("doc_id = other_id").groupBy("seed").agg(F.min("at").alias("other_at"))
-    shared = stored(ties.where("doc_id > other_id"), "shared-seeds")
-    placed = shared.join(held, "seed").select("doc_id", "other_id", "at", "other_at")
+    # The first holder of each shared seed is stored, so that the join can split seeds of very many documents.
+    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"))
+    first = stored(first.where("first.doc_id < last_id").select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at")), "shared-seeds")
+    placed = seeds.join(first, "seed").where("doc_id > other_id").select("doc_id", "other_id", "at", "other_at")
     return by_group(placed, ["doc_id"]).mapInArrow(
         _passages(least_words, least_equal), "doc_id long, start_word long, end_word long, equal_words long, other_ids array<long>")
