@@ -33,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of near-duplicates."""
-    return without(docs, similar_documents(docs, width=5, percent=80).where("doc_id <> component_id")).dropDuplicates(["doc_id", "text"])
+    return without(docs, similar_documents(docs, width=5, percent=80, sieve=3).where("doc_id <> component_id")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
