@@ -19,7 +19,8 @@ def stream_curate_order_lines(spark: SparkSession, tables_dir: str, source_dir:
                               state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate arriving order lines against the order and product tables, appending valid lines
     to the line table and invalid ones, with their reasons, to the quarantine table. A line id
-    already stored by an earlier micro-batch is not written again. Returns both tables."""
+    already stored by an earlier micro-batch is not written again. Returns the lines of both tables;
+    the reasons of quarantined ones are those that still hold at the end."""
     root = stream_root(spark, "curate_order_lines", state_dir)
     valid_path, quarantine_path = f"{root}/lines", f"{root}/quarantine"
     # Line ids already delivered are kept in the stream's state store (sharded by id and
@@ -41,6 +42,11 @@ def stream_curate_order_lines(spark: SparkSession, tables_dir: str, source_dir:
         e.commit()
 
     run_available(fresh, handle, f"{root}/checkpoint")
-    valid = read_epochs(spark, root, valid_path, CHECKED_SCHEMA)
-    invalid = read_epochs(spark, root, quarantine_path, CHECKED_SCHEMA)
-    return valid.unionByName(invalid).drop("epoch")
+    valid = read_epochs(spark, root, valid_path, CHECKED_SCHEMA).drop("epoch")
+    invalid = read_epochs(spark, root, quarantine_path, CHECKED_SCHEMA).drop("epoch")
+    # An order or product may have arrived after its lines, so quarantined lines, which are few, are
+    # judged by the tables as they stand now.
+    rechecked = validate_lines(
+        invalid.drop("reasons"), scan_table(spark, tables_dir, "product"), scan_table(spark, tables_dir, "order_header")
+    )
+    return valid.unionByName(rechecked)

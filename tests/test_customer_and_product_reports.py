@@ -29,7 +29,7 @@ def test_changes_are_logged_once(spark, data_root, scratch):
     assert first and change_log.log_line_changes(spark, tables, log_path=log).count() == first
 
 
-def test_costs_add_up_over_shared_parts_and_stay_unknown(spark):
+def test_needs_add_up_over_shared_parts(spark):
     from orderlens.operators.hierarchy import CycleError
 
     # 1 holds two of 2 and one of 3; both hold 4, and 3 lists it twice.

@@ -76,6 +76,19 @@ def test_line_curation_stream_equals_batch(spark, data_root, scratch, scale):
     assert rows(lines.stream_curate_order_lines(spark, d, source_dir=src, state_dir=state)) == rows(got)
 
 
+def test_lines_that_arrive_before_their_order_become_valid(spark, data_root, scratch):
+    tables, state = f"{scratch}/tables", f"{scratch}/state"
+    os.makedirs(tables)
+    for name in ("product", "order_detail", "order_header"):
+        t = pq.read_table(f"{data_root}/odd/{name}.parquet")
+        # At first no order is known.
+        pq.write_table(t.slice(0, 0) if name == "order_header" else t, f"{tables}/{name}.parquet")
+    early = lines.stream_curate_order_lines(spark, tables, state_dir=state)
+    assert early.count() and early.where("not array_contains(reasons, 'unknown_order')").count() == 0
+    pq.write_table(pq.read_table(f"{data_root}/odd/order_header.parquet"), f"{tables}/order_header.parquet")
+    assert_same(lines.stream_curate_order_lines(spark, tables, state_dir=state), curation.CURATE_ORDER_LINES_SQL, tables)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_document_stream_equals_batch(spark, data_root, scratch, scale):
     from orderlens.plans.color_docs import INGEST_COLOR_DOCUMENTS_SQL
