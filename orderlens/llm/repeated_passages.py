@@ -6,6 +6,8 @@ passage of thousands of documents gives thousands of ties and not their square.
 that a document shares with another are chained where they follow in the same order in
 both, at a cost for the gaps between them. A Fenwick tree finds the best seed to continue from.
 Along a chain, overlapping seeds align into blocks of equal words and the rest counts as changed.
+Each seed also carries a trace of the words around it, which shows how far a passage goes on beyond its
+outermost seeds.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from orderlens.llm.hashing import documents_words, join_words
 WIDTH = 12
 GAP_COST = 0.2
 LONGEST_GAP = 3 * WIDTH
+# A trace holds one digit for each of the words before and after a seed: 0 for none, or one of six values.
+AROUND = WIDTH - 1
+PLACES = 7 ** np.arange(2 * AROUND, dtype=np.int64)
 
 
 def choose_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,18 +41,34 @@ def choose_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, runs[at]
 
 
+def traces(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Traces of the words around the seeds of a text, those next to a seed first on each side."""
+    edge = np.zeros(AROUND, dtype=np.int64)
+    digits = np.concatenate([edge, (words % np.uint64(6)).astype(np.int64) + 1, edge])
+    step = np.arange(AROUND)
+    return digits[at[:, None] + np.concatenate([AROUND - 1 - step, AROUND + WIDTH + step])] @ PLACES
+
+
+def reach(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many words before and after each seed go on being equal, by the traces in both texts."""
+    own, other = own[:, None] // PLACES % 7, other[:, None] // PLACES % 7
+    same = (own == other) & (own > 0)
+    return tuple(np.logical_and.accumulate(half, axis=1).sum(axis=1) for half in (same[:, :AROUND], same[:, AROUND:]))
+
+
 def _seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, places, seeds = [], [], []
+        rows, places, seeds, around = [], [], [], []
         for row, words in documents_words(batch.column(1)):
             at, runs = choose_seeds(words)
             rows.append(np.full(len(at), row))
             places.append(at)
             seeds.append(runs)
+            around.append(traces(words, at))
         if rows:
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate(seeds).view(np.int64)), batch.column(0).take(pa.array(np.concatenate(rows))),
-                pa.array(np.concatenate(places).astype(np.int32))], ["seed", "doc_id", "at"])
+                pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(around))], ["seed", "doc_id", "at", "trace"])
 
 
 def chain(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
@@ -113,14 +134,15 @@ def _passages(least_words: int, least_equal: float):
             partner, own, other = (group[c].to_numpy() for c in ("other_id", "at", "other_at"))
             order = np.lexsort((other, own, partner))
             partner, own, other = partner[order], own[order], other[order]
+            before, after = reach(*(group[c].to_numpy()[order] for c in ("trace", "other_trace")))
             cuts = np.flatnonzero(np.append(True, partner[1:] != partner[:-1]))
             found = []
             for lo, hi in zip(cuts, np.append(cuts[1:], len(partner))):
                 for links in chain(own[lo:hi], other[lo:hi]):
                     length, equal = align(own[lo:hi][links], other[lo:hi][links])
                     if equal >= least_equal * length:
-                        start = int(own[lo:hi][links[0]])
-                        found.append((start, start + length, equal, int(partner[lo])))
+                        start, more, extra = int(own[lo + links[0]]), int(before[lo + links[0]]), int(after[lo + links[-1]])
+                        found.append((start - more, start + length + extra, equal + more + extra, int(partner[lo])))
             # One passage may be shared with several documents, each holding a part of it.
             doc, merged = group["doc_id"][0].as_py(), []
             for start, end, equal, with_id in sorted(found):
@@ -156,10 +178,11 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, least_equal:
     Texts that are null or shorter than a seed have no passages, and neither have rows without a doc_id. Rows that repeat a
     doc_id count as one document. Other columns are ignored. An empty table gives an empty result.
     """
-    seeds = stored(documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(_seeds, "seed long, doc_id long, at int"), "seeds")
+    seeds = stored(documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(_seeds, "seed long, doc_id long, at int, trace long"), "seeds")
     # The first holder of each shared seed is stored, so that the join can split seeds of very many documents.
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"))
-    first = stored(first.where("first.doc_id < last_id").select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at")), "shared-seeds")
-    placed = seeds.join(first, "seed").where("doc_id > other_id").select("doc_id", "other_id", "at", "other_at")
+    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at", "trace")).alias("first"), F.max("doc_id").alias("last_id"))
+    first = first.where("first.doc_id < last_id").select(
+        "seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"), F.col("first.trace").alias("other_trace"))
+    placed = seeds.join(stored(first, "shared-seeds"), "seed").where("doc_id > other_id").drop("seed")
     return by_group(placed, ["doc_id"]).mapInArrow(
         _passages(least_words, least_equal), "doc_id long, start_word long, end_word long, equal_words long, other_ids array<long>")

@@ -137,14 +137,15 @@ def test_chains_are_the_best_ones():
 def test_passages_are_found_and_clean_texts_left_alone(spark):
     rng = random.Random(6)
     fresh = lambda n: [f"v{rng.randrange(10**9)}" for _ in range(n)]
-    shared, short = fresh(60), fresh(30)
+    shared, short = fresh(50), fresh(30)
     fuzzy = [w if i not in (28, 55) else "changed" for i, w in enumerate(fresh(90))]
     docs = [fresh(50) + shared + fresh(50), fresh(200), fresh(10) + shared, shared + fresh(400), fresh(9) + short, short, fuzzy,
             fresh(70) + ["other" if w == "changed" else w for w in fuzzy] + fresh(5)]
     df = spark.createDataFrame([(i, " ".join(d), "x", 1) for i, d in enumerate(docs)] + [(90, None, "", 0), (91, "", "", 0), (None, " ".join(shared), "", 0)], COLUMNS)
     got = sorted(map(tuple, repeated_passages(df).collect()))
     assert [(d, o) for d, *_, o in got] == [(2, [0]), (3, [0]), (7, [6])]
-    assert all(abs(a - s) <= 12 and abs(b - e) <= 12 for (_, a, b, *_), (s, e) in zip(got, [(10, 70), (0, 60), (70, 160)]))
+    # Traces are short, so a passage may seem to go on for a few more words.
+    assert all(0 <= s - a <= 5 and 0 <= b - e <= 5 for (_, a, b, *_), (s, e) in zip(got, [(10, 60), (0, 50), (70, 160)]))
     assert repeated_passages(df.limit(0)).count() == 0
 
 
