@@ -82,11 +82,14 @@ def find_words(data: np.ndarray, bounds: np.ndarray, marks_apart: bool = False)
     starts = np.flatnonzero(fresh)
     if not len(starts):
         return starts, starts, np.zeros(0, dtype=np.uint64)
-    packed = np.cumsum(inside) - inside
+    # No text has 2**31 bytes, so four bytes hold a place.
+    packed = np.cumsum(inside, dtype=np.int32) - inside
     word_at = packed[starts]
     lengths = np.diff(np.append(word_at, np.count_nonzero(inside)))
-    place = np.arange(int(lengths.sum())) - np.repeat(word_at, lengths)
-    values = BYTE_VALUES[text[inside]] * powers(int(lengths.max()))[place]
+    place = np.arange(int(lengths.sum()), dtype=np.int32)
+    place -= np.repeat(word_at, lengths)
+    values = BYTE_VALUES[text[inside]]
+    values *= powers(int(lengths.max()))[place]
     return starts + first, lengths, mix(np.add.reduceat(values, word_at))
 
 

@@ -26,8 +26,8 @@ from orderlens.llm.hashing import find_words, text_buffers
 from orderlens.sources.sinks import run_id, shared_root
 
 BATCH_SEQUENCES = 512
-ENCODE_BYTES = 8 << 20
-KNOWN_WORDS = 3_000_000
+ENCODE_BYTES = 2 << 20
+KNOWN_WORDS = 1_000_000
 
 
 class WordIds:
