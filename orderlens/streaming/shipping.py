@@ -7,7 +7,8 @@ micro-batch never rewrites the line table: it reads the base lines and the log
 only for the orders it touches. A change whose ``change_seq`` is not greater
 than the last one applied to its line - a late or repeated change - has no
 effect. The current fee of an order is its base fee unless a micro-batch
-refreshed it; then it is the latest refresh.
+refreshed it; then it is the latest refresh. Orders that came after the stream started have
+no stored fee unless one of their lines changed; theirs is computed when the fees are read.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.plans.fees import latest_changes, order_fees
+from orderlens.plans.fees import latest_changes, order_fees, with_refreshed
 from orderlens.plans.model import current_orders, distinct_lines, sales_sql
-from orderlens.sources.sinks import cut_lineage, update_by_key
+from orderlens.sources.sinks import cut_lineage
 from orderlens.sources.tables import SCHEMAS, scan_table
 from orderlens.streaming.state import Epoch, read_epochs, run_available, stream_root, table_stream
 
@@ -66,6 +67,15 @@ def _latest_per_line(log: DataFrame) -> DataFrame:
     return latest_changes(log)
 
 
+def _lines_now(base: DataFrame, log: DataFrame) -> DataFrame:
+    """Order and quantity of every line, given the latest change of each changed one."""
+    return (
+        base.join(log.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
+        .select("sales_order_id", "order_qty")
+        .unionByName(log.where(F.col("op") != "D").select("sales_order_id", "order_qty"))
+    )
+
+
 def stream_shipping_fees(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                          state_dir: str | None = None, max_files_per_trigger: int | None = None,
                          threshold: int = 600) -> DataFrame:
@@ -102,12 +112,7 @@ def stream_shipping_fees(spark: SparkSession, tables_dir: str, source_dir: str |
         after = effective.where(F.col("op") != "D").select("sales_order_id")
         affected = before.unionByName(after).distinct()
         log = _latest_per_line(applied.unionByName(effective))
-        lines_now = (
-            base.join(log.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
-            .select("sales_order_id", "order_qty")
-            .unionByName(log.where(F.col("op") != "D").select("sales_order_id", "order_qty"))
-            .join(affected, "sales_order_id", "left_semi")
-        )
+        lines_now = _lines_now(base, log).join(affected, "sales_order_id", "left_semi")
         orders = current_orders(scan_table(s, tables_dir, "order_header")).join(affected, "sales_order_id", "left_semi")
         e.write(effective, log_path)
         e.write(order_fees(orders, lines_now, threshold), fees_path)
@@ -119,8 +124,13 @@ def stream_shipping_fees(spark: SparkSession, tables_dir: str, source_dir: str |
     newest = refreshed.groupBy("sales_order_id").agg(F.max(F.struct("epoch", "total_quantity", "fee")).alias("f")).select(
         "sales_order_id", "f.total_quantity", "f.fee"
     )
-    _, base_fees = _base(spark, tables_dir, root, threshold)
-    return update_by_key(base_fees, newest, ["sales_order_id"], ["total_quantity", "fee"])
+    base, base_fees = _base(spark, tables_dir, root, threshold)
+    known = with_refreshed(base_fees, newest)
+    later = cut_lineage(current_orders(scan_table(spark, tables_dir, "order_header")).select("sales_order_id", "total_due").join(
+        known.select("sales_order_id"), "sales_order_id", "left_anti"))
+    log = _latest_per_line(read_epochs(spark, root, log_path, LOG_SCHEMA).drop("epoch"))
+    lines = _lines_now(base, log).join(later.select("sales_order_id"), "sales_order_id", "left_semi")
+    return known.unionByName(order_fees(later, lines, threshold))
 
 
 # Fees over the lines after every change, for every current order.

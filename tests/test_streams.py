@@ -52,6 +52,19 @@ def test_shipping_stream_equals_batch(spark, data_root, scratch, scale):
     assert rows(again) == rows(got)
 
 
+def test_shipping_stream_has_orders_that_came_after_it_started(spark, data_root, scratch):
+    d, early = f"{data_root}/odd", f"{scratch}/early"
+    os.makedirs(early)
+    headers = pq.read_table(f"{d}/order_header.parquet")
+    first_half = pc.less(headers["sales_order_id"], pc.quantile(headers["sales_order_id"], 0.5)[0])
+    pq.write_table(headers.filter(first_half), f"{early}/order_header.parquet")
+    pq.write_table(pq.read_table(f"{d}/order_detail.parquet"), f"{early}/order_detail.parquet")
+    changes = pq.read_table(f"{d}/detail_change.parquet")
+    src, state = land(changes, f"{scratch}/landing", [changes]), f"{scratch}/state"
+    shipping.stream_shipping_fees(spark, early, source_dir=src, state_dir=state)
+    assert_same(shipping.stream_shipping_fees(spark, d, source_dir=src, state_dir=state), shipping.STREAM_SHIPPING_FEES_SQL, d)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_order_upsert_stream_equals_batch(spark, data_root, scratch, scale):
     d = f"{data_root}/{scale}"
