@@ -1,13 +1,13 @@
 """Find passages that repeat across documents, also with small changes, by collinear chaining.
 
-Seeds are runs of words, chosen so that any two equal stretches of ``2 * WIDTH - 1`` words
-share one. Each seed ties its documents to the one with the smallest id that has it, so that a
+Seeds are short runs of words, chosen so that any two equal stretches of ``WIDTH + WINDOW - 1`` words
+share one, which leaves seeds between changes that are ten words apart. Each seed ties its documents to the one with the smallest id that has it, so that a
 passage of thousands of documents gives thousands of ties and not their square. The seeds
 that a document shares with another are chained where they follow in the same order in
 both, at a cost for the gaps between them. A Fenwick tree finds the best seed to continue from.
-Along a chain, overlapping seeds align into blocks of equal words and the rest counts as changed.
-Each seed also carries a trace of the words around it, which shows how far a passage goes on beyond its
-outermost seeds.
+Short runs also agree by chance, so a chain counts only with ``LEAST_SHARED`` equal words.
+Each seed also carries a trace of the words around it, which shows how many words between two seeds are
+equal, and how far a passage goes on beyond its outermost seeds.
 """
 
 from __future__ import annotations
@@ -22,20 +22,23 @@ from pyspark.sql import functions as F
 from orderlens.llm.groups import by_group, sorted_groups, stored
 from orderlens.llm.hashing import documents_words, join_words
 
-WIDTH = 12
+WIDTH = 6
+WINDOW = 4
+SEED_SCORE = 12
 GAP_COST = 0.2
-LONGEST_GAP = 3 * WIDTH
+LONGEST_GAP = 36
+LEAST_SHARED = 12
 # A trace holds one digit for each of the words before and after a seed: 0 for none, or one of six values.
-AROUND = WIDTH - 1
+AROUND = 11
 PLACES = 7 ** np.arange(2 * AROUND, dtype=np.int64)
 
 
 def choose_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of a text's seeds: the smallest of every ``WIDTH`` neighbouring runs of words."""
+    """Positions and hashes of a text's seeds: the smallest of every ``WINDOW`` neighbouring runs of words."""
     runs = join_words(words, WIDTH)
     if not len(runs):
         return np.zeros(0, dtype=np.int64), runs
-    window = min(WIDTH, len(runs))
+    window = min(WINDOW, len(runs))
     lowest = np.lib.stride_tricks.sliding_window_view(runs, window).argmin(axis=1) + np.arange(len(runs) - window + 1)
     at = lowest[np.append(True, lowest[1:] != lowest[:-1])]
     return at, runs[at]
@@ -49,11 +52,20 @@ def traces(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     return digits[at[:, None] + np.concatenate([AROUND - 1 - step, AROUND + WIDTH + step])] @ PLACES
 
 
-def reach(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many words before and after each seed go on being equal, by the traces in both texts."""
+def agreement(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which words before and after each seed are equal by the traces in both texts: (seed, side, distance)."""
     own, other = own[:, None] // PLACES % 7, other[:, None] // PLACES % 7
-    same = (own == other) & (own > 0)
-    return tuple(np.logical_and.accumulate(half, axis=1).sum(axis=1) for half in (same[:, :AROUND], same[:, AROUND:]))
+    return ((own == other) & (own > 0)).reshape(-1, 2, AROUND)
+
+
+def reach(same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many words a passage goes on before and after each seed, and how many of them are equal: (seed, side) each.
+
+    It goes on over a changed word where more than two equal ones follow.
+    """
+    gain = np.cumsum(np.where(same, 1, -2), axis=2)
+    words = np.where(gain.max(axis=2) > 0, gain.argmax(axis=2) + 1, 0)
+    return words, (same & (np.arange(AROUND) < words[:, :, None])).sum(axis=2)
 
 
 def _seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +86,7 @@ def _seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def chain(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
     """Best chains of seeds that ascend in both texts, as index lists, best first.
 
-    Rows are sorted by ``own``. A chain scores ``WIDTH`` for each seed and pays ``GAP_COST`` for each word it
+    Rows are sorted by ``own``. A chain scores ``SEED_SCORE`` for each seed and pays ``GAP_COST`` for each word it
     moves on in either text. The cost splits into a part of each seed, so the best seed to continue from is a
     maximum over all smaller places in the other text, which the tree keeps.
     """
@@ -85,7 +97,7 @@ def chain(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
         # All in order: nothing beats going on from the seed before.
         for i in range(n):
             before = score[i - 1] + paid[i - 1] - paid[i] if i else 0.0
-            score[i], came[i] = WIDTH + max(before, 0.0), i - 1 if before > 0 else -1
+            score[i], came[i] = SEED_SCORE + max(before, 0.0), i - 1 if before > 0 else -1
     else:
         rank = (np.unique(other, return_inverse=True)[1] + 1).tolist()
         size = max(rank)
@@ -104,7 +116,7 @@ def chain(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
                 top = max(top, best[k])
                 k -= k & -k
             before = top[0] - paid[i]
-            score[i], came[i] = WIDTH + max(before, 0.0), top[1] if before > 0 else -1
+            score[i], came[i] = SEED_SCORE + max(before, 0.0), top[1] if before > 0 else -1
     chains, used = [], [False] * n
     for i in sorted(range(n), key=lambda i: -score[i]):
         picked = []
@@ -120,10 +132,13 @@ def chain(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
-def align(own: np.ndarray, other: np.ndarray) -> tuple[int, int]:
-    """Length in words of a chain's stretch of the own text, and how many of them align with equal words."""
-    step, twin = np.diff(own), np.diff(other)
-    equal = np.where(step == twin, np.minimum(step, WIDTH), np.minimum(np.minimum(step, twin), WIDTH))
+def align(own: np.ndarray, other: np.ndarray, between: np.ndarray | int = 0) -> tuple[int, int]:
+    """Length in words of a chain's stretch of the own text, and how many of them align with equal words.
+
+    ``between`` is how many words next to the seeds are equal in each gap.
+    """
+    step = np.minimum(np.diff(own), np.diff(other))
+    equal = np.minimum(step, WIDTH + between)
     return int(own[-1] - own[0]) + WIDTH, int(equal.sum()) + WIDTH
 
 
@@ -134,15 +149,20 @@ def _passages(least_words: int, least_equal: float):
             partner, own, other = (group[c].to_numpy() for c in ("other_id", "at", "other_at"))
             order = np.lexsort((other, own, partner))
             partner, own, other = partner[order], own[order], other[order]
-            before, after = reach(*(group[c].to_numpy()[order] for c in ("trace", "other_trace")))
+            same = agreement(*(group[c].to_numpy()[order] for c in ("trace", "other_trace")))
+            runs = np.logical_and.accumulate(same, axis=2).sum(axis=2)
+            more, more_equal = reach(same)
             cuts = np.flatnonzero(np.append(True, partner[1:] != partner[:-1]))
             found = []
             for lo, hi in zip(cuts, np.append(cuts[1:], len(partner))):
                 for links in chain(own[lo:hi], other[lo:hi]):
-                    length, equal = align(own[lo:hi][links], other[lo:hi][links])
-                    if equal >= least_equal * length:
-                        start, more, extra = int(own[lo + links[0]]), int(before[lo + links[0]]), int(after[lo + links[-1]])
-                        found.append((start - more, start + length + extra, equal + more + extra, int(partner[lo])))
+                    links = links + lo
+                    length, equal = align(own[links], other[links], runs[links[:-1], 1] + runs[links[1:], 0])
+                    first, last = links[0], links[-1]
+                    start, end = int(own[first] - more[first, 0]), int(own[first] + length + more[last, 1])
+                    equal += int(more_equal[first, 0] + more_equal[last, 1])
+                    if equal >= max(LEAST_SHARED, least_equal * (end - start)):
+                        found.append((start, end, equal, int(partner[lo])))
             # One passage may be shared with several documents, each holding a part of it.
             doc, merged = group["doc_id"][0].as_py(), []
             for start, end, equal, with_id in sorted(found):

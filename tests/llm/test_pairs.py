@@ -12,7 +12,7 @@ from orderlens.llm.components import connected_components
 from orderlens.llm.decontamination import contained_items
 from orderlens.llm.jaccard_join import Bands, signatures, similar_documents
 from orderlens.llm.line_templates import drop_recurring_lines
-from orderlens.llm.repeated_passages import align, chain, repeated_passages
+from orderlens.llm.repeated_passages import WIDTH, align, chain, repeated_passages
 from orderlens.llm.vector_dedup import similar_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -131,7 +131,7 @@ def test_chains_are_the_best_ones():
         best = max(12 * len(c) - 0.2 * (own[c[-1]] - own[c[0]] + other[c[-1]] - other[c[0]]) for c in found)
         assert best <= max(score) + 1e-9
         assert all((np.diff(own[c]) > 0).all() and (np.diff(other[c]) > 0).all() for c in found)
-    assert align(np.array([0, 5, 10]), np.array([7, 12, 17])) == (22, 22)
+    assert align(np.array([0, 5, 10]), np.array([7, 12, 17])) == (10 + WIDTH, 10 + WIDTH)
 
 
 def test_passages_are_found_and_clean_texts_left_alone(spark):
@@ -149,6 +149,32 @@ def test_passages_are_found_and_clean_texts_left_alone(spark):
     assert repeated_passages(df.limit(0)).count() == 0
 
 
+def test_passages_with_a_change_every_few_words_are_found(spark):
+    # Made-up words; every tenth to fifteenth word of a passage differs in its second document.
+    rng = random.Random(8)
+    fresh = lambda n: [f"v{rng.randrange(10**9)}" for _ in range(n)]
+    docs, expected = [], []
+    for every, length in itertools.product((10, 12, 15), (60, 90, 150, 400)):
+        passage = fresh(length)
+        edited = [w if i % every != every // 2 else "changed" for i, w in enumerate(passage)]
+        docs += [fresh(40) + passage + fresh(40), fresh(70) + edited + fresh(20)]
+        expected.append((len(docs) - 1, [len(docs) - 2], length, length - edited.count("changed")))
+    df = spark.createDataFrame([(i, " ".join(d), "x", 1) for i, d in enumerate(docs)], COLUMNS)
+    got = sorted(map(tuple, repeated_passages(df).collect()))
+    assert [(d, o) for d, *_, o in got] == [(d, o) for d, o, *_ in expected]
+    assert all(abs(a - 70) <= 5 and abs(b - 70 - n) <= 5 and abs(e - same) <= 0.1 * n for (_, a, b, e, _), (*_, n, same) in zip(got, expected))
+
+
+def test_runs_of_words_that_agree_by_chance_are_no_passage(spark):
+    # Made-up words; the last text consists of short phrases that each stand in another document.
+    rng = random.Random(9)
+    fresh = lambda n: [f"v{rng.randrange(10**9)}" for _ in range(n)]
+    phrases = [fresh(9) for _ in range(20)]
+    docs = [fresh(30) + p + fresh(30) for p in phrases] + [sum(phrases, [])]
+    df = spark.createDataFrame([(i, " ".join(d), "x", 1) for i, d in enumerate(docs)], COLUMNS)
+    assert repeated_passages(df).count() == 0
+
+
 def test_recurring_lines_go_and_others_stay(spark):
     # Made-up log lines: numbers vary, and so does a user name.
     user = "session of user {} was opened on the main host at noon"
