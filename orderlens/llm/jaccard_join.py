@@ -21,14 +21,12 @@ from pyspark.sql import functions as F
 from orderlens.llm.blocks import comparable, local_roots, pair_blocks
 from orderlens.llm.components import connected_components
 from orderlens.llm.groups import by_group, sorted_groups, stored
-from orderlens.llm.hashing import MULTIPLIER, documents_words, mix, powers, shingle_set
+from orderlens.llm.hashing import MULTIPLIER, documents_words, mix, shingle_set
 
 SIZE_STEP = 1.4
 SET_LOAD = 500_000
 BROADCAST_ROWS = 500_000
 COLUMNS = 4096
-MINIMA = 8
-SIEVE_GROUPS = 8
 
 
 class Bands:
@@ -70,16 +68,12 @@ class Bands:
             groups += 1
 
 
-def signatures(shingles: np.ndarray, bands: Bands, sieve: int = 0) -> np.ndarray:
-    """The signatures of one set of shingle hashes, in its own band and, near its end, the next one.
-
-    With a ``sieve``, large sets add up to so many of their minimum hashes to each signature.
-    """
+def signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
+    """The signatures of one set of shingle hashes, in its own band and, near its end, the next one."""
     size = len(shingles)
     if not size:
         return shingles
     own = bands.band(size)
-    minima = np.array([mix(shingles + s).min() for s in powers(MINIMA)]) if sieve else shingles
     levels = [own] if size * 100 < bands.bounds[own + 1] * bands.percent else [own, own + 1]
     out = []
     for level in levels:
@@ -105,10 +99,7 @@ def signatures(shingles: np.ndarray, bands: Bands, sieve: int = 0) -> np.ndarray
         # where they could be all that two similar sets have in common.
         if np.count_nonzero(~full.all(axis=0)) < agreeing:
             marks = marks[full]
-        marks = marks.ravel()
-        for turn in range(min(sieve, groups // SIEVE_GROUPS)):
-            marks = mix(marks + minima[(marks >> np.uint64(8 * turn)) % np.uint64(MINIMA)])
-        out.append(marks)
+        out.append(marks.ravel())
     return np.unique(np.concatenate(out))
 
 
@@ -118,7 +109,7 @@ def set_digest(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _describe(width: int, percent: int, differing: int, sieve: int):
+def _describe(width: int, percent: int, differing: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent, differing)
         seen: set[int] = set()
@@ -131,7 +122,7 @@ def _describe(width: int, percent: int, differing: int, sieve: int):
                 new = digest is not None and digest not in seen
                 if new and len(seen) < 1_000_000:
                     seen.add(digest)
-                mark = signatures(shingles, bands, sieve) if new else shingles[:0]
+                mark = signatures(shingles, bands) if new else shingles[:0]
                 digests.append(digest)
                 sizes.append(len(shingles))
                 lengths.append(len(mark))
@@ -201,19 +192,16 @@ def _compare(percent: int):
     return run
 
 
-def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, differing: int = 0, sieve: int = 0) -> DataFrame:
+def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, differing: int = 0) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id), one per document.
 
     Two documents link when their sets of ``width``-word shingles have a Jaccard similarity
     of ``percent`` or more; ``component_id`` is the smallest doc_id that links reach.
     ``differing`` is how many partitions of a combination's group may differ: more of them
-    make signatures more selective and more numerous.
+    make signatures more numerous and, at high thresholds, more selective.
 
-    Without a ``sieve`` no link is missed. At low thresholds, though, signatures cover few shingles, and documents
-    that only share a common passage become candidates in great numbers. A sieve of n ties each signature of a large set
-    to n of its minimum hashes, so that unlike documents hardly ever agree. Similar
-    documents share many signatures and one will do: a sieve of 3 misses less than one in a hundred links right at a threshold of 80,
-    and next to none above 85.
+    No link is missed. At low thresholds, though, signatures cover few shingles, and documents
+    that only share a common passage are compared in great numbers.
 
     A text of fewer than ``width`` words is one shingle. A null text or one without words has
     an empty set, links with nothing and forms its own component. Rows that repeat a doc_id are
@@ -221,7 +209,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, d
     """
     described = stored(
         documents.select("doc_id", "text").mapInArrow(
-            _describe(width, percent, differing, sieve), "doc_id long, digest long, n_shingles long, marks array<long>"),
+            _describe(width, percent, differing), "doc_id long, digest long, n_shingles long, marks array<long>"),
         "shingle-sets")
     classes = described.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
 

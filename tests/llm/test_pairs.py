@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_each_group
 from orderlens.llm.components import connected_components
 from orderlens.llm.decontamination import contained_items
 from orderlens.llm.jaccard_join import Bands, signatures, similar_documents
@@ -63,6 +64,18 @@ def test_similar_documents_equal_brute_force(spark, width, percent, differing):
     assert similar_documents(df.limit(0)).count() == 0
 
 
+def test_one_of_each_pair_right_at_the_threshold_stays(spark):
+    # Made-up words: 32 of the 40 different five-word shingles of a pair are common to both.
+    rng = random.Random(12)
+    fresh = lambda n: [f"v{rng.randrange(10**9)}" for _ in range(n)]
+    rows = []
+    for i in range(0, 2000, 2):
+        common = fresh(36)
+        rows += [(i, " ".join(common + fresh(4)), "x", 1), (i + 1, " ".join(common + fresh(4)), "x", 1)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 2000, 2))
+
+
 def test_similar_sets_always_share_a_signature():
     rng = np.random.default_rng(5)
     for percent, differing in ((80, 0), (90, 0), (90, 1)):
