@@ -5,6 +5,10 @@ their leading words, then by a template of the rest. Words with a digit are fiel
 any such word. Besides, one stretch of the rest, a quarter of it, may vary: a line belongs to
 the template of all its words and to those that leave one stretch open. Paths through
 the tree are hashes, so templates are counted like words, without comparing lines.
+
+Fields may also stand in several places, or in short lines. Among the lines of equal length and leading
+words, a word that few documents have in its place is taken for a field. What is few depends on the
+field, so each line is masked at several shares of the documents.
 """
 
 from __future__ import annotations
@@ -22,6 +26,11 @@ from orderlens.llm.hashing import MULTIPLIER, SPACE, find_words, mix, powers, sl
 LEADING = 2
 STRETCHES = 4
 FIELD = np.uint64(0x5851F42D4C957F2D)
+# Words that fewer than this share of the documents have in a place are masked; 0 masks those of too few documents to recur.
+SHARES = (0.0, 0.1, 0.5, 0.9)
+# Lines with fewer fixed words than this also begin alike by chance, so they must recur in more documents.
+FIRM_WORDS = 6
+SHORT_FACTOR = 3
 DIGIT = np.zeros(256, dtype=bool)
 DIGIT[48:58] = True
 
@@ -79,8 +88,38 @@ def _templates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = count > 0
             first, count, document, number = first[some], count[some], document[some], number[some]
             line, path = line_paths(words, first, count)
+            second = np.where(count > 1, words[np.minimum(first + 1, len(words) - 1)], np.uint64(0))
+            leaf = mix(mix(words[first] + count.astype(np.uint64) * MULTIPLIER) + second)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(words)).astype(np.int32)), pa.array(words.astype(np.uint32).view(np.int32)))
+            others = len(line) - len(first)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[lo + document[line]]), pa.array(number[line].astype(np.int32)), pa.array(path.view(np.int64))], ["doc", "line", "template"])
+                [pa.array(keys[lo + document[line]]), pa.array(number[line].astype(np.int32)), pa.array(path.view(np.int64)),
+                 pa.concat_arrays([pa.array(leaf.view(np.int64)), pa.nulls(others, pa.int64())]), pa.concat_arrays([lists, pa.nulls(others, lists.type)])],
+                ["doc", "line", "template", "leaf", "words"])
+
+
+def _recurring(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """The keys that occur in ``least`` documents or more, with their number of ``documents``."""
+    return rows.groupBy(*keys, "doc").agg(F.lit(1).alias("one")).groupBy(*keys).agg(F.count("*").alias("documents")).where(F.col("documents") >= least)
+
+
+def _masked_hits(filed: DataFrame, least: int) -> DataFrame:
+    """Rows (doc, line) of the lines that recur once their fields are masked; half of the words or more must be fixed."""
+    lines = filed.where(F.col("leaf").isNotNull() & (F.size("words") > LEADING)).select("doc", "line", "leaf", "words")
+    leaves = side(stored(_recurring(lines, ["leaf"], least).withColumnRenamed("documents", "leaf_documents"), "line-leaves"))
+    cells = lines.join(leaves, "leaf").select("doc", "line", "leaf", "leaf_documents", F.size("words").alias("length"), F.posexplode("words").alias("place", "word"))
+    common = side(stored(_recurring(cells, ["leaf", "place", "word"], least), "line-words"))
+    masks = []
+    for i, share in enumerate(SHARES):
+        fixed = F.col("documents") >= share * F.col("leaf_documents")
+        masks += [F.bit_xor(F.when(fixed, F.xxhash64("place", "word"))).alias(f"mask{i}"),
+                  F.count_if(fixed & (F.col("word") != int(FIELD & np.uint64(0xFFFFFFFF)))).alias(f"fixed{i}")]
+    masked = cells.join(common, ["leaf", "place", "word"]).groupBy("doc", "line", "leaf", "length").agg(*masks)
+    each = F.explode(F.array(*[F.struct(F.xxhash64("leaf", f"mask{i}").alias("template"), F.col(f"fixed{i}").alias("fixed")) for i in range(len(SHARES))]))
+    masked = stored(masked.select("doc", "line", "length", each.alias("m")).where("2 * m.fixed >= length").select("doc", "line", "m.*").distinct(), "masked-lines")
+    enough = F.when(F.col("fixed") < FIRM_WORDS, SHORT_FACTOR * least).otherwise(least)
+    recurring = _recurring(masked, ["template", "fixed"], least).where(F.col("documents") >= enough)
+    return masked.join(side(stored(recurring.select("template", "fixed"), "recurring-masks")), ["template", "fixed"]).select("doc", "line")
 
 
 def drop_recurring_lines(documents: DataFrame, least_documents: int = 3) -> DataFrame:
@@ -88,15 +127,17 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 3) -> Data
 
     Adds struct ``lines`` with the numbers of lines before (``total``) and of those ``dropped``. The kept lines stay in
     order, and lines without a word are always kept. Lines end with a line feed. A template counts once for each
-    document that has it; rows equal in doc_id and text are one document.
+    document that has it; rows equal in doc_id and text are one document. Lines with few fixed words and a field
+    without digits must occur in ``SHORT_FACTOR`` times as many documents.
 
     A null text stays null with 0 lines, and an empty one has one empty line. All columns are kept, whatever their
     names, but one called ``lines`` is replaced. An empty table gives an empty result.
     """
     key = F.xxhash64("doc_id", "text")
-    filed = stored(documents.select(key.alias("doc"), "text").where("text is not null").mapInArrow(_templates, "doc long, line int, template long"), "line-templates")
-    recurring = filed.groupBy("template", "doc").agg(F.lit(1).alias("one")).groupBy("template").agg(F.count("*").alias("documents")).where(F.col("documents") >= least_documents)
-    hits = filed.join(side(stored(recurring.select("template"), "recurring-templates")), "template")
+    filed = stored(documents.select(key.alias("doc"), "text").where("text is not null").mapInArrow(_templates, "doc long, line int, template long, leaf long, words array<int>"), "line-templates")
+    recurring = _recurring(filed, ["template"], least_documents)
+    hits = filed.join(side(stored(recurring.select("template"), "recurring-templates")), "template").select("doc", "line")
+    hits = hits.unionByName(_masked_hits(filed, least_documents))
     dropped = stored(hits.groupBy("doc").agg(F.collect_set("line").alias("__dropped")), "dropped-lines")
     return _without(documents.withColumn("__doc", key).join(side(dropped.withColumnRenamed("doc", "__doc")), "__doc", "left").drop("__doc"), F.split("text", "\n", -1))
 

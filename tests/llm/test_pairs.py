@@ -197,3 +197,14 @@ def test_recurring_lines_go_and_others_stay(spark):
     got = {r.doc_id: (r.text, r.lines.total, r.lines.dropped, r.digest) for r in drop_recurring_lines(df).collect()}
     assert got == {0: ("kept line alpha\n", 4, 2, "x"), 1: ("kept line beta", 3, 2, "x"), 2: ("", 2, 2, "x"), 3: (None, 0, 0, "x"), 4: ("", 1, 0, "x"), 5: (docs[5], 3, 0, "x")}
     assert drop_recurring_lines(df.limit(0)).count() == 0
+
+
+def test_lines_with_several_fields_and_short_ones_go(spark):
+    # Made-up lines: names and places vary, and every document also has a line that only begins like others.
+    names = ["anna", "omar", "eve", "ben", "lin", "kai", "mia", "tom", "zoe", "sam"]
+    own = "the river {0}a {0}b {0}c {0}d past"
+    docs = [f"Posted by {n}\n" + own.format(n) for n in names]
+    docs += [f"session of user {n} was opened on the main host in {n}town at noon\n" + own.format(n) for n in names[:3]]
+    df = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(docs)], COLUMNS)
+    got = {r.doc_id: r.text for r in drop_recurring_lines(df).collect()}
+    assert got == {i: t.split("\n")[1] for i, t in enumerate(docs)}
