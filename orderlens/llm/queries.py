@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.llm.decontamination import contained_items
+from orderlens.llm.fill_in_middle import fill_in_middle, restored_text
+from orderlens.llm.filter_audit import audit_filters, check_documents
 from orderlens.llm.jaccard_join import similar_documents
 from orderlens.llm.language_id import held_out_languages
 from orderlens.llm.line_templates import drop_recurring_lines
@@ -16,6 +19,7 @@ from orderlens.llm.repeated_passages import repeated_passages
 from orderlens.llm.token_files import token_file_digest, write_token_files
 from orderlens.llm.toxicity import held_out_toxicity
 from orderlens.llm.vector_dedup import similar_vectors
+from orderlens.llm.vector_search import nearest_vectors
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +76,25 @@ def passages_across_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines whose template recurs across them."""
     return drop_recurring_lines(read(spark, tables_dir, "documents")).select("doc_id", "text", "lines.total", "lines.dropped")
+
+
+def documents_with_moved_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents for fill-in-the-middle training, half of them with the suffix first, and what restoring gives."""
+    moved = fill_in_middle(read(spark, tables_dir, "documents"), seed=7, rate=100, spm=50)
+    moved = moved.select("doc_id", "fim.*", restored_text()("fim.output", "fim.form").alias("restored"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def filter_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove per language, in every order: (A) short, (B) repetitive, (C) shouting,
+    (D) marked and (E) copied texts."""
+    checked = check_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+    filters = {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("shouting"), "D": F.col("marked"), "E": F.col("copied")}
+    return audit_filters(checked, filters, F.col("lang"), F.col("good"), F.col("toxic"))
