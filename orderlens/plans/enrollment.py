@@ -12,15 +12,18 @@ it. Rules, in order; the first one violated gives the reason:
 
 A request id seen in an earlier batch, or earlier in the same batch, is ignored.
 
-The verdicts form a sequential fold, but the state that matters is per class
-(its admitted request count) and per (building, semester) group (its classes
-and the batch each was first admitted in). :func:`judge_batches` therefore
-judges every batch at once, given a guess of all verdicts, with running sums
-over per-(batch, class) aggregates, and repeats with the new verdicts until
-they stop changing. The verdict of batch j depends only on earlier batches, so
-after pass j the first j batches are final: the passes always reach the one
-fixed point, which is exactly the in-order result, and in practice after a few
-passes. Each pass is checkpointed to the shared folder.
+The verdicts form a sequential fold, but both limits only tighten as more is
+admitted. :func:`judge_batches` therefore bounds what a batch can find: at least
+the requests admitted for certain before it, at most those and all undecided
+ones. A batch that breaks a rule even in the first case is rejected, and one that
+keeps all rules even in the second is admitted. Each pass settles the batches it
+can and goes on with the rest alone, so settled batches are not read again.
+Classes and buildings that all requests together cannot fill never enter a pass.
+The earliest open batch has equal bounds, so every pass settles at least one
+batch, usually a large part.
+
+Verdicts are stored under a fingerprint of the tables they follow from; the reports
+on admitted requests, audited classes and seats read them from there.
 """
 
 from __future__ import annotations
@@ -29,10 +32,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.operators.quality import assign_keys
 from orderlens.plans.model import Sales, sales_sql
-from orderlens.sources.sinks import cut_lineage, materialize, table_location
+from orderlens.sources.sinks import cut_lineage, fingerprint, materialize, stored_table, table_location
 
 CLASS_LIMIT = 50
 # Rule names, in the order batches are checked against them.
@@ -202,75 +206,87 @@ class Judgement:
 
     verdicts: DataFrame  # batch_id, request_count, admitted, reason
     requests: DataFrame  # non-ignored requests: request_id, batch_id, student_id, class_id, semester, requested_at
-    passes: int = 0  # judging passes it took to reach the in-order verdicts
+
+
+# What is admitted so far, per class: its requests, and whether one of them counts toward the class limit.
+SEATS_SCHEMA = T.StructType().add("class_id", "long").add("taken", "long").add("counts", "boolean")
+GROUP = ["building", "class_semester"]
 
 
 def _batch_class_pairs(reqs: DataFrame, classes: DataFrame) -> DataFrame:
     """Per (batch, known class): requests, and whether any of them counts toward the class limit."""
     return (
         reqs.join(classes, "class_id", "inner")
-        .groupBy("batch_id", "class_id", "building", "class_semester", "capacity")
+        .groupBy("batch_id", "class_id", *GROUP, "capacity")
         .agg(F.count(F.lit(1)).alias("n"), F.bool_or(_counting(F.col("semester"))).alias("counts"))
     )
 
 
-def _pass(pairs: DataFrame, static: DataFrame, verdict: DataFrame, limit: int) -> DataFrame:
-    """One judging pass: every batch against the batches ``verdict`` admits before it."""
-    p = pairs.join(verdict.select("batch_id", "admitted"), "batch_id", "inner")
-    # Capacity: admitted requests of the class in earlier batches, plus this batch's.
+def _contested(pairs: DataFrame, slots: DataFrame, limit: int) -> DataFrame:
+    """The pairs whose class could fill up, or whose group could exceed the class limit, if all were admitted.
+    Pairs of other groups no longer count toward the limit."""
+    wanted = pairs.where("counts").select(*GROUP, "class_id").union(slots.select(*GROUP, "class_id")).distinct()
+    crowded = wanted.groupBy(*GROUP).count().where(F.col("count") > limit).select(*GROUP, F.lit(True).alias("crowded"))
+    whole = F.sum("n").over(Window.partitionBy("class_id"))
+    counts = F.col("counts") & F.coalesce("crowded", F.lit(False))
+    marked = pairs.withColumn("whole", F.col("taken") + whole).join(crowded, GROUP, "left").withColumn("counts", counts)
+    return marked.where((F.col("whole") > F.col("capacity")) | F.col("counts")).drop("whole", "crowded")
+
+
+def _first_slots(*slots: DataFrame) -> DataFrame:
+    """The first batch that gives each class a place in its group."""
+    every = slots[0]
+    for more in slots[1:]:
+        every = every.unionByName(more)
+    return every.groupBy(*GROUP, "class_id").agg(F.min("batch_id").alias("batch_id"))
+
+
+def _over_limit(pairs: DataFrame, slots: DataFrame, limit: int) -> DataFrame:
+    """Batches whose groups exceed the limit, given the classes admitted for certain (``sure``), and
+    those that may exceed it if the undecided batches before them are admitted too."""
+    asking = pairs.where("counts")
+    undecided = asking.where("state = 'open'").select(*GROUP, "class_id", "batch_id")
+    first = slots.withColumn("sure", F.lit(True)).unionByName(_first_slots(slots, undecided).withColumn("sure", F.lit(False)))
+    asked = asking.select(*GROUP, "class_id", "batch_id", F.explode(F.array(F.lit(True), F.lit(False))).alias("sure"))
+    held = first.withColumnRenamed("batch_id", "first_batch")
+    own = asked.join(held, ["sure", *GROUP, "class_id"], "left").groupBy("sure", *GROUP, "batch_id").agg(
+        F.count_if(F.col("first_batch").isNull() | (F.col("first_batch") >= F.col("batch_id"))).alias("own"))
+    events = first.select("sure", *GROUP, "batch_id", F.lit(1).alias("slot"), F.lit(0).alias("own")).unionByName(own.withColumn("slot", F.lit(0)))
+    before = Window.partitionBy("sure", *GROUP).orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1)
+    over = events.withColumn("held", F.coalesce(F.sum("slot").over(before), F.lit(0))).where("slot = 0").where(F.col("held") + F.col("own") > limit)
+    return over.groupBy("batch_id").agg(F.bool_or("sure").alias("over"), F.lit(True).alias("maybe_over"))
+
+
+def _settle(pairs: DataFrame, slots: DataFrame | None, limit: int) -> DataFrame:
+    """One pass over the undecided pairs: new ``state`` and ``reason`` of their batches.
+
+    States are ``open``, ``out`` (rejected, but the building limit may yet be the reason), ``in``
+    (admitted; kept for one more pass, which adds its requests to those of later batches) and ``done``.
+    """
     earlier = Window.partitionBy("class_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    cap = p.withColumn(
-        "before", F.coalesce(F.sum(F.when(F.col("admitted"), F.col("n")).otherwise(0)).over(earlier), F.lit(0))
-    ).where(F.col("batch_id") >= 0)
-    cap_bad = cap.where(F.col("before") + F.col("n") > F.col("capacity")).select("batch_id").distinct()
-    # Building limit: classes of a group first admitted before the batch, plus the batch's other classes.
-    grp = ["building", "class_semester"]
-    counting = p.where(F.col("counts"))
-    first_admitted = counting.where(F.col("admitted")).groupBy(*grp, "class_id").agg(F.min("batch_id").alias("fa"))
-    events = first_admitted.select(*grp, F.col("fa").alias("batch_id"), F.lit(1).alias("ev"))
-    queries = counting.where(F.col("batch_id") >= 0).select(*grp, "batch_id").distinct().withColumn("ev", F.lit(0))
-    upto = Window.partitionBy(*grp).orderBy("batch_id", "ev").rowsBetween(Window.unboundedPreceding, 0)
-    before = (
-        events.unionByName(queries).withColumn("n_before", F.sum("ev").over(upto))
-        .where(F.col("ev") == 0).drop("ev")
-    )
-    fresh = (
-        counting.where(F.col("batch_id") >= 0).select(*grp, "batch_id", "class_id")
-        .join(first_admitted, [*grp, "class_id"], "left")
-        .where(F.col("fa").isNull() | (F.col("fa") >= F.col("batch_id")))
-        .groupBy(*grp, "batch_id").agg(F.count(F.lit(1)).alias("n_fresh"))
-    )
-    limit_bad = (
-        before.join(fresh, [*grp, "batch_id"], "left")
-        .where(F.col("n_before") + F.coalesce(F.col("n_fresh"), F.lit(0)) > limit)
-        .select("batch_id").distinct()
-    )
-    fine_rule, limit_rule, capacity_rule = RULES
-    reason = (
-        F.when(~F.col("fine_ok"), F.lit(fine_rule))
-        .when(F.col("limit_hit").isNotNull(), F.lit(limit_rule))
-        .when(F.col("cap_hit").isNotNull(), F.lit(capacity_rule))
-    )
-    return (
-        static.join(limit_bad.withColumn("limit_hit", F.lit(True)), "batch_id", "left")
-        .join(cap_bad.withColumn("cap_hit", F.lit(True)), "batch_id", "left")
-        .select("batch_id", "request_count", "fine_ok", reason.alias("reason"))
-        .withColumn("admitted", F.col("reason").isNull())
-    )
+    before = lambda state: F.coalesce(F.sum(F.when(F.col("state") == state, F.col("n"))).over(earlier), F.lit(0))
+    now = pairs.withColumns({"taken": F.col("taken") + before("in"), "undecided": before("open")}).where("state <> 'in'").drop("maybe_over")
+    if slots is None:
+        now = now.withColumns({"over": F.lit(False), "maybe_over": F.lit(False)})
+    else:
+        now = now.join(_over_limit(pairs.where("state <> 'in'"), slots, limit), "batch_id", "left").na.fill(False, ["over", "maybe_over"])
+    batch, seats = Window.partitionBy("batch_id"), F.col("taken") + F.col("n")
+    now = now.withColumns({"full": F.bool_or(seats > F.col("capacity")).over(batch),
+                           "maybe_full": F.bool_or(seats + F.col("undecided") > F.col("capacity")).over(batch)})
+    _, limit_rule, capacity_rule = RULES
+    reason = F.when(F.col("over"), limit_rule).when(F.col("full") & ~F.col("maybe_over"), capacity_rule)
+    state = F.when(reason.isNotNull(), "done").when(F.col("full"), "out").when(F.col("maybe_full") | F.col("maybe_over"), "open").otherwise("in")
+    return now.select("batch_id", "class_id", *GROUP, "capacity", "n", "counts", "taken", state.alias("state"), reason.alias("reason"), "maybe_over")
 
 
 def judge_batches(requests: DataFrame, classes: DataFrame, fines: DataFrame, limit: int = CLASS_LIMIT,
-                  history: DataFrame | None = None, seen: DataFrame | None = None) -> Judgement:
+                  seats: DataFrame | None = None) -> Judgement:
     """Judge batches of raw requests in ascending ``batch_id``.
 
-    ``history`` holds requests already admitted before all of these batches and
-    ``seen`` the ids of every request already judged, so a stream can judge its
-    micro-batches against what it stored before.
+    ``seats`` tells what was admitted before all of these batches (see :func:`seats_taken`), so that a
+    stream can judge its micro-batches without the requests of earlier ones.
     """
-    reqs = distinct_requests(requests)
-    if seen is not None:
-        reqs = reqs.join(seen.select("request_id").distinct(), "request_id", "left_anti")
-    reqs = cut_lineage(reqs)
+    reqs = cut_lineage(distinct_requests(requests))
     attrs = class_attributes(classes)
     balances = unpaid_balances(fines)
     owing = balances.where(F.col("unpaid_balance").isNotNull() & (F.col("unpaid_balance") != 0)).select("student_id")
@@ -287,36 +303,44 @@ def judge_batches(requests: DataFrame, classes: DataFrame, fines: DataFrame, lim
             F.coalesce("fine_ok", F.lit(True)).alias("fine_ok"),
         )
     )
-    pairs = _batch_class_pairs(reqs, attrs)
-    if history is not None:
-        # Everything admitted earlier acts as one batch before all others, fixed as admitted.
-        past = _batch_class_pairs(history.withColumn("batch_id", F.lit(-1).cast("bigint")), attrs)
-        pairs = pairs.unionByName(past)
-    pairs = cut_lineage(pairs)
-    fixed = pairs.sparkSession.createDataFrame([(-1, True)], "batch_id bigint, admitted boolean")
-    verdict = static.select("batch_id", F.col("fine_ok").alias("admitted"))
-    passes = 0
+    seats = seats if seats is not None else reqs.sparkSession.createDataFrame([], SEATS_SCHEMA)
+    pairs = _batch_class_pairs(reqs.join(static.where("fine_ok"), "batch_id", "left_semi"), attrs)
+    pairs = pairs.join(seats.select("class_id", "taken"), "class_id", "left").na.fill(0, ["taken"])
+    slots = seats.where("counts").join(attrs, "class_id").select(*GROUP, "class_id", F.lit(-1).cast("long").alias("batch_id"))
+    pairs = cut_lineage(_contested(pairs, slots, limit).withColumns(
+        {"state": F.lit("open"), "reason": F.lit(None).cast("string"), "maybe_over": F.col("counts")}))
+    rejected = static.where("not fine_ok").select("batch_id", F.lit(RULES[0]).alias("reason"))
     while True:
-        passes += 1
-        judged = cut_lineage(_pass(pairs, static, verdict.unionByName(fixed), limit))
-        changed = (
-            judged.select("batch_id", F.col("admitted").alias("new"))
-            .join(verdict, "batch_id")
-            .where(F.col("new") != F.col("admitted"))
-            .limit(1).count()
-        )
-        verdict = judged.select("batch_id", "admitted")
-        if changed == 0:
+        open_pairs, limited = pairs.agg(F.count_if(F.col("state") != "in"), F.bool_or("maybe_over")).first()
+        if not open_pairs:
             break
-    verdicts = judged.select("batch_id", "request_count", "admitted", "reason")
-    return Judgement(verdicts=verdicts, requests=reqs, passes=passes)
+        # Most data never come near the class limit, and once no batch can exceed it, no later pass looks at it.
+        if limited:
+            admitted = pairs.where("state = 'in' and counts").select(*GROUP, "class_id", "batch_id")
+            slots = cut_lineage(_first_slots(slots, admitted))
+        pairs = cut_lineage(_settle(pairs, slots if limited else None, limit))
+        rejected = rejected.unionByName(pairs.where("state = 'done'").select("batch_id", "reason").distinct())
+        pairs = pairs.where("state <> 'done'")
+    verdicts = static.join(rejected, "batch_id", "left").select("batch_id", "request_count", F.col("reason").isNull().alias("admitted"), "reason")
+    return Judgement(verdicts=verdicts, requests=reqs)
+
+
+def seats_taken(j: Judgement, classes: DataFrame, seats: DataFrame) -> DataFrame:
+    """Per class, all requests admitted so far: those of ``seats`` and of the judged batches."""
+    new = _batch_class_pairs(admitted_requests(j), class_attributes(classes)).select("class_id", F.col("n").alias("taken"), "counts")
+    return seats.unionByName(new).groupBy("class_id").agg(F.sum("taken").alias("taken"), F.bool_or("counts").alias("counts"))
 
 
 def _judge_tables(spark: SparkSession, tables_dir: str, limit: int) -> Judgement:
+    """The verdicts over the tables as they are: read back if an earlier run judged equal tables, stored otherwise."""
     sales = Sales(spark, tables_dir)
-    return judge_batches(
-        sales.table("enrollment_request"), sales.table("course_class"), sales.table("student_fine"), limit
-    )
+    tables = [sales.table(name) for name in ("enrollment_request", "course_class", "student_fine")]
+    name = f"enrollment_verdicts_{fingerprint(*tables)}_{limit}"
+    verdicts = stored_table(spark, name)
+    if verdicts is None:
+        judged = judge_batches(*tables, limit)
+        return Judgement(materialize(judged.verdicts, table_location(spark, name)), judged.requests)
+    return Judgement(verdicts, distinct_requests(tables[0]))
 
 
 def admitted_requests(j: Judgement) -> DataFrame:
@@ -343,11 +367,10 @@ def admit_enrollment_batches(spark: SparkSession, tables_dir: str, limit: int =
     Writes the admitted requests to the enrollment table and the audit rows of
     rejected batches; nothing of a rejected batch reaches the enrollment table."""
     j = _judge_tables(spark, tables_dir, limit)
-    verdicts = materialize(j.verdicts, table_location(spark, "enrollment_verdicts"))
     materialize(admitted_requests(j), enrollment_path or table_location(spark, "enrollments"))
     materialize(audit_rows(j, Sales(spark, tables_dir).table("course_class")),
                 audit_path or table_location(spark, "enrollment_audit"))
-    return verdicts
+    return j.verdicts
 
 
 def audit_rejected_classes(spark: SparkSession, tables_dir: str, limit: int = CLASS_LIMIT,
@@ -364,3 +387,17 @@ def admitted_enrollments(spark: SparkSession, tables_dir: str, limit: int = CLAS
     """The enrollment table after judging every batch: the non-ignored requests of admitted batches."""
     j = _judge_tables(spark, tables_dir, limit)
     return materialize(admitted_requests(j), enrollment_path or table_location(spark, "enrollments"))
+
+
+def class_seat_use(spark: SparkSession, tables_dir: str, limit: int = CLASS_LIMIT) -> DataFrame:
+    """Per class, the requests that admission granted and those it refused, by the reason of their batch, with
+    the seats still free. Classes nobody asked for are listed too; requests for unknown classes are not."""
+    j = _judge_tables(spark, tables_dir, limit)
+    asked = j.requests.select("batch_id", "class_id").join(j.verdicts.select("batch_id", "reason"), "batch_id")
+    counts = asked.groupBy("class_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("admitted"),
+        *[F.count_if(F.col("reason") == rule).alias(f"refused_{rule.split('_')[0].replace('unpaid', 'fine')}") for rule in RULES])
+    names = ["admitted", "refused_fine", "refused_building", "refused_capacity"]
+    classes = Sales(spark, tables_dir).table("course_class").select("class_id", "course_code", "department_id", "semester", "capacity")
+    return classes.join(counts, "class_id", "left").na.fill(0, names).select(
+        *classes.columns, *names, (F.col("capacity") - F.col("admitted")).alias("free_seats"))

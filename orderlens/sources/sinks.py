@@ -9,9 +9,11 @@ such folder gets a fresh private one.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +59,22 @@ def current_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/run={latest}")
 
 
+def stored_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """:func:`current_table`, or None where no version has been finished."""
+    try:
+        return current_table(spark, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A digest of the rows of some tables, whatever their order: equal tables have equal digests."""
+    totals = [t.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)")), F.bit_xor(F.xxhash64(F.lit(1), *t.columns))).first() for t in tables]
+    return hashlib.sha256(repr([tuple(map(str, row)) for row in totals]).encode()).hexdigest()[:16]
+
+
 def new_snapshot_location(spark: SparkSession, name: str) -> str:
     """A location no earlier run has used, for a snapshot that must not overwrite its input."""
     return f"{shared_root(spark)}/snapshots/{name}/run={run_id()}"

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from orderlens.plans.enrollment import CLASS_LIMIT, admitted_requests, audit_rows, judge_batches
+from orderlens.plans.enrollment import CLASS_LIMIT, SEATS_SCHEMA, admitted_requests, audit_rows, judge_batches, seats_taken
 from orderlens.sources.tables import SCHEMAS, scan_table
-from orderlens.streaming.state import Epoch, read_epochs, run_available, stream_root, table_stream
+from orderlens.streaming.state import Epoch, read_epochs, read_latest, run_available, stream_root, table_stream
 
 VERDICT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -32,9 +32,11 @@ def stream_enrollment_admission(spark: SparkSession, tables_dir: str, source_dir
 
     A request batch is judged with the requests that arrive in its first micro-batch, and a
     micro-batch may hold several batches. Requests of a batch judged before are ignored, so
-    nothing of a rejected batch is ever enrolled. Returns every verdict so far."""
+    nothing of a rejected batch is ever enrolled. What earlier micro-batches admitted is kept as one row
+    of counters per class, so their requests are not read again. Returns every verdict so far."""
     root = stream_root(spark, "enrollment_admission", state_dir)
     verdicts_path, admitted_path, audit_path = f"{root}/verdicts", f"{root}/enrollments", f"{root}/audit"
+    seats_path = f"{root}/seats"
     # A request id seen before is ignored: delivered ids are kept in the stream's state store
     # (repeats of a request are exact copies), so no micro-batch re-reads earlier requests.
     fresh = table_stream(spark, tables_dir, "enrollment_request", source_dir, max_files_per_trigger).dropDuplicates(
@@ -48,14 +50,16 @@ def stream_enrollment_admission(spark: SparkSession, tables_dir: str, source_dir
         s = e.spark
         classes = scan_table(s, tables_dir, "course_class")
         judged_before = read_epochs(s, root, verdicts_path, VERDICT_SCHEMA, before=epoch).select("batch_id")
+        seats = read_latest(s, root, seats_path, SEATS_SCHEMA, before=epoch)
         judged = judge_batches(
             batch.join(judged_before, "batch_id", "left_anti").select(batch.columns), classes, scan_table(s, tables_dir, "student_fine"), limit,
-            history=read_epochs(s, root, admitted_path, ADMITTED_SCHEMA, before=epoch).drop("epoch"),
+            seats=seats,
         )
         logged = read_epochs(s, root, audit_path, AUDIT_SCHEMA, before=epoch).select("class_id")
         e.write(judged.verdicts, verdicts_path)
         e.write(admitted_requests(judged), admitted_path)
         e.write(audit_rows(judged, classes).join(logged, "class_id", "left_anti"), audit_path)
+        e.write(seats_taken(judged, classes, seats), seats_path)
         e.commit()
 
     run_available(fresh, handle, f"{root}/checkpoint")

@@ -1,136 +1,113 @@
 """Order shipping fees kept current while order-line changes arrive as a stream.
 
-State: the lines as they stood when the stream started (written once), a log
-of the changes that took effect (one folder per micro-batch) and the refreshed
-fees of the orders each micro-batch touched (one folder per micro-batch). A
-micro-batch never rewrites the line table: it reads the base lines and the log
-only for the orders it touches. A change whose ``change_seq`` is not greater
-than the last one applied to its line - a late or repeated change - has no
-effect. The current fee of an order is its base fee unless a micro-batch
-refreshed it; then it is the latest refresh. Orders that came after the stream started have
-no stored fee unless one of their lines changed; theirs is computed when the fees are read.
+The stream keeps two tables of state, both filed in buckets of neighbouring ids: the order,
+quantity and last applied change of each line, and the total quantity of each order. They begin with
+the lines as they stood when the stream started. A micro-batch reads the buckets of the lines and orders
+that it touches, adds the differences its changes make, and writes the new rows; newer rows replace older
+ones when they are read. A change whose ``change_seq`` is not greater than the last one applied to its
+line - a late or repeated change - has no effect. Fees are not stored: an order's value can be revised at any
+time, so the rate is chosen when the fees are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.plans.fees import latest_changes, order_fees, with_refreshed
+from orderlens.plans.fees import fees_of_quantities, latest_changes
 from orderlens.plans.model import current_orders, distinct_lines, sales_sql
 from orderlens.sources.sinks import cut_lineage
-from orderlens.sources.tables import SCHEMAS, scan_table
+from orderlens.sources.tables import scan_table
 from orderlens.streaming.state import Epoch, read_epochs, run_available, stream_root, table_stream
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("sales_order_detail_id", T.LongType()),
-    T.StructField("change_seq", T.LongType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("sales_order_id", T.LongType()),
-    T.StructField("product_id", T.LongType()),
-    T.StructField("order_qty", T.IntegerType()),
-    T.StructField("unit_price", T.DecimalType(19, 4)),
-    T.StructField("changed_at", T.TimestampNTZType()),
-])
-FEE_SCHEMA = T.StructType([
-    T.StructField("sales_order_id", T.LongType()),
-    T.StructField("total_quantity", T.LongType()),
-    T.StructField("fee", T.DecimalType(19, 4)),
-])
-
-
-def _base(spark: SparkSession, tables_dir: str, root: str, threshold: int) -> tuple[DataFrame, DataFrame]:
-    """The starting lines and their fees, written once as the stream's epoch -1; a restart
-    finds them committed and reads them back."""
-    start = Epoch(spark, root, -1)
-    if not start.done():
-        lines = distinct_lines(scan_table(spark, tables_dir, "order_detail"))
-        start.write(lines, f"{root}/base_lines")
-        stored = _written_by(spark, f"{root}/base_lines", start)
-        orders = current_orders(scan_table(spark, tables_dir, "order_header"))
-        start.write(order_fees(orders, stored, threshold), f"{root}/base_fees")
-        start.commit()
-    lines = read_epochs(spark, root, f"{root}/base_lines", SCHEMAS["order_detail"]).drop("epoch")
-    fees = read_epochs(spark, root, f"{root}/base_fees", FEE_SCHEMA).drop("epoch")
-    return lines, fees
+LINE_STATE = T.StructType().add("sales_order_detail_id", "long").add("change_seq", "long").add("present", "boolean").add(
+    "sales_order_id", "long").add("order_qty", "integer").add("bucket", "long")
+# A total has no value when none of the order's lines has a quantity, so these are counted.
+ORDER_STATE = T.StructType().add("sales_order_id", "long").add("quantity", "long").add("counted", "long").add("bucket", "long")
+LINES_PER_BUCKET = 250_000
+ORDERS_PER_BUCKET = 50_000
+
+
+def _bucket(key: str, size: int) -> Column:
+    return F.floor(F.col(key) / size).cast("bigint").alias("bucket")
+
+
+def _in_buckets(state: DataFrame, touched: DataFrame) -> DataFrame:
+    """The state rows of the touched buckets; their numbers go into the scan, which opens only their folders."""
+    return state.where(F.col("bucket").isin([r.bucket for r in touched.select("bucket").distinct().collect()]))
 
 
-def _written_by(spark: SparkSession, path: str, attempt: Epoch) -> DataFrame:
-    """Rows this attempt wrote, before it commits."""
-    return spark.read.schema(SCHEMAS["order_detail"]).parquet(
-        f"{path}/epoch={attempt.epoch}/attempt={attempt.attempt}"
-    )
+def _newest_lines(state: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("change_seq", "present", "sales_order_id", "order_qty"))
+    return state.groupBy("sales_order_detail_id").agg(newest.alias("old"))
 
 
-def _latest_per_line(log: DataFrame) -> DataFrame:
-    return latest_changes(log)
+def _newest_totals(state: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("epoch", "quantity", "counted"))
+    return state.groupBy("sales_order_id").agg(newest.alias("t")).select("sales_order_id", "t.quantity", "t.counted")
 
 
-def _lines_now(base: DataFrame, log: DataFrame) -> DataFrame:
-    """Order and quantity of every line, given the latest change of each changed one."""
-    return (
-        base.join(log.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
-        .select("sales_order_id", "order_qty")
-        .unionByName(log.where(F.col("op") != "D").select("sales_order_id", "order_qty"))
-    )
+def _totals(parts: DataFrame) -> DataFrame:
+    totals = parts.groupBy("sales_order_id").agg(F.sum("quantity").alias("quantity"), F.sum("counted").alias("counted"))
+    return totals.select("*", _bucket("sales_order_id", ORDERS_PER_BUCKET))
+
+
+def _share(order: str, quantity: str, sign: int) -> list[Column]:
+    """What a line adds to the totals of its order, or takes away from them."""
+    return [F.col(order).alias("sales_order_id"), (sign * F.coalesce(quantity, F.lit(0))).cast("bigint").alias("quantity"),
+            (sign * F.col(quantity).isNotNull().cast("bigint")).alias("counted")]
+
+
+def _start(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Store the starting lines and totals once, as the stream's epoch -1."""
+    start = Epoch(spark, root, -1)
+    if start.done():
+        return
+    lines = distinct_lines(scan_table(spark, tables_dir, "order_detail"))
+    state = lines.select("sales_order_detail_id", F.lit(None).cast("bigint").alias("change_seq"), F.lit(True).alias("present"),
+                         "sales_order_id", "order_qty", _bucket("sales_order_detail_id", LINES_PER_BUCKET))
+    start.write(state, f"{root}/lines", bucket="bucket")
+    start.write(_totals(lines.select(*_share("sales_order_id", "order_qty", 1))), f"{root}/totals", bucket="bucket")
+    start.commit()
 
 
 def stream_shipping_fees(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                          state_dir: str | None = None, max_files_per_trigger: int | None = None,
                          threshold: int = 600) -> DataFrame:
-    """Apply arriving line changes and refresh the fees of the orders each micro-batch touches;
-    returns every order's current quantity and fee after everything available."""
+    """Apply arriving line changes to the quantities of the orders each micro-batch touches; returns
+    every order's current quantity and fee after everything available."""
     root = stream_root(spark, "shipping_fees", state_dir)
-    log_path, fees_path = f"{root}/changes", f"{root}/fees"
-    _base(spark, tables_dir, root, threshold)
+    lines_path, totals_path = f"{root}/lines", f"{root}/totals"
+    _start(spark, tables_dir, root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         e = Epoch(batch.sparkSession, root, epoch)
         if e.done():
             return
         s = e.spark
-        base, _ = _base(s, tables_dir, root, threshold)
-        applied = _latest_per_line(read_epochs(s, root, log_path, LOG_SCHEMA, before=epoch).drop("epoch"))
-        incoming = latest_changes(batch)
-        effective = cut_lineage(
-            incoming.join(applied.select("sales_order_detail_id", F.col("change_seq").alias("__prev")),
-                          "sales_order_detail_id", "left")
-            .where(F.col("__prev").isNull() | (F.col("change_seq") > F.col("__prev")))
-            .drop("__prev")
-        )
-        touched = effective.select("sales_order_detail_id")
-        prior = applied.join(touched, "sales_order_detail_id", "left_semi")
-        before = (
-            prior.where(F.col("op") != "D").select("sales_order_id")
-            .unionByName(
-                base.join(touched, "sales_order_detail_id", "left_semi")
-                .join(prior.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
-                .select("sales_order_id")
-            )
-        )
-        after = effective.where(F.col("op") != "D").select("sales_order_id")
-        affected = before.unionByName(after).distinct()
-        log = _latest_per_line(applied.unionByName(effective))
-        lines_now = _lines_now(base, log).join(affected, "sales_order_id", "left_semi")
-        orders = current_orders(scan_table(s, tables_dir, "order_header")).join(affected, "sales_order_id", "left_semi")
-        e.write(effective, log_path)
-        e.write(order_fees(orders, lines_now, threshold), fees_path)
+        incoming = cut_lineage(latest_changes(batch).select(
+            "sales_order_detail_id", "change_seq", (F.col("op") != "D").alias("present"), "sales_order_id", "order_qty",
+            _bucket("sales_order_detail_id", LINES_PER_BUCKET)))
+        lines = _in_buckets(read_epochs(s, root, lines_path, LINE_STATE, before=epoch), incoming)
+        known = _newest_lines(lines.join(incoming.select("sales_order_detail_id"), "sales_order_detail_id", "left_semi"))
+        effective = cut_lineage(incoming.join(known, "sales_order_detail_id", "left").where(
+            F.col("old.change_seq").isNull() | (F.col("change_seq") > F.col("old.change_seq"))))
+        # A line leaves the order it was in and joins the one the change names, often the same.
+        left = effective.where("old.present").select(*_share("old.sales_order_id", "old.order_qty", -1))
+        joined = effective.where("present").select(*_share("sales_order_id", "order_qty", 1))
+        difference = cut_lineage(_totals(left.unionByName(joined)))
+        totals = _in_buckets(read_epochs(s, root, totals_path, ORDER_STATE, before=epoch), difference)
+        before = _newest_totals(totals.join(difference.select("sales_order_id"), "sales_order_id", "left_semi"))
+        e.write(effective.drop("old"), lines_path, bucket="bucket")
+        e.write(_totals(before.unionByName(difference.drop("bucket"))), totals_path, bucket="bucket")
         e.commit()
 
     run_available(table_stream(spark, tables_dir, "detail_change", source_dir, max_files_per_trigger), handle,
                   f"{root}/checkpoint")
-    refreshed = read_epochs(spark, root, fees_path, FEE_SCHEMA)
-    newest = refreshed.groupBy("sales_order_id").agg(F.max(F.struct("epoch", "total_quantity", "fee")).alias("f")).select(
-        "sales_order_id", "f.total_quantity", "f.fee"
-    )
-    base, base_fees = _base(spark, tables_dir, root, threshold)
-    known = with_refreshed(base_fees, newest)
-    later = cut_lineage(current_orders(scan_table(spark, tables_dir, "order_header")).select("sales_order_id", "total_due").join(
-        known.select("sales_order_id"), "sales_order_id", "left_anti"))
-    log = _latest_per_line(read_epochs(spark, root, log_path, LOG_SCHEMA).drop("epoch"))
-    lines = _lines_now(base, log).join(later.select("sales_order_id"), "sales_order_id", "left_semi")
-    return known.unionByName(order_fees(later, lines, threshold))
+    quantity = F.when(F.col("counted") > 0, F.col("quantity")).alias("total_quantity")
+    totals = _newest_totals(read_epochs(spark, root, totals_path, ORDER_STATE)).select("sales_order_id", quantity)
+    return fees_of_quantities(current_orders(scan_table(spark, tables_dir, "order_header")), totals, threshold)
 
 
 # Fees over the lines after every change, for every current order.

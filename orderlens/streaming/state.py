@@ -71,9 +71,13 @@ class Epoch:
         """True when an earlier attempt already committed this micro-batch."""
         return committed(self.spark, self.root).where(F.col("epoch") == self.epoch).limit(1).count() > 0
 
-    def write(self, df: DataFrame, path: str) -> None:
-        """Store this attempt's rows for one output table, in a folder no one wrote before."""
-        df.write.mode("errorifexists").parquet(f"{path}/epoch={self.epoch}/attempt={self.attempt}")
+    def write(self, df: DataFrame, path: str, bucket: str | None = None) -> None:
+        """Store this attempt's rows for one output table, in a folder no one wrote before.
+
+        With ``bucket``, a column of the rows, each of its values gets a folder of its own, which
+        readers can pick out."""
+        writer = (df.repartition(bucket).write.partitionBy(bucket) if bucket else df.write).mode("errorifexists")
+        writer.parquet(f"{path}/epoch={self.epoch}/attempt={self.attempt}")
 
     def commit(self) -> None:
         """Make every output of this attempt visible at once."""
@@ -109,6 +113,12 @@ def read_epochs(spark: SparkSession, root: str, path: str, schema: T.StructType,
     return df if before is None else df.where(F.col("epoch") < before)
 
 
+def read_latest(spark: SparkSession, root: str, path: str, schema: T.StructType, before: int) -> DataFrame:
+    """The rows that the last committed micro-batch before ``before`` wrote to one output table."""
+    last = committed(spark, root).where(F.col("epoch") < before).agg(F.max("epoch")).first()[0]
+    return read_epochs(spark, root, path, schema).where(F.col("epoch") == F.lit(last)).drop("epoch")
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available in the source, one ``handler`` call per micro-batch, then stop."""
     query = (

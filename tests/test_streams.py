@@ -1,6 +1,9 @@
 """Streaming jobs equal their batch forms, whatever the micro-batch split, and survive restarts."""
 
+import datetime as dt
 import os
+import re
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +14,8 @@ from orderlens.plans import curation
 from orderlens.plans.enrollment import admitted_requests, audit_rows, judge_batches
 from orderlens.sources.tables import scan_table
 from orderlens.streaming import admission, documents, lines, orders, shipping
+from orderlens.streaming.state import Epoch, read_epochs
+from tests.builders import write_tables
 from tests.oracle import assert_same, canon
 
 
@@ -65,6 +70,28 @@ def test_shipping_stream_has_orders_that_came_after_it_started(spark, data_root,
     assert_same(shipping.stream_shipping_fees(spark, d, source_dir=src, state_dir=state), shipping.STREAM_SHIPPING_FEES_SQL, d)
 
 
+def test_shipping_stream_follows_revised_order_values(spark, scratch):
+    at = dt.datetime(2024, 1, 1)
+    order = dict(sales_order_id=1, customer_id=1, account_number="a", order_date=at, status=5, ship_to_state_id=1, total_due=Decimal(100), modified_at=at)
+    lines = [dict(sales_order_detail_id=i, sales_order_id=1, product_id=1, order_qty=i, modified_at=at) for i in (1, 2)]
+    change = dict(change_seq=1, op="U", sales_order_detail_id=2, sales_order_id=1, product_id=1, order_qty=4, changed_at=at)
+    d = write_tables(spark, f"{scratch}/tables", {"order_header": [order], "order_detail": lines, "detail_change": [change]})
+    fee = lambda tables: [tuple(r) for r in shipping.stream_shipping_fees(spark, tables, source_dir=f"{d}/detail_change.parquet", state_dir=f"{scratch}/state").collect()]
+    assert fee(d) == [(1, 5, Decimal(20))]
+    revised = write_tables(spark, f"{scratch}/revised", {"order_header": [order, order | dict(total_due=Decimal(900), modified_at=at + dt.timedelta(1))]})
+    assert fee(revised) == [(1, 5, Decimal(10))]
+
+
+def test_shipping_stream_reads_only_the_buckets_it_touches(spark, scratch, capsys):
+    epoch, path = Epoch(spark, scratch, 0), f"{scratch}/totals"
+    epoch.write(spark.range(500_000).selectExpr("id as sales_order_id", "id as quantity", "1L as counted", "id div 50000 as bucket"), path, bucket="bucket")
+    epoch.commit()
+    some = shipping._in_buckets(read_epochs(spark, scratch, path, shipping.ORDER_STATE), spark.createDataFrame([(3,), (3,)], "bucket bigint"))
+    assert some.count() == 50_000
+    some.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+L? (= 3|IN \(3\))", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_order_upsert_stream_equals_batch(spark, data_root, scratch, scale):
     d = f"{data_root}/{scale}"
@@ -141,8 +168,6 @@ def test_admission_stream_equals_batch(spark, data_root, scratch, scale, limit):
 def test_uncommitted_attempts_stay_invisible(spark, scratch):
     from pyspark.sql import types as T
 
-    from orderlens.streaming.state import Epoch, read_epochs
-
     schema = T.StructType([T.StructField("k", T.LongType())])
     root, path = f"{scratch}/state", f"{scratch}/state/out"
     failed = Epoch(spark, root, 0)
