@@ -38,13 +38,14 @@ def between_cycles(edges: DataFrame, parent: str, child: str) -> DataFrame:
     return left
 
 
-def expand_hierarchy(edges: DataFrame, roots: DataFrame, parent: str, child: str) -> DataFrame:
+def expand_hierarchy(edges: DataFrame, roots: DataFrame, parent: str, child: str, merge: bool = False) -> DataFrame:
     """Every path down from each root, one row per path end: ``root_id``, the edge's columns
     and ``level`` (edges leaving the root are level 0).
 
     Paths are not merged: a node reached by two paths, or an edge listed twice,
-    gives two rows. Edges with a cycle, below a root or not, raise :class:`CycleError`
-    before the walk begins.
+    gives two rows. With ``merge``, the paths that reach a node at the same level go on as one, so an
+    edge is listed once per root and level, and the walk costs no more than that however many paths there
+    are. Edges with a cycle, below a root or not, raise :class:`CycleError` before the walk begins.
     """
     if not between_cycles(edges, parent, child).isEmpty():
         raise CycleError(f"the links from {parent} to {child} hold a cycle")
@@ -56,8 +57,9 @@ def expand_hierarchy(edges: DataFrame, roots: DataFrame, parent: str, child: str
     depth = 0
     while not frontier.isEmpty():
         depth += 1
+        reached = frontier.select("root_id", F.col(child).alias("__from"))
         frontier = cut_lineage(
-            frontier.select("root_id", F.col(child).alias("__from"))
+            (reached.distinct() if merge else reached)
             .join(edges, F.col("__from") == F.col(parent), "inner")
             .drop("__from")
             .withColumn("level", F.lit(depth))

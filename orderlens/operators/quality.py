@@ -41,15 +41,11 @@ def not_in(left: DataFrame, col: str, values: DataFrame, value_col: str) -> Data
     """SQL ``NOT IN`` with its NULL rule: a NULL among the values removes every row, and a
     NULL on the left never qualifies. Without any values every row stays.
 
-    When the values hold no NULL this is a plain anti-join, which can shuffle
-    rather than broadcast the values."""
-    if values.isEmpty():
-        return left
-    if not values.where(F.col(value_col).isNull()).isEmpty():
-        return left.limit(0)
-    return left.where(F.col(col).isNotNull()).join(
-        values.select(F.col(value_col).alias(col)).distinct(), col, "left_anti"
-    )
+    A scalar subquery tells whether there are values and a NULL among them; the rest is a plain
+    anti-join, which can shuffle rather than broadcast the values."""
+    holds_null = values.agg(F.bool_or(F.col(value_col).isNull())).scalar()
+    apart = left.join(values.select(F.col(value_col).alias(col)).distinct(), col, "left_anti").select(left.columns)
+    return apart.where(holds_null.isNull() | (~holds_null & F.col(col).isNotNull()))
 
 
 def assign_keys(new: DataFrame, order: Sequence[str], start: int | Column = 0, name: str = "key") -> DataFrame:

@@ -94,24 +94,23 @@ def rank_by_range(df: DataFrame, partition: Sequence[str], metric: str, name: st
     """Rank with gaps by ``metric`` descending (NULL last) within each ``partition`` group, for
     groups too large for one task, such as every customer of a year.
 
-    Rows are range-partitioned on the groups and the metric, so equal keys share a
-    partition and partitions follow the ranking order. Each row's rank is its rank
-    inside its (partition, group) plus the number of rows of its group in earlier
-    partitions; only those per-partition counts are gathered. The tagged rows are
-    checkpointed, so a recomputed task cannot move a row to another partition.
+    Only the distinct values of the metric are ranked, each with its number of rows, so any number of
+    equal rows counts as one. The values are range-partitioned on the groups and the metric, so that
+    partitions follow the ranking order. A value's rank is one more than the rows of the larger values in its
+    partition and of its group in earlier partitions; only those per-partition counts are gathered. The
+    rows are checkpointed, since they are read twice: to count the values, and to take their ranks.
     """
+    rows = cut_lineage(df)
     order = [F.col(p) for p in partition] + [F.col(metric).desc_nulls_last()]
-    tagged = cut_lineage(df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
-    local = F.rank().over(Window.partitionBy("__part", *partition).orderBy(F.col(metric).desc_nulls_last()))
-    earlier = Window.partitionBy(*partition).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    values = rows.groupBy(*partition, metric).agg(F.count(F.lit(1)).alias("__n"))
+    tagged = cut_lineage(values.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
+    before = lambda w: F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = (
-        tagged.groupBy("__part", *partition).agg(F.count(F.lit(1)).alias("__n"))
-        .withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-        .drop("__n")
-    )
-    return (
-        tagged.withColumn("__local", local)
-        .join(offsets, ["__part", *partition], "inner")
-        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
-        .drop("__part", "__local", "__offset")
+        tagged.groupBy("__part", *partition).agg(F.sum("__n").alias("__n"))
+        .select("__part", *partition, before(Window.partitionBy(*partition).orderBy("__part")).alias("__offset"))
     )
+    larger = before(Window.partitionBy("__part", *partition).orderBy(F.col(metric).desc_nulls_last()))
+    ranks = tagged.withColumn("__larger", larger).join(offsets, ["__part", *partition], "inner").select(
+        *[F.col(c).alias(f"__{c}") for c in (*partition, metric)], (F.col("__offset") + F.col("__larger") + 1).cast("int").alias(name))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in (*partition, metric)]
+    return rows.join(ranks, same).select(*df.columns, name)

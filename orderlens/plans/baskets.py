@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import after_day, on_calendar_day
 from orderlens.functions.money import truncated_percent, whole
 from orderlens.operators.ranking import rank_within, top_k_per_group
-from orderlens.plans.model import Sales, sales_sql
+from orderlens.plans.model import Sales, order_lines, sales_sql
 
 
 def _key(colour: str) -> str:
@@ -37,9 +37,8 @@ def wide_basket_sales(spark: SparkSession, tables_dir: str, colour: str = "black
     order's value is then summed once."""
     sales = Sales(spark, tables_dir)
     day_orders = sales.orders().where(on_calendar_day("order_date", month, day))
-    lines = _coloured_lines(Sales(spark, tables_dir), "territory_id", "total_due").join(
-        day_orders.select("sales_order_id"), "sales_order_id", "left_semi"
-    )
+    lines = order_lines(day_orders, sales.lines(), ["territory_id", "total_due"]).join(
+        sales.products().select("product_id", "colour"), "product_id", "left")
     per_order = lines.groupBy("sales_order_id", "territory_id", "total_due").agg(
         F.bool_or(F.col("colour") == _key(colour)).alias("has_colour"),
         F.count_distinct("product_id").alias("n_products"),

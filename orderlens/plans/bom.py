@@ -26,10 +26,10 @@ def top_assemblies(links: DataFrame) -> DataFrame:
     return assemblies.join(links.select(F.col("component_id").alias("root_id")), "root_id", "left_anti")
 
 
-def _walk(links: DataFrame) -> DataFrame:
+def _walk(links: DataFrame, merge: bool = False) -> DataFrame:
     return expand_hierarchy(
         links.select("bill_of_materials_id", "product_assembly_id", "component_id", "per_assembly_qty"),
-        top_assemblies(links), "product_assembly_id", "component_id",
+        top_assemblies(links), "product_assembly_id", "component_id", merge,
     )
 
 
@@ -83,7 +83,7 @@ def priciest_component_per_level(spark: SparkSession, tables_dir: str) -> DataFr
         F.col("product_id").alias("component_id"), "name", "list_price"
     )
     reached = (
-        _walk(links).select("root_id", F.col("level").cast("int").alias("level"), "component_id").distinct()
+        _walk(links, merge=True).select("root_id", F.col("level").cast("int").alias("level"), "component_id").distinct()
         .join(products, "component_id", "inner")
         .where(F.col("list_price") > 0)
     )
@@ -111,7 +111,7 @@ def priciest_component_per_level_pruned(spark: SparkSession, tables_dir: str) ->
     priced = links.join(prices, "component_id", "inner").where(F.col("list_price") != 0)
     reached = expand_hierarchy(
         priced.select("bill_of_materials_id", "product_assembly_id", "component_id", "per_assembly_qty", "list_price"),
-        roots, "product_assembly_id", "component_id",
+        roots, "product_assembly_id", "component_id", merge=True,
     )
     best = top_k_per_group(
         reached.select(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.plans.model import Sales, sales_sql
-from orderlens.sources.sinks import append_rows, table_location
+from orderlens.sources.sinks import append_rows, shared_root
 
 LOG_SCHEMA = (
     "change_seq bigint, sales_order_detail_id bigint, effect string, old_order_id bigint, new_order_id bigint, "
@@ -52,9 +54,9 @@ def stored_log(spark: SparkSession, log_path: str) -> DataFrame:
 def log_line_changes(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
     """Append every change of the feed to the change log, unless it is logged already, and return the log.
 
-    Give ``log_path`` to continue an existing log; without it a new one is begun."""
+    Without ``log_path``, each folder of tables has its own log under the shared root, which every run continues."""
     sales = Sales(spark, tables_dir)
-    path = log_path or table_location(spark, "line_change_log")
+    path = log_path or f"{shared_root(spark)}/logs/line_changes/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
     history = line_history(sales.table("order_detail"), sales.table("detail_change"))
     append_rows(history.join(stored_log(spark, path).select("change_seq"), "change_seq", "left_anti"), path)
     return stored_log(spark, path)

@@ -1,8 +1,8 @@
-"""Product reports for pricing and cross-selling: deep discounts, and products bought together."""
+"""Product reports for pricing, cross-selling and stock: deep discounts, products bought together, and dead stock."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.ranking import partition_aggregate, top_k_per_group
@@ -73,3 +73,50 @@ SELECT t.product_id, partner_id, together_count, together_count / n AS share,
 FROM t JOIN h ON h.product_id = t.product_id
 QUALIFY partner_rank <= 5
 """)
+
+
+def unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per territory and month with any order, the products on offer throughout that no order of the
+    territory named, with the last time one did before.
+
+    What was offered and what was sold become marks of one (territory, product, month), so one shuffle
+    finds both the gaps and the sale before each of them."""
+    sales = Sales(spark, tables_dir)
+    orders = sales.orders()
+    month_of = lambda date: F.date_trunc("month", date).cast("timestamp_ntz")
+    months = orders.select(month_of("order_date").alias("start")).distinct()
+    first, last = months.agg(F.min("start")).scalar(), months.agg(F.max("start")).scalar()
+    one_month = F.expr("interval 1 month")
+    product = sales.table("product").where("list_price > 0")
+    # A product is offered from the first whole month after its start on.
+    begin = month_of("sell_start_date")
+    begin = F.greatest(F.when(begin == F.col("sell_start_date"), begin).otherwise(begin + one_month), first)
+    final = F.least(F.coalesce(month_of("sell_end_date") - one_month, last), last)
+    offered = product.where(begin <= final).select("product_id", F.explode(F.sequence(begin, final, one_month)).alias("start"))
+    territories = sales.table("territory").agg(F.collect_list("territory_id")).scalar()
+    offered = offered.join(months, "start", "left_semi").select(F.explode(territories).alias("territory_id"), "product_id", "start", F.lit(True).alias("offered"), F.lit(None).cast("timestamp_ntz").alias("sold"))
+    named = sales.lines().where("product_id is not null").join(orders.where("territory_id is not null").select("sales_order_id", "territory_id", "order_date"), "sales_order_id")
+    named = named.select("territory_id", "product_id", month_of("order_date").alias("start"), F.lit(False).alias("offered"), F.col("order_date").alias("sold"))
+    marks = offered.unionByName(named).groupBy("territory_id", "product_id", "start").agg(F.bool_or("offered").alias("offered"), F.max("sold").alias("sold"))
+    earlier = Window.partitionBy("territory_id", "product_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    unsold = marks.withColumn("last_sold", F.max("sold").over(earlier)).where("offered and sold is null")
+    return unsold.join(product.select("product_id", "name", "list_price"), "product_id").select(
+        "territory_id", F.year("start").alias("year"), F.month("start").alias("month"), "product_id", "name", "list_price", "last_sold")
+
+
+UNSOLD_PRODUCTS_SQL = sales_sql("""
+WITH {views},
+m AS (SELECT DISTINCT date_trunc('month', order_date)::TIMESTAMP AS start FROM orders),
+s AS (SELECT territory_id, product_id, date_trunc('month', order_date)::TIMESTAMP AS start, max(order_date) AS sold
+      FROM order_lines WHERE product_id IS NOT NULL AND territory_id IS NOT NULL GROUP BY ALL),
+o AS (
+  SELECT t.territory_id, m.start, p.product_id, p.name, p.list_price
+  FROM m, territory t, product p
+  WHERE p.list_price > 0 AND p.sell_start_date <= m.start AND (p.sell_end_date IS NULL OR p.sell_end_date >= m.start + INTERVAL 1 MONTH)
+),
+g AS (SELECT o.* FROM o ANTI JOIN s USING (territory_id, product_id, start))
+SELECT g.territory_id, CAST(year(g.start) AS INTEGER) AS year, CAST(month(g.start) AS INTEGER) AS month, g.product_id, g.name, g.list_price,
+       max(s.sold) AS last_sold
+FROM g LEFT JOIN s ON s.territory_id = g.territory_id AND s.product_id = g.product_id AND s.start < g.start
+GROUP BY ALL
+""")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import to_day
 from orderlens.functions.money import integer_divide
+from orderlens.operators.quality import not_in
 from orderlens.plans.model import Sales, sales_sql
 
 
@@ -102,7 +103,7 @@ def quantity_in_capped_years(spark: SparkSession, tables_dir: str, cap: int = 15
         sales.lines().join(orders.select("sales_order_id", "year"), "sales_order_id", "inner")
         .groupBy("year").agg(F.sum("order_qty").alias("quantity"))
     )
-    return qty.join(capped, "year", "left_anti").orderBy(F.col("quantity").desc(), "year")
+    return not_in(qty, "year", capped, "year").orderBy(F.col("quantity").desc(), "year")
 
 
 def quantity_in_capped_years_sql(cap: int = 150000) -> str:

@@ -51,12 +51,39 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def current_table(spark: SparkSession, name: str) -> DataFrame:
-    """The latest finished version of a table written under :func:`table_location`.
+    """The latest finished version of a table written under :func:`table_location`, with the parts
+    replaced since (:func:`replace_parts`).
 
-    Only the record of finished versions and the latest one itself are read."""
+    Only the record of finished versions and the latest data themselves are read."""
     root = f"{shared_root(spark)}/tables/{name}"
-    latest = spark.read.schema("run string").parquet(f"{root}{FINISHED}").agg(F.max("run")).first()[0]
-    return spark.read.parquet(f"{root}/run={latest}")
+    finished = spark.read.schema("run string, part string").parquet(f"{root}{FINISHED}")
+    latest = finished.where("part is null").agg(F.max("run")).first()[0]
+    table = spark.read.parquet(f"{root}/run={latest}")
+    replaced = finished.where(F.col("part").isNotNull() & (F.col("run") > latest)).groupBy("part").agg(F.max("run").alias("run")).collect()
+    if not replaced:
+        return table
+    name_of_part = part_name([piece.partition("=")[0] for piece in replaced[0].part.split("/")])
+    current = table.where(~name_of_part.isin([r.part for r in replaced]))
+    for run in sorted({r.run for r in replaced}):
+        newer = spark.read.schema(table.schema).parquet(f"{root}/run={run}")
+        current = current.unionByName(newer.where(name_of_part.isin([r.part for r in replaced if r.run == run])))
+    return current
+
+
+def part_name(by: list[str]) -> Column:
+    """The name of a row's part, such as ``year=2024/month=3``."""
+    return F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in by])
+
+
+def replace_parts(df: DataFrame, name: str, by: list[str], parts: DataFrame) -> None:
+    """Put the rows of ``df`` in place of some parts of a stored table, leaving the files of the others alone.
+
+    The table is partitioned by ``by``, and ``parts`` lists the values to replace; one without rows in ``df``
+    becomes empty. Readers see all new parts at once."""
+    path = table_location(df.sparkSession, name)
+    df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
+    table, _, run = path.rpartition("/run=")
+    parts.select(F.lit(run).alias("run"), part_name(by).alias("part")).distinct().coalesce(1).write.mode("append").parquet(f"{table}{FINISHED}")
 
 
 def stored_table(spark: SparkSession, name: str) -> DataFrame | None:
@@ -80,15 +107,16 @@ def new_snapshot_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/snapshots/{name}/run={run_id()}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Store a result in a new folder and return it read back; an existing path is an error,
-    never overwritten. A version of a stored table is recorded once it is complete."""
+def materialize(df: DataFrame, path: str, by: list[str] | None = None) -> DataFrame:
+    """Store a result in a new folder, partitioned by the columns ``by`` if given, and return it read back;
+    an existing path is an error, never overwritten. A version of a stored table is recorded once it is complete."""
     spark = df.sparkSession
-    df.write.mode("errorifexists").parquet(path)
+    writer = (df.hint("rebalance", *by).write.partitionBy(*by) if by else df.write).mode("errorifexists")
+    writer.parquet(path)
     table, version, run = path.rpartition("/run=")
     if version:
         spark.range(1).select(F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(f"{table}{FINISHED}")
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns) if by else spark.read.parquet(path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ CASES = [
     (retention.lapsed_customers, retention.LAPSED_CUSTOMERS_SQL),
     (merchandising.deep_discount_lines, merchandising.DEEP_DISCOUNT_LINES_SQL),
     (merchandising.products_bought_together, merchandising.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (merchandising.unsold_products, merchandising.UNSOLD_PRODUCTS_SQL),
     (change_log.log_line_changes, change_log.LOG_LINE_CHANGES_SQL),
     (materials.roll_up_assembly_costs, materials.ROLL_UP_ASSEMBLY_COSTS_SQL),
     (materials.plan_component_demand, materials.PLAN_COMPONENT_DEMAND_SQL),

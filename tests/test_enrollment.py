@@ -132,3 +132,29 @@ def test_admission_on_random_conflicting_batches(spark, seed):
     got = {r["batch_id"]: (r["request_count"], r["admitted"], r["reason"]) for r in j.verdicts.collect()}
     want, _ = fold_in_order(requests, classes, fines, limit)
     assert got == want
+
+
+def test_seats_and_audit_follow_the_stored_verdicts(spark, data_root, monkeypatch):
+    d = f"{data_root}/odd"
+    en.admit_enrollment_batches(spark, d, limit=5)
+    # From here on the verdicts are only read.
+    monkeypatch.setattr(en, "judge_batches", None)
+    audited = {r.class_id for r in en.audit_rejected_classes(spark, d, limit=5).collect()}
+    seats = en.class_seat_use(spark, d, limit=5).collect()
+    asked = en.distinct_requests(scan_table(spark, d, "enrollment_request")).groupBy("class_id").count()
+    asked = {r.class_id: r["count"] for r in asked.collect()}
+    enrolled = en.admitted_enrollments(spark, d, limit=5).groupBy("class_id").count()
+    enrolled = {r.class_id: r["count"] for r in enrolled.collect()}
+    assert len(seats) == scan_table(spark, d, "course_class").count()
+    for r in seats:
+        assert r.admitted + r.refused_fine + r.refused_building + r.refused_capacity == asked.get(r.class_id, 0)
+        assert r.admitted == enrolled.get(r.class_id, 0) and r.free_seats == r.capacity - r.admitted >= 0
+        assert (r.class_id in audited) == (r.refused_building + r.refused_capacity > 0)
+
+
+def test_verdicts_of_other_tables_are_not_reused(spark, data_root):
+    tables = [scan_table(spark, f"{data_root}/odd", n) for n in ("enrollment_request", "course_class")]
+    from orderlens.sources.sinks import fingerprint
+
+    assert fingerprint(*tables) == fingerprint(*[t.orderBy(t.columns[-1]) for t in tables])
+    assert fingerprint(*tables) != fingerprint(tables[0].where("request_id <> 7"), tables[1]) != fingerprint(*tables[::-1])

@@ -10,6 +10,7 @@ CASES = [
     ("curate_order_headers", curation.curate_order_headers, curation.CURATE_ORDER_HEADERS_SQL),
     ("curate_order_lines", curation.curate_order_lines, curation.CURATE_ORDER_LINES_SQL),
     ("build_sales_fact", curation.build_sales_fact, curation.BUILD_SALES_FACT_SQL),
+    ("refresh_sales_fact", curation.refresh_sales_fact, curation.REFRESH_SALES_FACT_SQL),
     ("check_person_columns", checks.check_person_columns, checks.CHECK_PERSON_COLUMNS_SQL),
     ("check_duplicate_keys", checks.check_duplicate_keys, checks.CHECK_DUPLICATE_KEYS_SQL),
     ("check_orphan_references", checks.check_orphan_references, checks.CHECK_ORPHAN_REFERENCES_SQL),

@@ -42,3 +42,19 @@ def test_all_colours_equals_intersection_of_buyers(spark, data_root):
     red = baskets.bought_all_colors(spark, d, colours=("red",), after="2023-01-01")
     black = baskets.bought_all_colors(spark, d, colours=("black",), after="2023-01-01")
     assert sorted(got.collect()) == sorted(red.intersect(black).collect()) and got.count() > 0
+
+
+def test_ranks_of_many_equal_rows(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from orderlens.operators.ranking import rank_by_range
+
+    rng = random.Random(1)
+    # Half of the rows of a year have one value; others have none.
+    rows = [(rng.choice([2023, 2024, None]), rng.choice([5, 5, 5, None, rng.randint(0, 9)]), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "year int, spend int, id int")
+    want = df.withColumn("rank", F.rank().over(Window.partitionBy("year").orderBy(F.col("spend").desc_nulls_last())))
+    assert sorted(map(str, rank_by_range(df, ["year"], "spend").collect())) == sorted(map(str, want.collect()))

@@ -8,10 +8,11 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.operators.hierarchy import CycleError
 from orderlens.operators.quality import not_in
-from orderlens.plans import baskets, bom, curation, fees, leaderboards
+from orderlens.plans import baskets, bom, change_log, curation, fees, leaderboards
 from orderlens.sources.sinks import current_table, materialize, table_location
 from orderlens.streaming import admission, orders
 from tests.builders import write_tables
@@ -115,3 +116,67 @@ def test_a_customer_of_every_month_is_found(spark, scratch):
     product = [dict(product_id=1, name="p", color="Red", list_price=Decimal(5))]
     d = write_tables(spark, scratch, {"order_header": header, "order_detail": detail, "customer_account": account, "person": person, "product": product})
     assert [tuple(r) for r in baskets.every_month_buyers(spark, d, min_customers=1).collect()] == [("red", 2)]
+
+
+def _order(i, at, **more):
+    return dict(sales_order_id=i, customer_id=1, account_number="a", order_date=at, status=5, ship_to_state_id=1, total_due=Decimal(5), modified_at=at) | more
+
+
+def _line(i, order, qty, price=1):
+    return dict(sales_order_detail_id=i, sales_order_id=order, product_id=1, order_qty=qty, unit_price=Decimal(price), modified_at=dt.datetime(2024, 1, 1))
+
+
+def _change(seq, op, line):
+    return {k: v for k, v in line.items() if k != "modified_at"} | dict(change_seq=seq, op=op, changed_at=dt.datetime(2024, 4, 1))
+
+
+def test_refreshing_the_sales_fact_rewrites_only_changed_months(spark, scratch):
+    orders = [_order(m, dt.datetime(2024, m, 2)) for m in (1, 2, 3, 4)]
+    lines = [_line(1, 1, 2), _line(2, 2, 3), _line(3, 3, 4), _line(4, 3, 5), _line(5, 4, 1)]
+    # Line 1 stays as it is, 3 grows, 4 moves to February's order, 5 is deleted and leaves April empty, 6 is new.
+    changes = [_change(1, "U", lines[0]), _change(2, "U", _line(3, 3, 9)), _change(3, "U", _line(4, 2, 5)), _change(4, "D", lines[4]), _change(5, "I", _line(6, 3, 7))]
+    d = write_tables(spark, f"{scratch}/tables", {"order_header": orders, "order_detail": lines, "detail_change": changes, "product": [dict(product_id=1, name="p", list_price=Decimal(1))], "territory": []})
+    report = {r.order_month: tuple(r)[2:] for r in curation.refresh_sales_fact(spark, d).collect()}
+    assert report == {1: (1, 2, 0, 0), 2: (2, 8, 1, 5), 3: (2, 16, 0, 7), 4: (0, 0, -1, -1)}
+
+    fact = current_table(spark, "sales_fact")
+    files = {(r.order_month, os.path.dirname(r.f)) for r in fact.select("order_month", F.input_file_name().alias("f")).collect()}
+    runs = {month: folder.split("run=")[1].split("/")[0] for month, folder in files}
+    assert sorted(runs) == [1, 2, 3] and runs[1] < runs[2] == runs[3]
+    fees.merge_line_changes(spark, d, f"{scratch}/after/order_detail.parquet")
+    write_tables(spark, f"{scratch}/after", {"order_header": orders, "detail_change": [_change(9, "D", lines[1])], "product": [dict(product_id=1, name="p", list_price=Decimal(1))], "territory": []})
+    rebuilt = curation.build_sales_fact(spark, f"{scratch}/after", f"{scratch}/rebuilt")
+    assert sorted(fact.select(rebuilt.columns).collect()) == sorted(rebuilt.collect())
+
+    # A second day goes on from the stored table.
+    report = {r.order_month: tuple(r)[2:] for r in curation.refresh_sales_fact(spark, f"{scratch}/after", from_stored=True).collect()}
+    assert report == {1: (1, 2, 0, 0), 2: (1, 5, -1, -3), 3: (2, 16, 0, 0)}
+    assert sorted(r.sales_order_detail_id for r in current_table(spark, "sales_fact").collect()) == [1, 3, 4, 6]
+
+
+def test_the_sales_fact_is_found_again_after_two_runs(spark, data_root):
+    d = f"{data_root}/odd"
+    for _ in range(2):
+        built = curation.build_sales_fact(spark, d)
+    assert current_table(spark, "sales_fact").count() == built.count() > 0
+
+
+def test_the_default_change_log_goes_on(spark, data_root, scratch):
+    shutil.copytree(f"{data_root}/odd", f"{scratch}/tables")
+    first = change_log.log_line_changes(spark, f"{scratch}/tables").count()
+    assert first == change_log.log_line_changes(spark, f"{scratch}/tables").count() > 0
+
+
+def test_paths_that_double_at_every_level_are_walked_as_one(spark, scratch):
+    links = [pair for level in range(0, 60, 2) for a in (level, level + 1) for pair in ((a, level + 2), (a, level + 3))] + [(100, 0), (100, 1)]
+    product = [dict(product_id=i, name=f"p{i}", list_price=Decimal(i)) for i in range(1, 101)]
+    d = write_tables(spark, scratch, {"bom_edge": _edges(*links), "product": product})
+    got = bom.priciest_component_per_level(spark, d).where("root_id = 100").collect()
+    assert {r.level: r.component_id for r in got} == {level: 2 * level + 1 for level in range(31)}
+
+
+def test_not_in_follows_nulls(spark):
+    left = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    values = spark.createDataFrame([(2,), (3,), (None,)], "v int")
+    assert [r.k for r in not_in(left, "k", values.where("v is not null"), "v").collect()] == [1]
+    assert not_in(left, "k", values, "v").count() == 0

@@ -126,7 +126,9 @@ def test_lines_that_arrive_before_their_order_become_valid(spark, data_root, scr
     early = lines.stream_curate_order_lines(spark, tables, state_dir=state)
     assert early.count() and early.where("not array_contains(reasons, 'unknown_order')").count() == 0
     pq.write_table(pq.read_table(f"{data_root}/odd/order_header.parquet"), f"{tables}/order_header.parquet")
-    assert_same(lines.stream_curate_order_lines(spark, tables, state_dir=state), curation.CURATE_ORDER_LINES_SQL, tables)
+    for _ in range(2):
+        assert_same(lines.stream_curate_order_lines(spark, tables, state_dir=state), curation.CURATE_ORDER_LINES_SQL, tables)
+    assert rows(lines.stored_lines(spark, state)) == rows(curation.curate_order_lines(spark, tables).where("size(reasons) = 0"))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
