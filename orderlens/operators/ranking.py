@@ -105,12 +105,11 @@ def rank_by_range(df: DataFrame, partition: Sequence[str], metric: str, name: st
     values = rows.groupBy(*partition, metric).agg(F.count(F.lit(1)).alias("__n"))
     tagged = cut_lineage(values.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
     before = lambda w: F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = (
-        tagged.groupBy("__part", *partition).agg(F.sum("__n").alias("__n"))
-        .select("__part", *partition, before(Window.partitionBy(*partition).orderBy("__part")).alias("__offset"))
-    )
+    offsets = tagged.groupBy("__part", *partition).agg(F.sum("__n").alias("__n")).select(
+        F.struct("__part", *partition).alias("__group"), before(Window.partitionBy(*partition).orderBy("__part")).alias("__offset"))
     larger = before(Window.partitionBy("__part", *partition).orderBy(F.col(metric).desc_nulls_last()))
-    ranks = tagged.withColumn("__larger", larger).join(offsets, ["__part", *partition], "inner").select(
+    # Structs with equal fields are equal, NULL fields too.
+    ranks = tagged.withColumns({"__larger": larger, "__group": F.struct("__part", *partition)}).join(offsets, "__group").select(
         *[F.col(c).alias(f"__{c}") for c in (*partition, metric)], (F.col("__offset") + F.col("__larger") + 1).cast("int").alias(name))
     same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in (*partition, metric)]
     return rows.join(ranks, same).select(*df.columns, name)
