@@ -18,13 +18,9 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 FINISH = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _byte_values() -> np.ndarray:
-    values = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    values[65:91] = values[97:123]
-    return values
-
-
-BYTE_VALUES = _byte_values()
+CASED_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = CASED_VALUES.copy()
+BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 MARK = np.zeros(256, dtype=bool)
@@ -67,7 +63,8 @@ def slices(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
 def find_words(data: np.ndarray, bounds: np.ndarray, marks_apart: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the words of some rows start and how many bytes they have, with their hashes.
 
-    With ``marks_apart`` a word also ends before ``,.;:!?`` that follow an ASCII letter or digit.
+    With ``marks_apart`` a word also ends before ``,.;:!?`` that follow an ASCII letter or digit, and
+    words that differ in case have different hashes.
     """
     first, last = int(bounds[0]), int(bounds[-1])
     text = data[first:last]
@@ -88,7 +85,7 @@ def find_words(data: np.ndarray, bounds: np.ndarray, marks_apart: bool = False)
     lengths = np.diff(np.append(word_at, np.count_nonzero(inside)))
     place = np.arange(int(lengths.sum()), dtype=np.int32)
     place -= np.repeat(word_at, lengths)
-    values = BYTE_VALUES[text[inside]]
+    values = (CASED_VALUES if marks_apart else BYTE_VALUES)[text[inside]]
     values *= powers(int(lengths.max()))[place]
     return starts + first, lengths, mix(np.add.reduceat(values, word_at))
 

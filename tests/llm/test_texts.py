@@ -97,6 +97,7 @@ def test_token_files_hold_the_library_encoding(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = ["Hello, World! it's 3.14 — don't", None, "", " \n\t ", "a" * 9000, "é,é, x<|endoftext|>y. «q»,", "naïve… ,.;:!? 12,5 A.B.C", "日本語。テスト ß İ"]
+    odd += ["x <|endoftext|> y <|ENDOFTEXT|> z <|EndOfText|>", "<|ENDOFTEXT|> then <|endoftext|> The THE the"]
     odd += [" ".join(random.Random(i).choices(["The", "the,", "cat's", "X9:", "été", "été,"], k=700)) for i in range(6)]
     df = spark.createDataFrame([(i * 3, t, "s", 0, "x") for i, t in enumerate(odd)], COLUMNS)
     index = write_token_files(df.repartition(3), path, length=64)
