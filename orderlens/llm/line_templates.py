@@ -91,11 +91,15 @@ def _templates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             second = np.where(count > 1, words[np.minimum(first + 1, len(words) - 1)], np.uint64(0))
             leaf = mix(mix(words[first] + count.astype(np.uint64) * MULTIPLIER) + second)
             lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(words)).astype(np.int32)), pa.array(words.astype(np.uint32).view(np.int32)))
+            # Equal lines of one document count once.
+            fresh = np.zeros(len(first), dtype=bool)
+            fresh[np.unique(mix(path[: len(first)] + document.astype(np.uint64) * MULTIPLIER), return_index=True)[1]] = True
             others = len(line) - len(first)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[lo + document[line]]), pa.array(number[line].astype(np.int32)), pa.array(path.view(np.int64)),
-                 pa.concat_arrays([pa.array(leaf.view(np.int64)), pa.nulls(others, pa.int64())]), pa.concat_arrays([lists, pa.nulls(others, lists.type)])],
-                ["doc", "line", "template", "leaf", "words"])
+                 pa.concat_arrays([pa.array(leaf.view(np.int64)), pa.nulls(others, pa.int64())]), pa.concat_arrays([lists, pa.nulls(others, lists.type)]),
+                 pa.concat_arrays([pa.array(fresh), pa.nulls(others, pa.bool_())])],
+                ["doc", "line", "template", "leaf", "words", "fresh"])
 
 
 def _recurring(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
@@ -104,22 +108,30 @@ def _recurring(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
 
 
 def _masked_hits(filed: DataFrame, least: int) -> DataFrame:
-    """Rows (doc, line) of the lines that recur once their fields are masked; half of the words or more must be fixed."""
-    lines = filed.where(F.col("leaf").isNotNull() & (F.size("words") > LEADING)).select("doc", "line", "leaf", "words")
-    leaves = side(stored(_recurring(lines, ["leaf"], least).withColumnRenamed("documents", "leaf_documents"), "line-leaves"))
-    cells = lines.join(leaves, "leaf").select("doc", "line", "leaf", "leaf_documents", F.size("words").alias("length"), F.posexplode("words").alias("place", "word"))
-    common = side(stored(_recurring(cells, ["leaf", "place", "word"], least), "line-words"))
+    """Rows (doc, line) of the lines that recur once their fields are masked; half of the words or more must be fixed.
+
+    Equal lines are masked as one, with the number of documents that hold them."""
+    lines = filed.where(F.col("leaf").isNotNull() & (F.size("words") > LEADING))
+    leaves = side(stored(_recurring(lines, ["leaf"], least).select("leaf"), "line-leaves"))
+    contents = lines.join(leaves, "leaf").groupBy("leaf", "template").agg(F.first("words").alias("words"), F.count_if("fresh").alias("copies"))
+    contents = stored(contents, "line-contents")
+    sizes = contents.groupBy("leaf").agg(F.sum("copies").alias("leaf_documents"))
+    cells = contents.select("leaf", "template", "copies", F.posexplode("words").alias("place", "word"))
+    common = cells.groupBy("leaf", "place", "word").agg(F.sum("copies").alias("documents")).where(F.col("documents") >= least)
     masks = []
+    common = common.join(sizes, "leaf")
     for i, share in enumerate(SHARES):
         fixed = F.col("documents") >= share * F.col("leaf_documents")
         masks += [F.bit_xor(F.when(fixed, F.xxhash64("place", "word"))).alias(f"mask{i}"),
                   F.count_if(fixed & (F.col("word") != int(FIELD & np.uint64(0xFFFFFFFF)))).alias(f"fixed{i}")]
-    masked = cells.join(common, ["leaf", "place", "word"]).groupBy("doc", "line", "leaf", "length").agg(*masks)
-    each = F.explode(F.array(*[F.struct(F.xxhash64("leaf", f"mask{i}").alias("template"), F.col(f"fixed{i}").alias("fixed")) for i in range(len(SHARES))]))
-    masked = stored(masked.select("doc", "line", "length", each.alias("m")).where("2 * m.fixed >= length").select("doc", "line", "m.*").distinct(), "masked-lines")
+    masked = cells.drop("copies").join(common, ["leaf", "place", "word"]).groupBy("leaf", "template").agg(*masks)
+    each = F.explode(F.array(*[F.struct(F.xxhash64("leaf", f"mask{i}").alias("mask"), F.col(f"fixed{i}").alias("fixed")) for i in range(len(SHARES))]))
+    masked = masked.select("leaf", "template", each.alias("m")).select("leaf", "template", "m.*").distinct()
+    masked = lines.join(leaves, "leaf").select("doc", "line", "leaf", "template", F.size("words").alias("length")).join(masked, ["leaf", "template"])
+    masked = stored(masked.where("2 * fixed >= length").select("doc", "line", "mask", "fixed"), "masked-lines")
     enough = F.when(F.col("fixed") < FIRM_WORDS, SHORT_FACTOR * least).otherwise(least)
-    recurring = _recurring(masked, ["template", "fixed"], least).where(F.col("documents") >= enough)
-    return masked.join(side(stored(recurring.select("template", "fixed"), "recurring-masks")), ["template", "fixed"]).select("doc", "line")
+    recurring = _recurring(masked, ["mask", "fixed"], least).where(F.col("documents") >= enough)
+    return masked.join(side(stored(recurring.select("mask", "fixed"), "recurring-masks")), ["mask", "fixed"]).select("doc", "line")
 
 
 def drop_recurring_lines(documents: DataFrame, least_documents: int = 3) -> DataFrame:
@@ -134,7 +146,7 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 3) -> Data
     names, but one called ``lines`` is replaced. An empty table gives an empty result.
     """
     key = F.xxhash64("doc_id", "text")
-    filed = stored(documents.select(key.alias("doc"), "text").where("text is not null").mapInArrow(_templates, "doc long, line int, template long, leaf long, words array<int>"), "line-templates")
+    filed = stored(documents.select(key.alias("doc"), "text").where("text is not null").mapInArrow(_templates, "doc long, line int, template long, leaf long, words array<int>, fresh boolean"), "line-templates")
     recurring = _recurring(filed, ["template"], least_documents)
     hits = filed.join(side(stored(recurring.select("template"), "recurring-templates")), "template").select("doc", "line")
     hits = hits.unionByName(_masked_hits(filed, least_documents))
@@ -143,7 +155,9 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 3) -> Data
 
 
 def _without(marked: DataFrame, lines: Column) -> DataFrame:
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("__dropped", i))
+    # As the one element of an array, the lines are split once and not for every place that is looked up.
+    places = lambda held: F.array_except(F.sequence(F.lit(0), F.size(held) - 1), F.col("__dropped"))
+    kept = F.transform(F.array(lines), lambda held: F.transform(places(held), lambda i: F.get(held, i)))[0]
     counts = F.struct(F.coalesce(F.size(lines), F.lit(0)).alias("total"), F.coalesce(F.size("__dropped"), F.lit(0)).alias("dropped"))
     counts = F.when(F.col("text").isNull(), F.struct(F.lit(0).alias("total"), F.lit(0).alias("dropped"))).otherwise(counts)
     return marked.withColumns({"lines": counts, "text": F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))}).drop("__dropped")
