@@ -115,19 +115,19 @@ def _masked_hits(filed: DataFrame, least: int) -> DataFrame:
     leaves = side(stored(_recurring(lines, ["leaf"], least).select("leaf"), "line-leaves"))
     contents = lines.join(leaves, "leaf").groupBy("leaf", "template").agg(F.first("words").alias("words"), F.count_if("fresh").alias("copies"))
     contents = stored(contents, "line-contents")
-    sizes = contents.groupBy("leaf").agg(F.sum("copies").alias("leaf_documents"))
-    cells = contents.select("leaf", "template", "copies", F.posexplode("words").alias("place", "word"))
-    common = cells.groupBy("leaf", "place", "word").agg(F.sum("copies").alias("documents")).where(F.col("documents") >= least)
-    masks = []
-    common = common.join(sizes, "leaf")
-    for i, share in enumerate(SHARES):
-        fixed = F.col("documents") >= share * F.col("leaf_documents")
-        masks += [F.bit_xor(F.when(fixed, F.xxhash64("place", "word"))).alias(f"mask{i}"),
-                  F.count_if(fixed & (F.col("word") != int(FIELD & np.uint64(0xFFFFFFFF)))).alias(f"fixed{i}")]
-    masked = cells.drop("copies").join(common, ["leaf", "place", "word"]).groupBy("leaf", "template").agg(*masks)
-    each = F.explode(F.array(*[F.struct(F.xxhash64("leaf", f"mask{i}").alias("mask"), F.col(f"fixed{i}").alias("fixed")) for i in range(len(SHARES))]))
-    masked = masked.select("leaf", "template", each.alias("m")).select("leaf", "template", "m.*").distinct()
-    masked = lines.join(leaves, "leaf").select("doc", "line", "leaf", "template", F.size("words").alias("length")).join(masked, ["leaf", "template"])
+    sizes = side(contents.groupBy("leaf").agg(F.sum("copies").alias("leaf_documents")))
+    field = F.col("word") == int(FIELD & np.uint64(0xFFFFFFFF))
+    # A cell is a word in its place; cells are many, so only their hash and that of their line are shuffled.
+    cells = contents.join(sizes, "leaf").select("leaf", "template", "copies", "leaf_documents", F.posexplode("words").alias("place", "word")).select(
+        F.xxhash64("leaf", "place", "word").alias("cell"), "template", "copies", "leaf_documents", field.alias("field"))
+    common = cells.groupBy("cell").agg(F.sum("copies").alias("documents")).where(F.col("documents") >= least)
+    # A word that stays fixed at one share of the documents does so at all smaller ones.
+    shares = sum([(F.col("documents") >= share * F.col("leaf_documents")).cast("byte") for share in SHARES[1:]], F.lit(1).cast("byte"))
+    fixed = cells.drop("copies").join(common, "cell").select("template", "cell", "field", shares.alias("shares")).repartition("template")
+    masks = [F.struct(F.bit_xor(F.when(F.col("shares") > i, F.col("cell"))).alias("mask"),
+                      F.count_if((F.col("shares") > i) & ~F.col("field")).alias("fixed")) for i in range(len(SHARES))]
+    masked = fixed.groupBy("template").agg(F.array(*masks).alias("masks")).select("template", F.explode(F.array_distinct("masks")).alias("m")).select("template", "m.*")
+    masked = lines.join(leaves, "leaf").select("doc", "line", "template", F.size("words").alias("length")).join(masked, "template")
     masked = stored(masked.where("2 * fixed >= length").select("doc", "line", "mask", "fixed"), "masked-lines")
     enough = F.when(F.col("fixed") < FIRM_WORDS, SHORT_FACTOR * least).otherwise(least)
     recurring = _recurring(masked, ["mask", "fixed"], least).where(F.col("documents") >= enough)
