@@ -4,7 +4,11 @@ The join finds its candidates by enumerated partition signatures. Two sets of si
 whose Jaccard similarity reaches the threshold differ in at most K shingles, so when the
 space of all shingles is cut into enough partitions, some of them hold exactly the same
 shingles in both sets. Every set emits one signature per chosen combination of partitions;
-sufficiently similar sets are bound to share one. Candidates are then compared exactly.
+sufficiently similar sets are bound to share one.
+
+A passage that many documents share can give unrelated ones a common signature. Each set therefore has a
+profile, the numbers of its shingles in a few parts of their space. Two sets differ in at least as many
+shingles as their profiles do, which rules out most chance pairs before the others are compared exactly.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.blocks import comparable, local_roots, pair_blocks
@@ -27,6 +31,10 @@ SIZE_STEP = 1.4
 SET_LOAD = 500_000
 BROADCAST_ROWS = 500_000
 COLUMNS = 4096
+PROFILE_PARTS = 64
+FEW_SETS = 8
+# Where more sets share a signature, all of them stay candidates of each other.
+PROFILED_SETS = 512
 
 
 class Bands:
@@ -109,12 +117,18 @@ def set_digest(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles lie in each part of their space, one byte each; larger numbers count as 255."""
+    parts = np.bincount((shingles % np.uint64(PROFILE_PARTS)).astype(np.int64), minlength=PROFILE_PARTS)
+    return np.minimum(parts, 255).astype(np.uint8).tobytes()
+
+
 def _describe(width: int, percent: int, differing: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent, differing)
         seen: set[int] = set()
         for batch in batches:
-            digests, sizes, lengths, marks = [], [], [], []
+            digests, sizes, lengths, marks, profiles = [], [], [], [], []
             for _, words in documents_words(batch.column(1)):
                 shingles = shingle_set(words, width)
                 digest = set_digest(shingles) if len(shingles) else None
@@ -127,15 +141,61 @@ def _describe(width: int, percent: int, differing: int):
                 sizes.append(len(shingles))
                 lengths.append(len(mark))
                 marks.append(mark)
+                profiles.append(profile(shingles) if new else None)
             flat = np.concatenate(marks) if marks else np.zeros(0, dtype=np.uint64)
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(flat.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.int64()), pa.array(sizes, pa.int64()), lists],
-                ["doc_id", "digest", "n_shingles", "marks"])
+                [batch.column(0), pa.array(digests, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(profiles, pa.binary())],
+                ["doc_id", "digest", "n_shingles", "marks", "profile"])
+
+    return run
+
+
+def _plausible(percent: int):
+    """Pairs of sets that share a signature and whose profiles allow the similarity, or fewer pairs that
+    connect the same sets. The rows come sorted by signature."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.RecordBatch | None = None
+        for batch in itertools.chain(batches, [None]):
+            last = batch is None
+            rows = held if last else batch if held is None else pa.concat_batches([held, batch])
+            if rows is None or not rows.num_rows:
+                continue
+            mark = rows.column("mark").to_numpy()
+            starts = np.flatnonzero(np.append(True, mark[1:] != mark[:-1]))
+            # The last signature may go on in the next batch.
+            whole = rows.num_rows if last else int(starts[-1])
+            held = rows.slice(whole)
+            if whole:
+                yield _tie(rows.slice(0, whole), starts[starts < whole], percent)
 
     return run
 
 
+def _tie(rows: pa.RecordBatch, starts: np.ndarray, percent: int) -> pa.RecordBatch:
+    node, size = rows.column("digest").to_numpy(), rows.column("n_shingles").to_numpy()
+    profiles = np.frombuffer(b"".join(rows.column("profile").to_pylist()), dtype=np.uint8).reshape(-1, PROFILE_PARTS).astype(np.int16)
+
+    def near(a, b):
+        apart = np.abs(profiles[a] - profiles[b]).sum(axis=-1)
+        return apart * (100 + percent) <= (100 - percent) * (size[a] + size[b])
+
+    ends = np.append(starts[1:], len(node))
+    end_of = np.repeat(np.where(ends - starts <= FEW_SETS, ends, 0), ends - starts)
+    ties = []
+    for step in range(1, FEW_SETS):
+        a = np.flatnonzero(np.arange(len(node)) + step < end_of)
+        a = a[near(a, a + step)]
+        ties.append((node[a], node[a + step]))
+    for lo, hi in zip(starts[ends - starts > FEW_SETS], ends[ends - starts > FEW_SETS]):
+        linked = np.stack([near(np.arange(lo, hi), i) for i in range(lo, hi)])
+        roots = local_roots(linked)
+        ties.append((node[lo:hi], node[lo:hi][roots]))
+    a, b = (np.concatenate(x) for x in zip(*ties))
+    pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)])[:, a != b], axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
 def _candidate_sets(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,8 +260,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, d
     ``differing`` is how many partitions of a combination's group may differ: more of them
     make signatures more numerous and, at high thresholds, more selective.
 
-    No link is missed. At low thresholds, though, signatures cover few shingles, and documents
-    that only share a common passage are compared in great numbers.
+    No link is missed.
 
     A text of fewer than ``width`` words is one shingle. A null text or one without words has
     an empty set, links with nothing and forms its own component. Rows that repeat a doc_id are
@@ -209,14 +268,18 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, d
     """
     described = stored(
         documents.select("doc_id", "text").mapInArrow(
-            _describe(width, percent, differing), "doc_id long, digest long, n_shingles long, marks array<long>"),
+            _describe(width, percent, differing), "doc_id long, digest long, n_shingles long, marks array<long>, profile binary"),
         "shingle-sets")
     classes = described.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
 
-    marks = described.select("digest", F.explode("marks").alias("mark"))
-    lowest = F.expr("min(digest) over (partition by mark)")
-    shared = marks.select(F.col("digest").alias("a"), lowest.alias("b")).where("a != b").distinct()
-    clusters = connected_components(shared)
+    by_mark = Window.partitionBy("mark")
+    marks = described.select("digest", F.explode("marks").alias("mark")).withColumns({"lowest": F.min("digest").over(by_mark), "highest": F.max("digest").over(by_mark), "sets": F.count("*").over(by_mark)})
+    marks = stored(marks.where("lowest < highest").drop("highest"), "shared-signatures")
+    profiles = described.where("profile is not null").dropDuplicates(["digest"]).select("digest", "n_shingles", "profile")
+    few = marks.where(F.col("sets") <= PROFILED_SETS).select("mark", "digest").join(profiles, "digest")
+    plausible = by_group(few, ["mark"], ["digest"]).mapInArrow(_plausible(percent), "a long, b long")
+    shared = plausible.unionByName(marks.where(F.col("sets") > PROFILED_SETS).select(F.col("digest").alias("a"), F.col("lowest").alias("b")))
+    clusters = connected_components(shared.where("a != b").distinct())
     clusters = stored(clusters.join(classes, F.col("node") == F.col("digest")).select("digest", "first_id", F.col("component").alias("cluster")), "clusters")
 
     wanted = clusters.select(F.col("first_id").alias("wanted_id"), "digest", "cluster")
