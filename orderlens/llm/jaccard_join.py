@@ -33,6 +33,7 @@ BROADCAST_ROWS = 500_000
 COLUMNS = 4096
 PROFILE_PARTS = 64
 FEW_SETS = 8
+MARKS_AT_ONCE = 200_000
 # Where more sets share a signature, all of them stay candidates of each other.
 PROFILED_SETS = 512
 
@@ -123,30 +124,44 @@ def profile(shingles: np.ndarray) -> bytes:
     return np.minimum(parts, 255).astype(np.uint8).tobytes()
 
 
-def _describe(width: int, percent: int, differing: int):
+def _describe(width: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests, sizes, profiles = [], [], []
+            for _, words in documents_words(batch.column(1)):
+                shingles = shingle_set(words, width)
+                digests.append(set_digest(shingles) if len(shingles) else None)
+                sizes.append(len(shingles))
+                profiles.append(profile(shingles))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(digests, pa.int64()), pa.array(sizes, pa.int64()), pa.array(profiles, pa.binary())],
+                ["doc_id", "digest", "n_shingles", "profile"])
+
+    return run
+
+
+def _sign(width: int, percent: int, differing: int):
+    """Rows (digest, mark) of all signatures; they are many, and go into a shuffle without being stored before."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent, differing)
         seen: set[int] = set()
         for batch in batches:
-            digests, sizes, lengths, marks, profiles = [], [], [], [], []
-            for _, words in documents_words(batch.column(1)):
+            digests, marks, waiting = [], [], 0
+            for i, words in documents_words(batch.column(0)):
                 shingles = shingle_set(words, width)
                 digest = set_digest(shingles) if len(shingles) else None
                 # Copies of a set would repeat its signatures; one copy in each task will do.
-                new = digest is not None and digest not in seen
-                if new and len(seen) < 1_000_000:
-                    seen.add(digest)
-                mark = signatures(shingles, bands) if new else shingles[:0]
-                digests.append(digest)
-                sizes.append(len(shingles))
-                lengths.append(len(mark))
-                marks.append(mark)
-                profiles.append(profile(shingles) if new else None)
-            flat = np.concatenate(marks) if marks else np.zeros(0, dtype=np.uint64)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(flat.view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(profiles, pa.binary())],
-                ["doc_id", "digest", "n_shingles", "marks", "profile"])
+                if digest is not None and digest not in seen:
+                    if len(seen) < 1_000_000:
+                        seen.add(digest)
+                    digests.append(digest)
+                    marks.append(signatures(shingles, bands))
+                    waiting += len(marks[-1])
+                if digests and (waiting > MARKS_AT_ONCE or i == batch.num_rows - 1):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(np.array(digests, dtype=np.int64), [len(m) for m in marks])), pa.array(np.concatenate(marks).view(np.int64))],
+                        ["digest", "mark"])
+                    digests, marks, waiting = [], [], 0
 
     return run
 
@@ -266,16 +281,15 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, d
     an empty set, links with nothing and forms its own component. Rows that repeat a doc_id are
     compared one by one. Other columns are ignored. An empty table gives an empty result.
     """
-    described = stored(
-        documents.select("doc_id", "text").mapInArrow(
-            _describe(width, percent, differing), "doc_id long, digest long, n_shingles long, marks array<long>, profile binary"),
-        "shingle-sets")
+    described = stored(documents.select("doc_id", "text").mapInArrow(
+        _describe(width), "doc_id long, digest long, n_shingles long, profile binary"), "shingle-sets")
     classes = described.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
 
     by_mark = Window.partitionBy("mark")
-    marks = described.select("digest", F.explode("marks").alias("mark")).withColumns({"lowest": F.min("digest").over(by_mark), "highest": F.max("digest").over(by_mark), "sets": F.count("*").over(by_mark)})
+    signed = documents.select("text").mapInArrow(_sign(width, percent, differing), "digest long, mark long")
+    marks = signed.withColumns({"lowest": F.min("digest").over(by_mark), "highest": F.max("digest").over(by_mark), "sets": F.count("*").over(by_mark)})
     marks = stored(marks.where("lowest < highest").drop("highest"), "shared-signatures")
-    profiles = described.where("profile is not null").dropDuplicates(["digest"]).select("digest", "n_shingles", "profile")
+    profiles = described.where("digest is not null").dropDuplicates(["digest"]).select("digest", "n_shingles", "profile")
     few = marks.where(F.col("sets") <= PROFILED_SETS).select("mark", "digest").join(profiles, "digest")
     plausible = by_group(few, ["mark"], ["digest"]).mapInArrow(_plausible(percent), "a long, b long")
     shared = plausible.unionByName(marks.where(F.col("sets") > PROFILED_SETS).select(F.col("digest").alias("a"), F.col("lowest").alias("b")))
