@@ -33,7 +33,7 @@ BROADCAST_ROWS = 500_000
 COLUMNS = 4096
 PROFILE_PARTS = 64
 FEW_SETS = 8
-MARKS_AT_ONCE = 200_000
+HASHES_AT_ONCE = 200_000
 # Where more sets share a signature, all of them stay candidates of each other.
 PROFILED_SETS = 512
 
@@ -157,7 +157,7 @@ def _sign(width: int, percent: int, differing: int):
                     digests.append(digest)
                     marks.append(signatures(shingles, bands))
                     waiting += len(marks[-1])
-                if digests and (waiting > MARKS_AT_ONCE or i == batch.num_rows - 1):
+                if digests and (waiting > HASHES_AT_ONCE or i == batch.num_rows - 1):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.repeat(np.array(digests, dtype=np.int64), [len(m) for m in marks])), pa.array(np.concatenate(marks).view(np.int64))],
                         ["digest", "mark"])
@@ -214,17 +214,20 @@ def _tie(rows: pa.RecordBatch, starts: np.ndarray, percent: int) -> pa.RecordBat
 def _candidate_sets(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sets = [], []
+            rows, sets, waiting = [], [], 0
             expected = batch.column(1).to_numpy()
             for i, words in documents_words(batch.column(0)):
                 shingles = shingle_set(words, width)
                 if len(shingles) and set_digest(shingles) == expected[i]:
                     rows.append(i)
                     sets.append(shingles.tobytes())
-            kept = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1).take(kept), batch.column(2).take(kept), pa.array(sets, pa.binary())],
-                ["digest", "cluster", "shingles"])
+                    waiting += len(shingles)
+                if rows and (waiting > HASHES_AT_ONCE or i == batch.num_rows - 1):
+                    kept = pa.array(rows, pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(1).take(kept), batch.column(2).take(kept), pa.array(sets, pa.binary())],
+                        ["digest", "cluster", "shingles"])
+                    rows, sets, waiting = [], [], 0
 
     return run
 
