@@ -7,6 +7,8 @@ along that path.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,3 +110,41 @@ SELECT u.component_id, u.unit_measure_code, s.year, s.quarter, p.name, sum(s.uni
 FROM sold s JOIN unit u ON u.assembly_id = s.product_id LEFT JOIN product p ON p.product_id = u.component_id
 GROUP BY ALL
 """)
+
+
+def compare_bom_dates(spark: SparkSession, tables_dir: str, old: dt.date = dt.date(2020, 7, 1), new: dt.date = dt.date(2021, 7, 1)) -> DataFrame:
+    """Direct links of each assembly that were added, dropped or changed in quantity between the starts of two
+    days, with the effect on material cost. The cost is NULL where the component is no known product."""
+    sales = Sales(spark, tables_dir)
+
+    def quantity(day: dt.date):
+        moment = F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+        in_force = (F.col("start_date") <= moment) & (F.col("end_date").isNull() | (F.col("end_date") > moment))
+        return F.sum(F.when(in_force, F.col("per_assembly_qty")))
+
+    links = sales.table("bom_edge").where("product_assembly_id is not null").groupBy(
+        F.col("product_assembly_id").alias("assembly_id"), "component_id", "unit_measure_code"
+    ).agg(quantity(old).alias("old_quantity"), quantity(new).alias("new_quantity"))
+    change = F.when(F.col("old_quantity").isNull(), "added").when(F.col("new_quantity").isNull(), "dropped").otherwise("changed")
+    more = F.coalesce("new_quantity", F.lit(0).cast("decimal(18,2)")) - F.coalesce("old_quantity", F.lit(0).cast("decimal(18,2)"))
+    costs = sales.table("product").select(F.col("product_id").alias("component_id"), "standard_cost")
+    return links.where("not old_quantity <=> new_quantity").join(costs, "component_id", "left").select(
+        "assembly_id", "component_id", "unit_measure_code", change.alias("change"), "old_quantity", "new_quantity",
+        (more * F.col("standard_cost")).cast("decimal(38,6)").alias("cost_change"))
+
+
+BOM_DATES_COMPARED_SQL = """
+WITH o AS (
+  SELECT product_assembly_id, component_id, unit_measure_code, sum(per_assembly_qty) AS q FROM bom_edge
+  WHERE product_assembly_id IS NOT NULL AND start_date <= '2020-07-01' AND (end_date IS NULL OR end_date > '2020-07-01') GROUP BY ALL
+),
+n AS (
+  SELECT product_assembly_id, component_id, unit_measure_code, sum(per_assembly_qty) AS q FROM bom_edge
+  WHERE product_assembly_id IS NOT NULL AND start_date <= '2021-07-01' AND (end_date IS NULL OR end_date > '2021-07-01') GROUP BY ALL
+)
+SELECT product_assembly_id AS assembly_id, component_id, unit_measure_code,
+       CASE WHEN o.q IS NULL THEN 'added' WHEN n.q IS NULL THEN 'dropped' ELSE 'changed' END AS change, o.q AS old_quantity, n.q AS new_quantity,
+       (coalesce(n.q, 0) - coalesce(o.q, 0)) * p.standard_cost AS cost_change
+FROM o FULL JOIN n USING (product_assembly_id, component_id, unit_measure_code) LEFT JOIN product p ON p.product_id = component_id
+WHERE o.q IS DISTINCT FROM n.q
+"""

@@ -1,10 +1,12 @@
-"""Product reports for pricing, cross-selling and stock: deep discounts, products bought together, and dead stock."""
+"""Product reports for pricing, cross-selling and stock: deep discounts, products bought together, dead stock, stock
+classes and reorder intervals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.dates import to_day
 from orderlens.operators.ranking import partition_aggregate, top_k_per_group
 from orderlens.plans.model import Sales, sales_sql
 
@@ -120,3 +122,63 @@ SELECT g.territory_id, CAST(year(g.start) AS INTEGER) AS year, CAST(month(g.star
 FROM g LEFT JOIN s ON s.territory_id = g.territory_id AND s.product_id = g.product_id AND s.start < g.start
 GROUP BY ALL
 """)
+
+
+def classify_products_abc(spark: SparkSession, tables_dir: str, top: int = 80, middle: int = 95) -> DataFrame:
+    """Each year's products in classes by their part in revenue: A while dearer sellers make up less than ``top``
+    percent of the year's revenue, B below ``middle`` percent, then C. Equal revenues share a class.
+
+    Lines are summed per product and year first, so windows hold no more than the catalogue."""
+    sold = Sales(spark, tables_dir).order_lines("order_date").where("product_id is not null").groupBy(
+        F.year("order_date").alias("year"), "product_id").agg(F.sum("amount").cast("decimal(38,4)").alias("revenue")).where("revenue > 0")
+    year = Window.partitionBy("year")
+    by_revenue = year.orderBy(F.col("revenue").desc())
+    upto = F.sum("revenue").over(by_revenue.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = sold.withColumns({"total": F.sum("revenue").over(year), "ahead": upto - F.sum("revenue").over(Window.partitionBy("year", "revenue"))})
+    below = lambda percent: F.col("ahead") * 100 < F.col("total") * percent
+    classed = ranked.withColumn("class", F.when(below(top), "A").when(below(middle), "B").otherwise("C"))
+    years = Window.partitionBy("product_id").orderBy("year")
+    previous = F.when(F.lag("year").over(years) == F.col("year") - 1, F.lag("class").over(years))
+    return classed.select("year", "product_id", "revenue", (F.col("revenue").cast("double") / F.col("total").cast("double")).alias("share"),
+                          "class", previous.alias("previous_class"))
+
+
+PRODUCT_CLASSES_SQL = sales_sql("""
+WITH {views},
+r AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, product_id, sum(amount) AS revenue
+  FROM order_lines WHERE product_id IS NOT NULL GROUP BY 1, 2 HAVING sum(amount) > 0
+),
+a AS (
+  SELECT r.*, (SELECT sum(revenue) FROM r t WHERE t.year = r.year) AS total,
+         coalesce((SELECT sum(revenue) FROM r d WHERE d.year = r.year AND d.revenue > r.revenue), 0) AS ahead
+  FROM r
+),
+c AS (SELECT *, CASE WHEN ahead * 100 < total * 80 THEN 'A' WHEN ahead * 100 < total * 95 THEN 'B' ELSE 'C' END AS class FROM a)
+SELECT c.year, c.product_id, c.revenue, CAST(c.revenue AS DOUBLE) / CAST(c.total AS DOUBLE) AS share, c.class, p.class AS previous_class
+FROM c LEFT JOIN c p ON p.product_id = c.product_id AND p.year = c.year - 1
+""")
+
+
+def reorder_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product bought again by anybody, its buyers and the median number of days until the next purchase.
+
+    Windows hold the days on which one customer bought one product, and the median is taken from counts of equal
+    intervals, so a product on very many lines needs no more memory than there are days."""
+    bought = Sales(spark, tables_dir).order_lines("customer_id", "order_date").where("product_id is not null").select(
+        "customer_id", "product_id", to_day("order_date").alias("day")).distinct()
+    purchases = Window.partitionBy("customer_id", "product_id").orderBy("day")
+    waited = bought.select("product_id", F.row_number().over(purchases).alias("n"), F.date_diff("day", F.lag("day").over(purchases)).alias("days"))
+    return waited.groupBy("product_id").agg(
+        F.count_if(F.col("n") == 1).alias("buyers"), F.count_if(F.col("n") == 2).alias("repeat_buyers"),
+        F.count("days").alias("interval_count"), F.median("days").alias("median_days")).where("interval_count > 0")
+
+
+REORDER_INTERVALS_SQL = sales_sql("""
+WITH {views},
+b AS (SELECT DISTINCT customer_id, product_id, CAST(order_date AS DATE) AS day FROM order_lines WHERE product_id IS NOT NULL),
+i AS (SELECT *, day - lag(day) OVER (PARTITION BY customer_id, product_id ORDER BY day) AS days FROM b)
+SELECT product_id, count(DISTINCT customer_id) AS buyers, count(DISTINCT customer_id) FILTER (days IS NOT NULL) AS repeat_buyers,
+       count(days) AS interval_count, CAST(median(days) AS DOUBLE) AS median_days
+FROM i GROUP BY 1 HAVING count(days) > 0
+""")

@@ -107,16 +107,27 @@ def new_snapshot_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/snapshots/{name}/run={run_id()}"
 
 
-def materialize(df: DataFrame, path: str, by: list[str] | None = None) -> DataFrame:
-    """Store a result in a new folder, partitioned by the columns ``by`` if given, and return it read back;
-    an existing path is an error, never overwritten. A version of a stored table is recorded once it is complete."""
-    spark = df.sparkSession
+def write_version(df: DataFrame, path: str, by: list[str] | None = None) -> DataFrame:
+    """Write a result to a new folder, partitioned by the columns ``by`` if given, and return it read back; an
+    existing path is an error, never overwritten. A version of a stored table stays unseen until :func:`finish_version`."""
     writer = (df.hint("rebalance", *by).write.partitionBy(*by) if by else df.write).mode("errorifexists")
     writer.parquet(path)
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(path).select(df.columns) if by else spark.read.parquet(path)
+
+
+def finish_version(spark: SparkSession, path: str) -> None:
+    """Make a complete version the current one of its stored table; other paths need no record."""
     table, version, run = path.rpartition("/run=")
     if version:
         spark.range(1).select(F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(f"{table}{FINISHED}")
-    return spark.read.schema(df.schema).parquet(path).select(df.columns) if by else spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, path: str, by: list[str] | None = None) -> DataFrame:
+    """Store a result with :func:`write_version` and make it current at once."""
+    written = write_version(df, path, by)
+    finish_version(df.sparkSession, path)
+    return written
 
 
 def append_rows(df: DataFrame, path: str) -> None:

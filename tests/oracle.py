@@ -40,6 +40,8 @@ def canon(v, digits: int = 9):
         return ("t", v.isoformat())
     if isinstance(v, dt.date):
         return ("d", v.isoformat())
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return ("l", tuple(canon(x, digits) for x in v))
     return ("s", str(v))
