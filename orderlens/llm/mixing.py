@@ -2,8 +2,10 @@
 
 Every document gets a rate, the number of copies the mix takes on average. Among all rates
 that meet the word target of each source, the chosen ones stay closest to the prior rates in
-relative entropy, counted per word. They are the prior rates times one exponential tilt per
-source, found by Newton steps on the convex dual. Rates are then rounded into whole copies.
+relative entropy. Each is the document's prior rate times an exponential of its size, tilted by one
+number per source, which Newton steps on the convex dual find. So a source that must grow repeats
+its long documents first, and one that must shrink keeps its short ones. Rates are then rounded
+into whole copies.
 """
 
 from __future__ import annotations
@@ -43,34 +45,38 @@ def word_targets(totals: DataFrame, weights: tuple[float, ...], share: float, mo
     return reached.select("source", "source_size", F.least("full", F.coalesce(F.col("reached") * F.col("weight"), F.col("full"))).alias("target"))
 
 
-def tilted_rate(most: float) -> Column:
-    return F.least(F.lit(float(most)), F.col("prior") * F.exp("tilt"))
+def tilted_rate(prior: Column, tilt: Column, size: Column, most: float) -> Column:
+    """The rate of a document: at most ``most``, and 0 without a prior rate above 0."""
+    return F.when(prior > 0, F.least(F.lit(float(most)), prior * F.exp(F.least(tilt * size, F.lit(100.0))))).otherwise(0.0)
 
 
 def balance(mass: DataFrame, targets: DataFrame, most: float, tolerance: float = 1e-10) -> DataFrame:
-    """Solve the dual: add ``tilt`` to the targets, from rows (source, prior, words).
+    """Solve the dual: add ``tilt`` to the targets, from rows (source, prior, size, docs).
 
-    Each pass sums the words that the present tilts take and their slope over the whole table,
-    and moves all sources at once by a Newton step, held within the bracket known so far. Where
-    there is no slope it takes the middle of the bracket.
+    Each pass sums the words that the present tilts take and their slope over the whole table, and moves
+    all sources at once by a Newton step on the logarithm of the words, which is nearly straight. A step
+    that leaves the bracket known so far goes to its middle instead.
     """
-    bounds = mass.where("words > 0 and prior > 0").groupBy("source").agg(F.min("prior").alias("least"), F.max("prior").alias("greatest"))
-    start = targets.join(bounds, targets["source"].eqNullSafe(bounds["source"]), "left").select(
-        targets["source"], "source_size", "target", F.lit(0.0).alias("tilt"), F.lit(-50.0).alias("low"),
-        F.coalesce(F.log(F.lit(float(most)) / F.col("least")), F.lit(0.0)).alias("high"))
+    known = mass.where("size > 0 and prior > 0").groupBy("source").agg(F.min("prior").alias("prior"), F.min("size").alias("size"))
+    # At these tilts even the smallest documents are taken ``most`` times, or hardly at all.
+    high = F.coalesce((F.log(F.lit(float(most)) / F.least("prior", F.lit(float(most)))) + 1e-9) / F.col("size"), F.lit(0.0))
+    full = F.col("target") >= F.col("source_size") * most * (1 - 1e-12)
+    start = targets.join(known, targets["source"].eqNullSafe(known["source"]), "left").select(
+        targets["source"], "source_size", "target", F.when(full, high).otherwise(0.0).alias("tilt"),
+        F.coalesce(-50 / F.col("size"), F.lit(0.0)).alias("low"), high.alias("high"))
     tilts = stored(start, "tilts")
     for _ in range(200):
         t, m = tilts.alias("t"), mass.alias("m")
-        rate = F.when(F.col("prior").isNotNull(), tilted_rate(most)).otherwise(0.0)
+        rate = tilted_rate(F.col("m.prior"), F.col("t.tilt"), F.col("m.size"), most)
+        words = F.col("m.size") * F.col("m.docs") * rate
         taken = t.join(m, F.col("t.source").eqNullSafe(F.col("m.source")), "left").groupBy(*[F.col(f"t.{c}") for c in tilts.columns]).agg(
-            F.coalesce(F.sum(F.col("words") * rate), F.lit(0.0)).alias("taken"),
-            F.coalesce(F.sum(F.when(rate < most, F.col("words") * rate)), F.lit(0.0)).alias("slope"))
+            F.coalesce(F.sum(words), F.lit(0.0)).alias("taken"), F.sum(F.when(rate < most, F.col("m.size") * words)).alias("slope"))
         over = F.col("taken") > F.col("target")
         low, high = F.when(over, F.col("low")).otherwise(F.col("tilt")), F.when(over, F.col("tilt")).otherwise(F.col("high"))
-        step = F.col("tilt") + F.try_divide(F.col("target") - F.col("taken"), F.col("slope"))
+        step = F.col("tilt") + F.try_divide(F.log(F.try_divide("target", "taken")) * F.col("taken"), F.col("slope"))
         moved = taken.withColumns({"low": low, "high": high, "step": step}).withColumn(
-            "next", F.when(F.col("step").isNull(), (F.col("low") + F.col("high")) / 2).otherwise(F.greatest("low", F.least("high", "step"))))
-        done = (F.abs(F.col("taken") - F.col("target")) <= F.col("target") * tolerance) | (F.col("high") - F.col("low") < 1e-14)
+            "next", F.when((F.col("step") > F.col("low")) & (F.col("step") < F.col("high")), F.col("step")).otherwise((F.col("low") + F.col("high")) / 2))
+        done = (F.abs(F.col("taken") - F.col("target")) <= F.col("target") * tolerance) | (F.col("high") - F.col("low") <= 1e-15 * F.abs("tilt"))
         moved = stored(moved.select("source", "source_size", "target", F.when(done, F.col("tilt")).otherwise(F.col("next")).alias("tilt"), "low", "high", done.alias("done")), "tilts")
         tilts = moved.drop("done")
         if moved.where("not done").isEmpty():
@@ -85,16 +91,19 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...], share: float, most: f
     divided by that fraction; documents take one more copy in the order of turns until the words
     owed to the fractions are reached. Only the turn where this happens is kept per source.
     """
-    mass = stored(sizes.groupBy("source", "prior").agg(F.sum("size").alias("words")), "mix-mass")
-    totals = mass.groupBy("source").agg(F.sum("words").alias("source_size"))
+    mass = stored(sizes.groupBy("source", "prior", "size").agg(F.count("*").alias("docs")), "mix-mass")
+    totals = mass.groupBy("source").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size"))
     tilts = balance(mass, word_targets(totals, weights, share, most), most)
     s, t = sizes.alias("s"), side(tilts).alias("t")
-    due = s.join(t, F.col("s.source").eqNullSafe(F.col("t.source"))).select("s.source", "size", "draw", tilted_rate(most).alias("rate"))
+    due = s.join(t, F.col("s.source").eqNullSafe(F.col("t.source"))).select(
+        "s.source", "size", "draw", tilted_rate(F.col("prior"), F.col("tilt"), F.col("size"), most).alias("rate"))
     due = due.withColumn("part", F.col("rate") - F.floor("rate")).where("part > 1e-9 and size > 0").withColumn("turn", F.col("draw") / F.col("part"))
 
     counted = due.groupBy("source").agg(F.count("*").alias("docs"), F.sum(F.col("part") * F.col("size")).alias("owed"))
     counted = side(stored(counted, "mix-owed")).alias("c")
-    bucket = F.floor(F.least("turn", F.lit(4.0)) * F.ceil(F.col("docs") / BUCKET_DOCS))
+    # Rates near 0 give very late turns; these are told apart on a logarithmic scale.
+    late = F.when(F.col("turn") > 4, 2 + F.log2("turn")).otherwise(F.col("turn"))
+    bucket = F.floor(late * F.ceil(F.col("docs") / BUCKET_DOCS))
     filed = due.alias("d").join(counted, F.col("d.source").eqNullSafe(F.col("c.source"))).select("d.source", "size", "turn", "owed", bucket.alias("bucket"))
     buckets = filed.groupBy("source", "bucket", "owed").agg(F.sum("size").alias("words"))
     buckets = buckets.withColumn("upto", F.expr("sum(words) over (partition by source order by bucket)"))
@@ -121,7 +130,7 @@ def mix_documents(
     ``prior`` is the rate a document has before the targets are imposed, 1 by default. A source's words
     miss its target by half a document or less, and equal input gives equal copies.
 
-    A null text or one without words has size 0. A null source is a source of its own. All columns are
+    A null text or one without words has size 0 and keeps its prior rate. A null source is a source of its own. All columns are
     kept, whatever their names, but one called ``mix`` is replaced. An empty table gives an empty result.
     """
     draw = (F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(2**52)) + 0.5) / float(2**52)
@@ -130,7 +139,7 @@ def mix_documents(
     sizes = stored(documents.select(described.alias("d")).select("d.*"), "mix-sizes")
     plan = side(plan_mix(sizes, weights, share, most)).select(F.struct("source", "source_size", "target", "tilt", "last_turn").alias("__plan"))
     joined = documents.withColumn("mix", described).join(plan, F.col("mix.source").eqNullSafe(F.col("__plan.source")), "left")
-    rate = F.least(F.lit(float(most)), F.col("mix.prior") * F.exp("__plan.tilt"))
+    rate = tilted_rate(F.col("mix.prior"), F.col("__plan.tilt"), F.col("mix.size"), most)
     part = rate - F.floor(rate)
     extra = (part > 1e-9) & (F.col("mix.draw") / part <= F.col("__plan.last_turn"))
     copies = (F.floor(rate + 1e-9) + F.when(extra & (part < 1 - 1e-9), 1).otherwise(0)).cast("long")

@@ -92,6 +92,23 @@ def test_mix_meets_targets_within_a_document(spark):
     assert all(abs(r.taken - r.target) <= 90 for r in tilted.collect())
 
 
+def test_rates_equal_those_of_a_direct_solver(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(["w"] * int(rng.paretovariate(0.9) * 3)), rng.choice("aabbbc"), 1, "x") for i in range(800)]
+    mixed = mix_documents(spark.createDataFrame(rows, COLUMNS)).select("source", "mix.*").collect()
+    for source in "abc":
+        own = [r for r in mixed if r.source == source]
+        size, target = np.array([r.size for r in own]), own[0].target
+        low, high = -60.0, 60.0
+        for _ in range(200):
+            tilt = (low + high) / 2
+            rates = np.minimum(2, np.exp(np.minimum(tilt * size, 50)))
+            low, high = (low, tilt) if rates @ size > target else (tilt, high)
+        assert np.allclose([r.rate for r in own], rates, atol=1e-6)
+        assert len(set(np.round(rates, 6))) > 1 or target == pytest.approx(2 * size.sum())
+        assert abs(sum(r.taken for r in own) - target) <= size.max() / 2 + 1
+
+
 def test_token_files_hold_the_library_encoding(spark):
     from tokenizers import Tokenizer
 
