@@ -27,10 +27,12 @@ FILTER_BITS = 20
 def _item_sets(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(words, width) for _, words in documents_words(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["item_id", "item_shingles", "shingles"])
+            texts = [words for _, words in documents_words(batch.column(1))]
+            sets = [shingle_set(words, width) for words in texts]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([min(width, len(words)) for words in texts], pa.int64()),
+                pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
+            ], ["item_id", "width", "item_shingles", "shingles"])
 
     return run
 
@@ -78,44 +80,51 @@ class ItemIndex:
 
 def _search(items, width: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sets = items.value
+        ids, widths, sets = items.value
         sets = [np.frombuffer(s, dtype=np.uint64) for s in sets]
-        index = ItemIndex(sets, percent)
+        # Items shorter than a shingle are looked up among document shingles of their own length.
+        indexes = []
+        for w in sorted(set(widths)):
+            own = [i for i, of_item in enumerate(widths) if of_item == w]
+            indexes.append((w, own, ItemIndex([sets[i] for i in own], percent)))
         for batch in batches:
-            rows, found, shared = [], [], []
+            rows, found, shared, brief = [], [], [], []
             for row, words in documents_words(batch.column(1)):
-                if len(words):
-                    for i, n in index.matches(join_words(words, min(width, len(words)))):
-                        rows.append(row)
-                        found.append(i)
-                        shared.append(n)
+                for w, own, index in indexes:
+                    if len(words) >= w:
+                        for i, n in index.matches(join_words(words, w)):
+                            rows.append(row)
+                            found.append(own[i])
+                            shared.append(n)
+                            brief.append(w < width and len(words) > w)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(rows, pa.int64())), pa.array([ids[i] for i in found], pa.int64()),
                 pa.array([len(sets[i]) for i in found], pa.int64()), pa.array(shared, pa.int64()),
-            ], ["doc_id", "item_id", "item_shingles", "shared_shingles"])
+                pa.array(brief, pa.bool_()),
+            ], ["doc_id", "item_id", "item_shingles", "shared_shingles", "brief"])
 
     return run
 
 
 def contained_items(documents: DataFrame, items: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Rows (doc_id, item_id, item_shingles, shared_shingles, containment) for every item found in a document.
+    """Rows (doc_id, item_id, item_shingles, shared_shingles, brief, containment) for every item found in a document.
 
     An item is found where ``percent`` or more of its distinct ``width``-word shingles occur in the
     document, anywhere and in any order. No such pair is missed. Items go out to the tasks in
     blocks of bounded size; more items than fit one block take further passes over the documents.
 
-    An item or document of fewer than ``width`` words is one shingle, so a short item is found only in a
-    document of just the same words. Null texts and those without words match nothing. Repeated rows give
+    An item of fewer than ``width`` words is one shingle, looked for among the document's runs of as many words.
+    ``brief`` marks such an item in a longer document, where a few common words prove no leak. Null texts and those without words match nothing. Repeated rows give
     repeated pairs. Other columns are ignored. Without items or documents the result is empty.
     """
     spark = documents.sparkSession
-    sets = stored(items.select("item_id", "text").mapInArrow(_item_sets(width), "item_id long, item_shingles long, shingles binary").where("item_shingles > 0"), "item-sets")
+    sets = stored(items.select("item_id", "text").mapInArrow(_item_sets(width), "item_id long, width long, item_shingles long, shingles binary").where("item_shingles > 0"), "item-sets")
     blocks = math.ceil((sets.agg(F.sum("item_shingles")).first()[0] or 0) / BLOCK_SHINGLES)
-    schema = "doc_id long, item_id long, item_shingles long, shared_shingles long"
+    schema = "doc_id long, item_id long, item_shingles long, shared_shingles long, brief boolean"
     found = spark.createDataFrame([], schema)
     for b in range(blocks):
         rows = sets.where(F.pmod(F.xxhash64("shingles"), F.lit(blocks)) == b).collect()
         if rows:
-            block = spark.sparkContext.broadcast(([r.item_id for r in rows], [bytes(r.shingles) for r in rows]))
+            block = spark.sparkContext.broadcast(([r.item_id for r in rows], [r.width for r in rows], [bytes(r.shingles) for r in rows]))
             found = found.unionByName(documents.select("doc_id", "text").mapInArrow(_search(block, width, percent), schema))
     return found.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))

@@ -84,9 +84,10 @@ class Grammar:
         self.step, self.kind = (x.tolist() for x in compose())
         self.symbols = {w: s for s, ws in ((REPORT, REPORTS), (NEGATION, NEGATIONS), (TARGET, TARGETS), (THREAT, THREATS), (INSULT, (*INSULTS, *words))) for w in ws}
         self.stems = set(stems)
-        whole = "|".join(map(re.escape, sorted({*INSULTS, *THREATS, *words})))
-        begun = "|".join(map(re.escape, sorted(self.stems)))
-        self.sign = rf"(?i)(^|\PL)(({whole})(\PL|$)" + (f"|{begun})" if begun else ")")
+        whole = [re.escape(w) + r"(\PL|$)" for w in sorted({*INSULTS, *THREATS, *words})]
+        marks = [*whole, *map(re.escape, sorted(self.stems))]
+        # One expression cannot hold any number of marks.
+        self.signs = [rf"(?i)(^|\PL)({'|'.join(marks[i:i + 1000])})" for i in range(0, len(marks), 1000)]
 
     def symbol(self, word: str) -> int:
         known = self.symbols.get(word)
@@ -110,13 +111,14 @@ class Grammar:
         """log(1 + clauses) of each kind for each text; texts without any insult or threat word are not parsed."""
         texts = pc.fill_null(texts, "")
         out = np.zeros((len(texts), len(KINDS)))
-        for i in np.flatnonzero(pc.match_substring_regex(texts, self.sign).to_numpy(zero_copy_only=False)):
+        signed = [pc.match_substring_regex(texts, s).to_numpy(zero_copy_only=False) for s in self.signs]
+        for i in np.flatnonzero(np.any(signed, axis=0)):
             out[i] = np.log1p(self.count(texts[int(i)].as_py()))
         return out
 
 
-def learn_insults(texts: DataFrame, most: int = 2000) -> tuple[list[str], list[str]]:
-    """Words and stems that mark toxic texts, from rows (text, label); the ``most`` frequent ones at most.
+def learn_insults(texts: DataFrame) -> tuple[list[str], list[str]]:
+    """All words and stems that mark toxic texts, from rows (text, label).
 
     A mark stands in toxic texts at least 49 times out of 50, and so often that chance would hardly produce
     one like it among all candidates. In toxic texts it counts once after each different word, so that copies of
@@ -138,12 +140,13 @@ def learn_insults(texts: DataFrame, most: int = 2000) -> tuple[list[str], list[s
     chance = math.log((toxic + clean) / toxic)
     sure = math.log(100 * max(counted.count(), 1))
     good = totals.where((F.col("toxic") >= 49 * F.col("clean")) & (F.col("toxic") * chance >= sure))
-    stems: list[str] = []
-    whole: list[str] = []
-    for r in sorted(good.orderBy(F.desc("toxic"), F.length("mark"), "mark").limit(most).collect(), key=lambda r: (len(r.mark), not r.stem, r.mark)):
-        if not any(r.mark.startswith(s) for s in stems):
-            (stems if r.stem else whole).append(r.mark)
-    return whole, stems
+    good = stored(good.select("mark", "stem"), "toxic-marks")
+    # A stem covers the words it begins, itself among them, and all longer stems.
+    shorter = [F.when(F.length("mark") - F.col("stem").cast("int") >= n, F.substring("mark", 1, n)) for n in STEM_LENGTHS]
+    begun_by = good.select("mark", "stem", F.explode(F.array_compact(F.array(*shorter))).alias("start"))
+    covered = begun_by.join(good.where("stem").select(F.col("mark").alias("start")), "start", "left_semi")
+    marks = good.join(covered, ["mark", "stem"], "left_anti").collect()
+    return sorted(r.mark for r in marks if not r.stem), sorted(r.mark for r in marks if r.stem)
 
 
 def fit_weights(features: np.ndarray, labels: np.ndarray, firmness: float = 0.05) -> np.ndarray:

@@ -124,8 +124,11 @@ def test_contained_items_equal_brute_force(spark):
             docs.append(" ".join(rng.choices(words, k=400) + kept + rng.choices(words, k=300)))
     a = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(docs)], COLUMNS)
     b = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    expected = {(d, i) for d, t in enumerate(docs) for i, s in enumerate(items) if (x := shingles(s, 5)) and 10 * len(x & shingles(t, 5)) >= 8 * len(x)}
-    assert {(r.doc_id, r.item_id) for r in contained_items(a, b).collect()} == expected
+    size = lambda text: len((text or "").split())
+    holds = lambda t, s: (x := shingles(s, min(5, size(s)))) and 10 * len(x & shingles(t, min(5, size(s)))) >= 8 * len(x)
+    expected = {(d, i, size(s) < min(5, size(t))) for d, t in enumerate(docs) for i, s in enumerate(items) if s and t and holds(t, s)}
+    assert any(brief for _, _, brief in expected)
+    assert {(r.doc_id, r.item_id, r.brief) for r in contained_items(a, b).collect()} == expected
     assert contained_items(a, b.limit(0)).count() == contained_items(a.limit(0), b).count() == 0
 
 

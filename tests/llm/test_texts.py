@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from orderlens.llm.language_id import held_out_languages, identify_languages
 from orderlens.llm.mixing import mix_documents
 from orderlens.llm.personal_data import personal_data_report
 from orderlens.llm.token_files import open_sequences, read_ids, token_file_digest, write_token_files
-from orderlens.llm.toxicity import KINDS, Grammar, held_out_toxicity, score_toxicity
+from orderlens.llm.toxicity import KINDS, Grammar, held_out_toxicity, learn_insults, score_toxicity
 
 COLUMNS = "doc_id long, text string, source string, size int, label string"
 
@@ -28,6 +29,18 @@ def test_clauses_are_told_apart():
     assert count("blorps and a nice day") == {}
 
 
+def test_every_insult_is_learned_however_many_there_are(spark):
+    # Made-up words that share no beginnings, each after many different words of toxic texts.
+    letters = "bcdfghjklmnpqrst"
+    insults = [a + b + c + "ish" for a in letters for b in letters for c in letters][:2500]
+    rows = [(" ".join(f"zz{chr(97 + i)} {w}" for w in insults), 1) for i in range(26)]
+    rows += [(" ".join(f"zz{chr(97 + i)}" for i in range(26)) + " " + "zzz " * 9, 0)] * 200
+    words, stems = learn_insults(spark.createDataFrame(rows, "text string, label int"))
+    grammar = Grammar(words, stems)
+    assert len(words) + len(stems) >= 2500 and not [w for w in insults if grammar.count(w)[0] != 1]
+    assert grammar.features(pa.array([insults[-1], "zzq", None]))[:, 0].tolist() == [np.log(2), 0, 0]
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     d = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{d}/labels.parquet")
