@@ -37,8 +37,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    return without(docs, contained_items(docs, read(spark, tables_dir, "benchmark")))
+    """Drop documents that contain a benchmark item; an item of a few words drops only documents of just these words."""
+    return without(docs, contained_items(docs, read(spark, tables_dir, "benchmark")).where("not brief"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
