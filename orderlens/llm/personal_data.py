@@ -10,6 +10,7 @@ the classifier that decides.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -45,24 +46,61 @@ LABELERS = ("form", "gazetteer", "context", "edges")
 CONTEXT = 24
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all numbers before it combined, from 0 on.
+
+    Arrays grow by copying, so this works in pieces of about the square root of the length."""
+    def upto(part: Column) -> Column:
+        return F.aggregate(part, F.array(F.lit(0)), lambda done, v: F.concat(done, F.array(combine(F.element_at(done, F.lit(-1)), v))))
+
+    def join(parts: Column) -> Column:
+        offsets = upto(F.transform(parts, lambda part: F.element_at(part, F.lit(-1))))
+        return F.flatten(F.zip_with(parts, F.slice(offsets, F.lit(1), F.size(parts)), lambda part, offset: F.transform(
+            F.slice(part, F.lit(1), F.size(part) - 1), lambda v: combine(v, offset))))
+
+    def cut(whole: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(whole))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(whole), length), lambda at: upto(F.slice(whole, at, length)))
+
+    return let(values, lambda whole: F.when(F.size(whole) > 0, let(cut(whole), join)).otherwise(F.expr("cast(array() as array<int>)")))
+
+
 def spans(text: Column, kind: str, pattern: str) -> Column:
     """All matches of a pattern, leftmost first and apart from each other, with what surrounds them.
 
     Positions count code points from 0, and the end is exclusive. ``text`` has no character U+0001.
     """
-    pieces = F.split(F.regexp_replace(text, F.lit(pattern), F.lit("\u0001$0\u0001")), "\u0001", -1)
-    numbered = F.arrays_zip(pieces.alias("piece"), F.sequence(F.lit(0), F.size(pieces) - 1).alias("no"))
+    split = F.split(F.regexp_replace(text, F.lit(pattern), F.lit("\u0001$0\u0001")), "\u0001", -1)
+    nothing = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,found:string,before:string,after:string>>)")
 
-    def add(state: Column, item: Column) -> Column:
-        ends = state["at"] + F.length(item["piece"])
-        span = F.struct(
-            state["at"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), ends.alias("end"), item["piece"].alias("found"),
-            F.right(F.get(pieces, item["no"] - 1), F.lit(CONTEXT)).alias("before"), F.left(F.get(pieces, item["no"] + 1), F.lit(1)).alias("after"))
-        return F.struct(ends.alias("at"), F.when(item["no"] % 2 == 1, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def place(pieces: Column) -> Column:
+        # Every second piece is a match.
+        return let(running(F.transform(pieces, F.length), lambda x, y: x + y), lambda starts: F.transform(
+            F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(2)), lambda i: F.struct(
+                F.get(starts, i).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), F.get(starts, i + 1).alias("end"), F.get(pieces, i).alias("found"),
+                F.right(F.get(pieces, i - 1), F.lit(CONTEXT)).alias("before"), F.left(F.get(pieces, i + 1), F.lit(1)).alias("after"))))
 
-    nothing = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,found:string,before:string,after:string>>)")
-    walked = F.aggregate(numbered, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda state: state["spans"])
-    return F.when(F.size(pieces) > 1, walked).otherwise(nothing)
+    return let(split, lambda pieces: F.when(F.size(pieces) > 1, place(pieces)).otherwise(nothing))
+
+
+def apart_from(found: Column, taken: Column) -> Column:
+    """The spans of ``found`` that overlap none of ``taken``.
+
+    In order of position, a span overlaps an earlier one if one that starts before its end reaches beyond its start."""
+    mark = lambda s, at, own, end: F.struct(at.alias("at"), F.lit(own).alias("own"), end.alias("end"), s.alias("span"))
+    marks = F.array_sort(F.concat(F.transform(taken, lambda s: mark(s, s["start"], 1, s["end"])), F.transform(found, lambda s: mark(s, s["end"], 0, F.lit(0)))))
+
+    def clear(sorted_marks: Column) -> Column:
+        reach = running(F.transform(sorted_marks, lambda m: m["end"]), F.greatest)
+        kept = F.zip_with(sorted_marks, reach, lambda m, r: F.when((m["own"] == 0) & (r <= m["span"]["start"]), m["span"]))
+        return F.array_compact(kept)
+
+    return let(marks, clear)
 
 
 def digits(found: Column) -> Column:
@@ -163,10 +201,11 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     loose = {"email": r"[(\[]at[)\]]", "card": "[0-9]{4}", "phone": "[0-9]{3}[ .-][0-9]{4}"}
     more = F.flatten(F.array_compact(F.array(*[F.when(F.col("text").rlike(loose[k]), spans(F.col("text"), k, PROPOSALS[k])) for k in PROPOSALS])))
     read = texts.select("doc_id", base.alias("base"), more.alias("more"))
-    apart = F.filter("more", lambda m: valid(m) & ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    apart = let(F.filter("more", valid), lambda more: F.when(F.size(more) > 0, apart_from(more, F.col("base"))).otherwise(more))
+    read = read.select("doc_id", "base", apart.alias("apart"))
     plain = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     voted = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), votes(s).alias("votes"))
-    read = stored(read.select("doc_id", F.transform("base", voted).alias("base"), F.transform(apart, voted).alias("more")), "spans")
+    read = stored(read.select("doc_id", F.transform("base", voted).alias("base"), F.transform("apart", voted).alias("more")), "spans")
 
     cast = read.select(F.explode(F.concat("base", "more")).alias("s")).groupBy("s.kind", "s.votes").count()
     counts = sorted((r.kind, tuple(r.votes), r["count"]) for r in cast.collect())
@@ -180,9 +219,12 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
             total = total + F.get(F.array(F.lit(0.0), F.lit(yes), F.lit(no)), F.get(s["votes"], F.lit(j)))
         return total > 0
 
-    taken = F.array_sort(F.filter("more", accepted))
-    clear = F.filter(taken, lambda s: ~F.exists(taken, lambda o: (F.struct(o["start"], o["kind"]) < F.struct(s["start"], s["kind"])) & (o["end"] > s["start"])))
-    return read.select("doc_id", F.transform("base", plain).alias("base"), F.concat(F.transform("base", plain), F.transform(clear, plain)).alias("spans"))
+    def first_of_overlapping(taken: Column) -> Column:
+        reach = running(F.transform(taken, lambda s: s["end"]), F.greatest)
+        return F.array_compact(F.zip_with(taken, reach, lambda s, r: F.when(r <= s["start"], plain(s))))
+
+    clear = let(F.array_sort(F.filter("more", accepted)), first_of_overlapping)
+    return read.select("doc_id", F.transform("base", plain).alias("base"), F.concat(F.transform("base", plain), clear).alias("spans"))
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -89,6 +90,40 @@ def test_personal_data(spark, text, base, extra):
     assert row.n_email + row.n_ip + row.n_card + row.n_phone == len([s for s in base.split(",") if s])
 
 
+def luhn(digits):
+    doubled = [int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))]
+    return sum(doubled) % 10 == 0
+
+
+def test_base_spans_of_random_texts_equal_plain_patterns(spark):
+    plain = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    ]
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(["1", "20", "7", "4524132264652876", ".", ".", "@", "a.b", "+", " ", "-", "(", "é", "x"], k=rng.randint(1, 150))) for _ in range(1500)]
+    expected = []
+    for text in texts:
+        found = sorted((m.start(), k, m.end()) for k, (pattern, holds) in enumerate(plain) for m in re.finditer(pattern, text) if holds(m[0]))
+        expected.append(",".join(f"{('email', 'ip', 'card', 'phone')[k]}:{a}:{b}" for a, k, b in found))
+    got = personal_data_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.base_sha256 for r in got] == [hashlib.sha256(e.encode()).hexdigest() for e in expected]
+    for r, base in zip(got, expected):
+        places = lambda spans: [tuple(map(int, s.split(":")[1:])) for s in spans.split(",") if s]
+        more = sorted(places(",".join(set(r.spans.split(",")) - set(base.split(",")))))
+        assert set(base.split(",")) <= set(r.spans.split(",")) | {""}
+        assert all(b <= c for (_, b), (c, _) in zip(more, more[1:])) and not [m for m in more for b in places(base) if m[0] < b[1] and b[0] < m[1]]
+
+
+def test_personal_data_of_a_text_full_of_it(spark):
+    # Made-up addresses and phone numbers.
+    text = " ".join(f"10.0.{i % 256}.{i % 199} (555) 201-{i % 9000 + 1000}" for i in range(50_000))
+    row = personal_data_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.n_ip == 50_000 and len(row.spans.split(",")) in (50_000, 100_000)
+
+
 def test_mix_meets_targets_within_a_document(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(["w"] * rng.randint(0, 90)), rng.choice(["a", "b", "b", "b", "c", None]), 1, "x") for i in range(3000)]
