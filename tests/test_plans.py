@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from orderlens.plans import baskets, customers, enrollment, fees, leaderboards, sales
+from orderlens.plans import baskets, customers, enrollment, fees, leaderboards, merchandising, model, sales
+from orderlens.sources.tables import stored_bytes
 
 LAZY = [
     leaderboards.top_customers_by_year, leaderboards.top_customers_by_year_all, leaderboards.top_customer_per_year,
@@ -55,3 +56,15 @@ def test_scans_read_only_used_columns(spark, sf001):
     plan = executed_plan(sales.customer_daily_orders(spark, sf001))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("comment" not in s and "total_due" not in s for s in schemas)
+
+
+def test_larger_order_tables_are_shared_by_more_tasks(spark, sf001, monkeypatch):
+    usual = {name: plan(spark, sf001).collect() for name, plan in (("fees", fees.shipping_fees), ("intervals", merchandising.reorder_intervals))}
+    size = stored_bytes(spark, sf001, "order_header", "order_detail")
+    monkeypatch.setattr(model, "TASK_BYTES", size // 40)
+    sales = model.Sales(spark, sf001)
+    assert sales.orders().rdd.getNumPartitions() == sales.lines().rdd.getNumPartitions() == sales.order_tasks() >= 40
+    # Orders and lines are dealt alike, so their join shuffles neither of them again.
+    assert sales.order_lines("customer_id").rdd.getNumPartitions() == sales.order_tasks()
+    assert sorted(fees.shipping_fees(spark, sf001).collect()) == sorted(usual["fees"])
+    assert sorted(merchandising.reorder_intervals(spark, sf001).collect()) == sorted(usual["intervals"])
