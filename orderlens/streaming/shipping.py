@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.plans.fees import fees_of_quantities, latest_changes
-from orderlens.plans.model import current_orders, distinct_lines, sales_sql
+from orderlens.plans.model import Sales, sales_sql
 from orderlens.sources.sinks import cut_lineage
-from orderlens.sources.tables import scan_table
 from orderlens.streaming.state import Epoch, read_epochs, run_available, stream_root, table_stream
 
 LINE_STATE = T.StructType().add("sales_order_detail_id", "long").add("change_seq", "long").add("present", "boolean").add(
@@ -64,7 +63,7 @@ def _start(spark: SparkSession, tables_dir: str, root: str) -> None:
     start = Epoch(spark, root, -1)
     if start.done():
         return
-    lines = distinct_lines(scan_table(spark, tables_dir, "order_detail"))
+    lines = Sales(spark, tables_dir).lines()
     state = lines.select("sales_order_detail_id", F.lit(None).cast("bigint").alias("change_seq"), F.lit(True).alias("present"),
                          "sales_order_id", "order_qty", _bucket("sales_order_detail_id", LINES_PER_BUCKET))
     start.write(state, f"{root}/lines", bucket="bucket")
@@ -107,7 +106,7 @@ def stream_shipping_fees(spark: SparkSession, tables_dir: str, source_dir: str |
                   f"{root}/checkpoint")
     quantity = F.when(F.col("counted") > 0, F.col("quantity")).alias("total_quantity")
     totals = _newest_totals(read_epochs(spark, root, totals_path, ORDER_STATE)).select("sales_order_id", quantity)
-    return fees_of_quantities(current_orders(scan_table(spark, tables_dir, "order_header")), totals, threshold)
+    return fees_of_quantities(Sales(spark, tables_dir).orders(), totals, threshold)
 
 
 # Fees over the lines after every change, for every current order.
