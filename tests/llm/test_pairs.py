@@ -6,12 +6,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import keep_one_of_each_group
 from orderlens.llm.components import connected_components
 from orderlens.llm.decontamination import contained_items
-from orderlens.llm.jaccard_join import Bands, signatures, similar_documents
+from orderlens.llm.jaccard_join import Bands, _plausible, profile, signatures, similar_documents
 from orderlens.llm.line_templates import drop_recurring_lines
 from orderlens.llm.repeated_passages import WIDTH, align, chain, repeated_passages
 from orderlens.llm.vector_dedup import similar_vectors
@@ -90,6 +91,24 @@ def test_similar_sets_always_share_a_signature():
                     assert np.intersect1d(signatures(a, bands), signatures(b, bands)).size
 
 
+@pytest.mark.parametrize("sets", [2, 5, 40])
+@pytest.mark.parametrize("size", [60, 700, 5000])
+def test_profiles_part_sets_that_only_share_a_passage(size, sets):
+    rng = np.random.default_rng(size + sets)
+    fresh = lambda n: rng.integers(0, 2**63, n, dtype=np.uint64)
+
+    def ties(common, mark):
+        # The own parts of the sets differ a little in length, so their profiles do too.
+        own = [np.append(common, fresh(size - len(common) + i % 3)) for i in range(sets)]
+        rows = pa.RecordBatch.from_pydict({"mark": [mark] * sets, "digest": list(range(sets)), "n_shingles": [len(s) for s in own],
+                                           "profile": [profile(s) for s in own]})
+        return {(a, b) for batch in _plausible(80)([rows]) for a, b in zip(*(c.to_pylist() for c in batch.columns))}
+
+    assert not ties(fresh(size // 2), 1)
+    # Sets that have nine tenths of their shingles in common all stay tied.
+    assert len(set(roots(sets, ties(fresh(size * 95 // 100), 2)))) == 1
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
