@@ -130,7 +130,8 @@ def export_order_documents(spark: SparkSession, tables_dir: str, out_dir: str |
     """Every order with its lines as one nested JSON document, for the document store; returns them read back.
 
     Lines are grouped on the partitioning that the join to their orders needs, and written by as many tasks. Fields
-    without a value are left out of a document, and an order without lines has an empty list."""
+    without a value are left out of a document, and an order without lines has an empty list. The files are compressed,
+    since documents repeat the names of fields and products on every line."""
     sales = Sales(spark, tables_dir)
     line = F.struct(F.col("sales_order_detail_id").alias("line_id"), "product_id", "name", "order_qty", "unit_price")
     named = sales.lines().join(sales.table("product").select("product_id", "name"), "product_id", "left")
@@ -139,7 +140,7 @@ def export_order_documents(spark: SparkSession, tables_dir: str, out_dir: str |
     documents = sales.orders().join(territories, "territory_id", "left").join(lines, "sales_order_id", "left").select(
         "sales_order_id", "order_date", "status", "customer_id", "territory_name", "total_due", F.coalesce("lines", F.array()).alias("lines"))
     path = out_dir or f"{shared_root(spark)}/exports/order_documents/run={run_id()}"
-    documents.write.mode("errorifexists").json(path)
+    documents.write.mode("errorifexists").json(path, compression="gzip")
     return read_documents(spark, path, documents.schema)
 
 

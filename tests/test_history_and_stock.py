@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,17 @@ def test_months_are_restated_as_orders_move_and_change(spark, scratch):
     assert got == {(1, 0): (2, d(15), None), (1, 1): (2, d(10), d(-5)), (1, 2): (2, d(12), d(2)), (2, 0): (1, d(5), None), (2, 1): (1, d(5), d(0))}
 
 
+def test_exported_documents_take_little_room(spark, scratch):
+    rows = [order(key, "2024-01-05", "2024-01-05", "10") for key in range(500)]
+    lines = [{"sales_order_detail_id": i, "sales_order_id": i % 500, "product_id": 1, "order_qty": 2, "unit_price": Decimal(3)} for i in range(5000)]
+    write_tables(spark, scratch, {"order_header": rows, "order_detail": lines, "product": [{"product_id": 1, "name": "Hélène's wheel"}],
+                                  "territory": [{"territory_id": 1, "name": "north"}]})
+    out = Path(scratch, "documents")
+    documents = order_history.export_order_documents(spark, scratch, str(out)).collect()
+    assert len(documents) == 500 and {len(d.lines) for d in documents} == {10} and {x.name for d in documents for x in d.lines} == {"Hélène's wheel"}
+    assert sum(f.stat().st_size for f in out.glob("part-*")) < 20 * len(lines)
+
+
 def test_history_of_the_present_is_the_current_order_table(spark, data_root):
     d = f"{data_root}/odd"
     order_history.build_order_history(spark, d)
