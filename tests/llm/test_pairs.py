@@ -13,7 +13,7 @@ from corpus_pipeline import keep_one_of_each_group
 from orderlens.llm.components import connected_components
 from orderlens.llm.decontamination import contained_items
 from orderlens.llm.jaccard_join import Bands, _plausible, profile, signatures, similar_documents
-from orderlens.llm.line_templates import drop_recurring_lines
+from orderlens.llm.line_templates import _templates, drop_recurring_lines
 from orderlens.llm.repeated_passages import WIDTH, align, chain, repeated_passages
 from orderlens.llm.vector_dedup import similar_vectors
 
@@ -230,3 +230,17 @@ def test_lines_with_several_fields_and_short_ones_go(spark):
     df = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(docs)], COLUMNS)
     got = {r.doc_id: r.text for r in drop_recurring_lines(df).collect()}
     assert got == {i: t.split("\n")[1] for i, t in enumerate(docs)}
+
+
+def test_a_template_is_marked_once_in_each_document():
+    lines = "one two three four five six seven\n"
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([lines * 3, lines])], ["doc", "text"])
+    rows = pa.Table.from_batches(list(_templates([batch]))).to_pylist()
+    marked = [(r["doc"], r["template"]) for r in rows if r["fresh"]]
+    assert len(marked) == len(set(marked)) and set(marked) == {(r["doc"], r["template"]) for r in rows}
+
+
+def test_rows_that_repeat_a_document_do_not_make_its_lines_recur(spark):
+    rows = [(1, "a line of one document alone", "x", 1)] * 4 + [(i, f"a line that {n} three documents share", "x", 1) for i, n in enumerate("789")]
+    got = drop_recurring_lines(spark.createDataFrame(rows, COLUMNS)).select("text", "lines.dropped").collect()
+    assert sorted(map(tuple, got)) == [("", 1)] * 3 + [(rows[0][1], 0)] * 4
