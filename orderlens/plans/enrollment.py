@@ -211,13 +211,15 @@ class Judgement:
 # What is admitted so far, per class: its requests, and whether one of them counts toward the class limit.
 SEATS_SCHEMA = T.StructType().add("class_id", "long").add("taken", "long").add("counts", "boolean")
 GROUP = ["building", "class_semester"]
+PAIR = ["batch_id", "class_id", *GROUP, "capacity"]
 
 
-def _batch_class_pairs(reqs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per (batch, known class): requests, and whether any of them counts toward the class limit."""
+def _class_requests(reqs: DataFrame, classes: DataFrame, by: list[str]) -> DataFrame:
+    """Per batch and known class (``PAIR``) or per class alone: requests, and whether any of them counts toward
+    the class limit."""
     return (
         reqs.join(classes, "class_id", "inner")
-        .groupBy("batch_id", "class_id", *GROUP, "capacity")
+        .groupBy(*by)
         .agg(F.count(F.lit(1)).alias("n"), F.bool_or(_counting(F.col("semester"))).alias("counts"))
     )
 
@@ -304,7 +306,7 @@ def judge_batches(requests: DataFrame, classes: DataFrame, fines: DataFrame, lim
         )
     )
     seats = seats if seats is not None else reqs.sparkSession.createDataFrame([], SEATS_SCHEMA)
-    pairs = _batch_class_pairs(reqs.join(static.where("fine_ok"), "batch_id", "left_semi"), attrs)
+    pairs = _class_requests(reqs.join(static.where("fine_ok"), "batch_id", "left_semi"), attrs, PAIR)
     pairs = pairs.join(seats.select("class_id", "taken"), "class_id", "left").na.fill(0, ["taken"])
     slots = seats.where("counts").join(attrs, "class_id").select(*GROUP, "class_id", F.lit(-1).cast("long").alias("batch_id"))
     # Every pass is stored as files. A checkpoint would carry on the size estimate of its plan, which the joins of
@@ -331,7 +333,7 @@ def judge_batches(requests: DataFrame, classes: DataFrame, fines: DataFrame, lim
 
 def seats_taken(j: Judgement, classes: DataFrame, seats: DataFrame) -> DataFrame:
     """Per class, all requests admitted so far: those of ``seats`` and of the judged batches."""
-    new = _batch_class_pairs(admitted_requests(j), class_attributes(classes)).select("class_id", F.col("n").alias("taken"), "counts")
+    new = _class_requests(admitted_requests(j), class_attributes(classes), ["class_id"]).select("class_id", F.col("n").alias("taken"), "counts")
     return seats.unionByName(new).groupBy("class_id").agg(F.sum("taken").alias("taken"), F.bool_or("counts").alias("counts"))
 
 

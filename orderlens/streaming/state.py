@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,10 @@ class Epoch:
         writer = (df.repartition(bucket).write.partitionBy(bucket) if bucket else df.write).mode("errorifexists")
         writer.parquet(f"{path}/epoch={self.epoch}/attempt={self.attempt}")
 
+    def written(self, path: str, schema: T.StructType) -> DataFrame:
+        """The rows this attempt has stored for one output table."""
+        return self.spark.read.schema(schema).parquet(f"{path}/epoch={self.epoch}/attempt={self.attempt}")
+
     def commit(self) -> None:
         """Make every output of this attempt visible at once."""
         row = self.spark.createDataFrame([(dt.datetime.now(),)], "committed_at timestamp_ntz")
@@ -119,6 +124,21 @@ def read_latest(spark: SparkSession, root: str, path: str, schema: T.StructType,
     return read_epochs(spark, root, path, schema).where(F.col("epoch") == F.lit(last)).drop("epoch")
 
 
+@contextmanager
+def planned_like(caller: SparkSession, session: SparkSession) -> Iterator[None]:
+    """Plan a micro-batch's own queries adaptively if the caller's session does.
+
+    A stream with a state store turns adaptive execution off for its whole session, though only the
+    plan that feeds the store needs fixed partitions. The setting is put back for the next micro-batch."""
+    name = "spark.sql.adaptive.enabled"
+    before = session.conf.get(name)
+    session.conf.set(name, caller.conf.get(name))
+    try:
+        yield
+    finally:
+        session.conf.set(name, before)
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available in the source, one ``handler`` call per micro-batch, then stop."""
     query = (

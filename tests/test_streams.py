@@ -12,7 +12,7 @@ import pytest
 
 from orderlens.plans import curation
 from orderlens.plans.enrollment import admitted_requests, audit_rows, judge_batches
-from orderlens.sources.tables import scan_table
+from orderlens.sources.tables import SCHEMAS, scan_table
 from orderlens.streaming import admission, documents, lines, orders, shipping
 from orderlens.streaming.state import Epoch, read_epochs
 from tests.builders import write_tables
@@ -167,6 +167,27 @@ def test_admission_stream_equals_batch(spark, data_root, scratch, scale, limit):
     assert rows(admission.stored_audit(spark, state)) == rows(audit_rows(j, classes))
 
 
+def test_admission_judges_every_micro_batch_adaptively(spark, scratch, monkeypatch):
+    """The state store of delivered ids needs fixed partitions, the judging of what arrived does not."""
+    at = dt.datetime(2024, 1, 1)
+    ask = lambda request, batch, class_id, semester: dict(request_id=request, batch_id=batch, student_id=request, class_id=class_id, semester=semester, requested_at=at)
+    room = dict(course_code="C", title="t", department_id=1, classroom_id=1, building="B", capacity=1, semester="Fall 2023", status="Active")
+    first, later = [ask(1, 1, 1, "Fall 2023"), ask(1, 1, 1, "Fall 2023")], [ask(1, 1, 1, "Fall 2023"), ask(2, 2, 1, None), ask(3, 3, 9, None)]
+    tables = write_tables(spark, f"{scratch}/tables", {"course_class": [room | {"class_id": 1}], "student_fine": []})
+    schema = SCHEMAS["enrollment_request"]
+    parts = [spark.createDataFrame([tuple(r[c] for c in schema.names) for r in part], schema).toArrow() for part in (first, later)]
+    seen, judge = [], admission.judge_batches
+
+    def watched(requests, *rest, **more):
+        seen.append(requests.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return judge(requests, *rest, **more)
+
+    monkeypatch.setattr(admission, "judge_batches", watched)
+    got = admission.stream_enrollment_admission(spark, tables, land(parts[0], f"{scratch}/landing", parts), f"{scratch}/state", 1)
+    assert rows(got) == rows(spark.createDataFrame([(1, 1, True, None), (2, 1, False, "capacity"), (3, 1, True, None)], got.schema))
+    assert seen == ["true", "true"]
+
+
 def test_uncommitted_attempts_stay_invisible(spark, scratch):
     from pyspark.sql import types as T
 
