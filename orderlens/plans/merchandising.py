Count each pair of products once and shuffle only the best partners (products_bought_together)

Symptom: the job shuffled more than five times what it reads, nearly all of it counts of product pairs.
Evidence: every pair was formed and counted in both directions, and all counts were then shuffled again by product although only the best few are kept.
Fix: pairs are formed in one direction from the sorted products of an order, and the counts are mirrored after they are summed; a ranking cuts each product's counts before they move, keeping the product's own count, which no partner exceeds.
Effect: at 1 GB of input CPU 1975 -> 1061 s, shuffle 5.45 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 642 -> 474 MB; at 6 GB of input CPU 10236 -> 5548 s, shuffle 33.12 -> 18.95 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 642 -> 474 MB; with hot keys, at 1 GB of input CPU 1123 -> 743 s, shuffle 4.47 -> 2.58 GB, spill 0.30 -> 0.22 GB, read 0.44 -> 0.44 GB, longest task 50 -> 37 s, peak JVM execution memory of a task 2588 -> 2756 MB.

@@ -48,14 +48,21 @@ def products_bought_together(spark: SparkSession, tables_dir: str, k: int = 5) -
     share of its orders that hold them.
 
     Pairs are formed within single orders, which hold few products, and counted in every task
-    before the shuffle. A product paired with itself counts the orders that hold it."""
+    before the shuffle. Both directions of a pair have the same count, so each pair is formed and counted
+    once. A product paired with itself counts the orders that hold it. No partner can be in more of them, so
+    the product itself and its best partners are among its first ``k + 1`` counts, and only these are shuffled."""
     baskets = Sales(spark, tables_dir).order_lines().groupBy("sales_order_id").agg(F.collect_set("product_id").alias("products"))
-    pairs = baskets.select("products", F.explode("products").alias("product_id")).select(
-        "product_id", F.explode("products").alias("partner_id")
+    pairs = baskets.select(F.sort_array("products").alias("products")).select("products", F.posexplode("products").alias("at", "low")).select(
+        "low", F.explode(F.slice("products", F.col("at") + 1, F.size("products"))).alias("high")
     )
-    counts = pairs.groupBy("product_id", "partner_id").agg(F.count(F.lit(1)).alias("together_count"))
+    counted = pairs.groupBy("low", "high").agg(F.count(F.lit(1)).alias("together_count"))
+    partner = F.when(F.col("product_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    counts = counted.withColumn("product_id", F.explode(F.array_distinct(F.array("low", "high")))).select(
+        "product_id", partner.alias("partner_id"), "together_count"
+    )
+    leading = top_k_per_group(counts, ["product_id"], [F.col("together_count").desc()], k + 1)
     itself = F.col("product_id") == F.col("partner_id")
-    held = partition_aggregate(counts, ["product_id"], {"orders": F.max(F.when(itself, F.col("together_count")))})
+    held = partition_aggregate(leading, ["product_id"], {"orders": F.max(F.when(itself, F.col("together_count")))})
     best = top_k_per_group(held.where(~itself), ["product_id"], [F.col("together_count").desc()], k, name="partner_rank")
     return best.select(
         "product_id", "partner_id", "together_count", (F.col("together_count") / F.col("orders")).alias("share"), "partner_rank"

@@ -1,8 +1,12 @@
 """Retention, merchandising, change log and material reports against SQL over the same tables."""
 
+import datetime as dt
+import re
+
 import pytest
 
 from orderlens.plans import change_log, materials, merchandising, retention
+from tests.builders import write_tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -40,3 +44,17 @@ def test_needs_add_up_over_shared_parts(spark):
     assert materials.unit_needs(links.limit(0)).count() == 0
     with pytest.raises(CycleError):
         materials.unit_needs(links.unionByName(spark.sql("select 4L product_assembly_id, 1L component_id, 'EA' unit_measure_code, cast(1 as decimal(8,2)) per_assembly_qty")))
+
+
+def test_only_the_best_partners_of_a_product_are_shuffled(spark, scratch):
+    """A repeated line, a line without product and one of an unknown order; product 2 is in no order without product 1."""
+    at = dt.datetime(2024, 1, 1)
+    held = {1: [1, 2, 2, None], 2: [2, 1], 3: [3, 1], 9: [1, 4]}
+    lines = [dict(sales_order_id=order, product_id=product, order_qty=1, modified_at=at) for order, products in held.items() for product in products]
+    tables = write_tables(spark, scratch, {
+        "order_header": [dict(sales_order_id=order, modified_at=at) for order in (1, 2, 3)],
+        "order_detail": [line | {"sales_order_detail_id": n} for n, line in enumerate(lines)]})
+    best = merchandising.products_bought_together(spark, tables, k=1)
+    assert sorted(map(tuple, best.collect())) == [(1, 2, 2, 2 / 3, 1), (2, 1, 2, 1.0, 1), (3, 1, 1, 1.0, 1)]
+    plan = merchandising.products_bought_together(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(product_id[^\n]*\n[^\n]*WindowGroupLimit", plan), plan
